@@ -112,6 +112,9 @@ def land_records(pages: DataFrame, walks: DataFrame | None = None) -> DataFrame:
     """
     keys = selected_pages(pages, walks).select("row_key")
     body_rows = pages.withColumn("row_key", _row_key(pages)).join(keys, "row_key", "left_semi")
+    if "page_row" not in pages.columns:
+        # Without a physical row id, logged copies (same fetch_id) are dropped here.
+        body_rows = body_rows.dropDuplicates(["fetch_id"])
     parsed = _parsed(body_rows)
     return parsed.select(
         "run_id", "req_offset", F.posexplode("_results").alias("position", "_rec")
