@@ -12,104 +12,114 @@ Accepted forms (the date alone, or date, one ``T`` or space, then a time):
 
 A value without an offset is read as UTC.  Anything else, or a date or time
 that does not exist (``2010-02-30``, ``25:00``), gives NULL.
+
+One regular expression checks the shape of the whole string; every field is
+then cut out with ``substr``/``instr`` and checked with integer arithmetic,
+so the per-row cost is one regex match plus cheap string operations.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.schemas import DAY_MS
 
-_SPLIT = r"^([0-9]{4}[0-9W-]*)(?:[T ](.+))?$"
-_CALENDAR = r"^([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})$"
-_YEAR_MONTH = r"^([0-9]{4})-([0-9]{2})$"
-_YEAR = r"^([0-9]{4})$"
-_ORDINAL = r"^([0-9]{4})-?([0-9]{3})$"
-_WEEK_DAY = r"^([0-9]{4})(-?)W([0-9]{2})\2([1-7])$"
-_WEEK = r"^([0-9]{4})-?W([0-9]{2})$"
-_TIME = (
-    r"^([0-9]{2})(?:(:?)([0-9]{2})(?:\2([0-9]{2})(?:[.,]([0-9]+))?)?)?"
-    r"(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+_TIME = r"[0-9]{2}(?:(:?)[0-9]{2}(?:\3[0-9]{2}(?:[.,][0-9]+)?)?)?(?:[Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+_SHAPE = (
+    r"^(?:[0-9]{4}(?:(-?)[0-9]{2}\1[0-9]{2}|-?[0-9]{3}|(-?)W[0-9]{2}\2[1-7])(?:[T ]" + _TIME + r")?"
+    r"|[0-9]{4}(?:-[0-9]{2}|-?W[0-9]{2})?)$"
 )
-_OFFSET = r"^([+-])([0-9]{2}):?([0-9]{2})?$"
 
 
-def _int(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
+def _num(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def _is_leap(year: Column) -> Column:
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
 
 
-def _date_days(date_text: Column, has_time: Column) -> Column:
-    """Days since 1970-01-01 of the date part, NULL if invalid."""
-    y_cal = _int(date_text, _CALENDAR, 1)
-    calendar = F.unix_date(
-        F.try_to_date(
-            F.format_string("%04d-%02d-%02d", y_cal, _int(date_text, _CALENDAR, 3), _int(date_text, _CALENDAR, 4)),
-            "yyyy-MM-dd",
-        )
-    )
-    month = _int(date_text, _YEAR_MONTH, 2)
-    year_month = F.when(
-        month.between(1, 12),
-        F.unix_date(F.make_date(_int(date_text, _YEAR_MONTH, 1), month, F.lit(1))),
+def _first_pos(text: Column, chars: str) -> Column:
+    """1-based position of the first of ``chars`` in ``text``, NULL when none occurs."""
+    return F.least(*[F.nullif(F.instr(text, c), F.lit(0)) for c in chars])
+
+
+def _make(year: Column, month, day) -> Column:
+    month = month if isinstance(month, Column) else F.lit(month)
+    day = day if isinstance(day, Column) else F.lit(day)
+    return F.unix_date(F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"))
+
+
+def _week_start(year: Column) -> Column:
+    jan4 = F.make_date(year, F.lit(1), F.lit(4))
+    return F.unix_date(jan4) - F.weekday(jan4)
+
+
+def with_epoch_ms(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``: epoch ms of the ISO-8601 text in ``text_col``, NULL if invalid.
+
+    The parse runs as a few chained projections; every intermediate value is
+    a column computed once per row, so the plan stays small and the regex
+    runs once.
+    """
+    p = "__iso_"
+
+    def c(name: str) -> Column:
+        return F.col(p + name)
+
+    text = F.col(text_col)
+    steps = [
+        {"s": text, "sep": _first_pos(text, "T "),
+         "ok": F.regexp_like(text, F.lit(_SHAPE)) & (F.substring(text, 1, 4) != F.lit("0000"))},
+        {"date": F.when(c("sep").isNull(), c("s")).otherwise(F.substring(c("s"), F.lit(1), c("sep") - 1)),
+         "time": F.when(c("sep").isNotNull(), F.substring(c("s"), c("sep") + 1, F.lit(1 << 20)))},
+        {"digits": F.regexp_replace(F.replace(c("date"), F.lit("-"), F.lit("")), "W", ""),
+         "week": F.instr(c("date"), "W") > 0,
+         "zpos": _first_pos(c("time"), "Zz+-")},
+        {"n": F.length(c("digits")), "y": _num(c("digits"), 1, 4), "m2": _num(c("digits"), 5, 2),
+         "d2": _num(c("digits"), 7, 2), "doy": _num(c("digits"), 5, 3), "wd": _num(c("digits"), 7, 1),
+         "clock": F.when(c("zpos").isNull(), c("time")).otherwise(F.substring(c("time"), F.lit(1), c("zpos") - 1)),
+         "zone": F.when(c("zpos").isNotNull(), F.substring(c("time"), c("zpos"), F.lit(8))).otherwise(F.lit(""))},
+        {"fpos": _first_pos(c("clock"), ".,"), "zdigits": F.replace(c("zone"), F.lit(":"), F.lit("")),
+         "utc": c("zone").isin("", "Z", "z")},
+        {"main": F.replace(F.when(c("fpos").isNull(), c("clock")).otherwise(F.substring(c("clock"), F.lit(1), c("fpos") - 1)),
+                           F.lit(":"), F.lit("")),
+         "frac": F.when(c("fpos").isNotNull(), F.substring(c("clock"), c("fpos") + 1, F.lit(1 << 20))).otherwise(F.lit("")),
+         "oh": F.when(c("utc"), F.lit(0)).otherwise(_num(c("zdigits"), 2, 2)),
+         "om": F.when(c("utc"), F.lit(0)).otherwise(F.coalesce(_num(c("zdigits"), 4, 2), F.lit(0))),
+         "sign": F.when(F.substring(c("zone"), 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))},
+        {"hh": _num(c("main"), 1, 2), "mi": F.coalesce(_num(c("main"), 3, 2), F.lit(0)),
+         "ss": F.coalesce(_num(c("main"), 5, 2), F.lit(0)),
+         "ms": F.substring(F.rpad(c("frac"), 3, "0"), 1, 3).try_cast("int"),
+         "fz": F.length(F.replace(c("frac"), F.lit("0"), F.lit(""))) == 0,
+         "days": (
+             F.when((c("n") == 8) & ~c("week"), _make(c("y"), c("m2"), c("d2")))
+             .when((c("n") == 7) & c("week") & c("m2").between(1, 53), _week_start(c("y")) + (c("m2") - 1) * 7 + c("wd") - 1)
+             .when((c("n") == 7) & ~c("week") & (c("doy") >= 1) & (c("doy") <= F.lit(365) + _is_leap(c("y")).cast("int")),
+                   _make(c("y"), 1, 1) + c("doy") - 1)
+             .when((c("n") == 6) & c("week") & c("m2").between(1, 53), _week_start(c("y")))
+             .when((c("n") == 6) & ~c("week"), _make(c("y"), c("m2"), 1))
+             .when(c("n") == 4, _make(c("y"), 1, 1))
+         )},
+    ]
+    zone_ok = ((c("oh") == 0) & (c("om") == 0)) | ((c("oh") <= 23) & (c("om") <= 59))
+    clock_ok = (
+        ((c("hh") <= 23) | ((c("hh") == 24) & (c("mi") == 0) & (c("ss") == 0) & c("fz")))
+        & (c("mi") <= 59) & (c("ss") <= 59)
     )
-    year_only = F.unix_date(F.make_date(_int(date_text, _YEAR, 1), F.lit(1), F.lit(1)))
-    y_ord = _int(date_text, _ORDINAL, 1)
-    doy = _int(date_text, _ORDINAL, 2)
-    ordinal = F.when(
-        (doy >= 1) & (doy <= F.lit(365) + _is_leap(y_ord).cast("int")),
-        F.unix_date(F.make_date(y_ord, F.lit(1), F.lit(1))) + doy - 1,
-    )
-
-    def week_days(year: Column, week: Column, day: Column) -> Column:
-        jan4 = F.make_date(year, F.lit(1), F.lit(4))
-        monday_week1 = F.unix_date(jan4) - F.weekday(jan4)
-        return F.when(week.between(1, 53), monday_week1 + (week - 1) * 7 + (day - 1))
-
-    week_day = week_days(_int(date_text, _WEEK_DAY, 1), _int(date_text, _WEEK_DAY, 3), _int(date_text, _WEEK_DAY, 4))
-    week_only = week_days(_int(date_text, _WEEK, 1), _int(date_text, _WEEK, 2), F.lit(1))
-
-    days = (
-        F.when(F.regexp_like(date_text, F.lit(_CALENDAR)), calendar)
-        .when(F.regexp_like(date_text, F.lit(_ORDINAL)), ordinal)
-        .when(F.regexp_like(date_text, F.lit(_WEEK_DAY)), week_day)
-        .when(has_time, F.lit(None))
-        .when(F.regexp_like(date_text, F.lit(_YEAR_MONTH)), year_month)
-        .when(F.regexp_like(date_text, F.lit(_YEAR)), year_only)
-        .when(F.regexp_like(date_text, F.lit(_WEEK)), week_only)
+    tod = F.when(c("time").isNull(), F.lit(0).cast("long")).when(
+        zone_ok & clock_ok,
+        c("hh").cast("long") * 3_600_000 + c("mi") * 60_000 + c("ss") * 1000 + c("ms")
+        - c("sign") * (c("oh") * 60 + c("om")) * 60_000,
     )
-    # Year 0 does not exist in the calendar used by ISO-8601 parsers.
-    return F.when(F.substring(date_text, 1, 4) != F.lit("0000"), days)
-
-
-def _time_ms(time_text: Column) -> Column:
-    """Milliseconds since midnight UTC of the time part (offset applied), NULL if invalid."""
-    ok = F.regexp_like(time_text, F.lit(_TIME))
-    hh = _int(time_text, _TIME, 1)
-    mi = F.coalesce(F.nullif(F.regexp_extract(time_text, _TIME, 3), F.lit("")).cast("int"), F.lit(0))
-    ss = F.coalesce(F.nullif(F.regexp_extract(time_text, _TIME, 4), F.lit("")).cast("int"), F.lit(0))
-    frac = F.regexp_extract(time_text, _TIME, 5)
-    ms = F.substring(F.rpad(frac, 3, "0"), 1, 3).cast("int")
-    frac_zero = F.regexp_like(frac, F.lit("^0*$"))
-    zone = F.regexp_extract(time_text, _TIME, 6)
-    sign = F.when(F.regexp_extract(zone, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    oh = F.coalesce(F.nullif(F.regexp_extract(zone, _OFFSET, 2), F.lit("")).cast("int"), F.lit(0))
-    om = F.coalesce(F.nullif(F.regexp_extract(zone, _OFFSET, 3), F.lit("")).cast("int"), F.lit(0))
-    zone_ok = (zone.isin("", "Z", "z")) | ((oh == 0) & (om == 0)) | ((oh <= 23) & (om <= 59))
-    clock_ok = ((hh <= 23) | ((hh == 24) & (mi == 0) & (ss == 0) & frac_zero)) & (mi <= 59) & (ss <= 59)
-    local_ms = hh.cast("long") * 3_600_000 + mi * 60_000 + ss * 1000 + ms
-    offset_ms = sign * (oh * 60 + om) * 60_000
-    return F.when(ok & zone_ok & clock_ok, local_ms - offset_ms)
-
-
-def iso8601_to_epoch_ms(text: Column) -> Column:
-    """Epoch milliseconds (UTC when no offset) of an ISO-8601 string, else NULL."""
-    date_text = F.regexp_extract(text, _SPLIT, 1)
-    time_text = F.regexp_extract(text, _SPLIT, 2)
-    matched = F.regexp_like(text, F.lit(_SPLIT))
-    has_time = time_text != F.lit("")
-    days = _date_days(date_text, has_time)
-    tod = F.when(has_time, _time_ms(time_text)).otherwise(F.lit(0).cast("long"))
-    return F.when(matched & days.isNotNull() & tod.isNotNull(), days.cast("long") * DAY_MS + tod)
+    out = df
+    for step in steps:
+        out = out.withColumns({p + k: v for k, v in step.items()})
+    out = out.withColumn(p + "tod", tod)
+    result = F.when(c("ok") & c("days").isNotNull() & c("tod").isNotNull(), c("days").cast("long") * DAY_MS + c("tod"))
+    out = out.withColumn(out_col, result)
+    return out.drop(*[name for name in out.columns if name.startswith(p)])
+
+
+def iso8601_to_epoch_ms(df: DataFrame, text_col: str, out_col: str = "epoch_ms") -> DataFrame:
+    """Alias of :func:`with_epoch_ms` for ``DataFrame.transform`` pipelines."""
+    return with_epoch_ms(df, text_col, out_col)

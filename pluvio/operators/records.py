@@ -10,7 +10,7 @@ checks are built-in Spark expressions over the record's variant form.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions import iso8601_to_epoch_ms, json_integer, json_type, split_flags
+from pluvio.functions import json_integer, json_type, split_flags, with_epoch_ms
 
 RAW_COLUMNS = ["station_id", "datatype", "value", "event_time_ms", "attributes", "source_record", "ingestion_ts"]
 
@@ -20,46 +20,64 @@ def _field(v: Column, name: str) -> Column:
 
 
 def checked(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """Adds the normalised columns and ``reasons``: the sorted labels of failed rules."""
+    """Adds the normalised columns and ``reasons``: the sorted labels of failed rules.
+
+    The record is parsed once; its fields are pulled out in one projection
+    and every rule then reads those columns.
+    """
+    p = "__rec_"
     v = F.try_parse_json(F.col(record_col))
-    df = records.withColumn("_v", v)
-    v = F.col("_v")
-    is_object = F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
-
-    def string_field(name):
-        node = _field(v, name)
-        text = F.variant_get(node, "$", "string")
-        ok = F.coalesce((json_type(node) == "STRING") & (F.length(text) > 0), F.lit(False))
-        return ok, text
-
-    station_ok, station = string_field("station")
-    datatype_ok, datatype = string_field("datatype")
-    value = json_integer(_field(v, "value"))
-    date_node = _field(v, "date")
-    date_text = F.variant_get(date_node, "$", "string")
-    event_ms = F.when(json_type(date_node) == "STRING", iso8601_to_epoch_ms(date_text))
-    attr_node = _field(v, "attributes")
-    attr_kind = json_type(attr_node)
-    attr_ok = attr_node.isNull() | attr_kind.isin("VOID", "STRING")
-    attributes = split_flags(F.when(attr_kind == "STRING", F.variant_get(attr_node, "$", "string")))
+    parsed = records.withColumn(p + "v", v)
+    v = F.col(p + "v")
+    fields = {name: _field(v, name) for name in ("station", "datatype", "value", "date", "attributes")}
+    staged = parsed.withColumns(
+        {p + "is_object": F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))}
+        | {p + name + "_kind": json_type(node) for name, node in fields.items()}
+        | {p + name + "_text": F.variant_get(node, "$", "string") for name, node in fields.items() if name != "value"}
+        | {p + "value": json_integer(fields["value"])}
+    )
+
+    def col(name):
+        return F.col(p + name)
+
+    def string_ok(name):
+        return F.coalesce((col(name + "_kind") == "STRING") & (F.length(col(name + "_text")) > 0), F.lit(False))
+
+    staged = staged.withColumn(p + "date_str", F.when(col("date_kind") == "STRING", col("date_text")))
+    staged = with_epoch_ms(staged, p + "date_str", p + "event_ms")
+    attr_kind = col("attributes_kind")
+    attr_ok = attr_kind.isNull() | attr_kind.isin("VOID", "STRING")
     labels = F.array(
-        F.when(~station_ok, F.lit("station")),
-        F.when(~datatype_ok, F.lit("datatype")),
-        F.when(value.isNull(), F.lit("value")),
-        F.when(event_ms.isNull(), F.lit("date")),
+        F.when(~string_ok("station"), F.lit("station")),
+        F.when(~string_ok("datatype"), F.lit("datatype")),
+        F.when(col("value").isNull(), F.lit("value")),
+        F.when(col("event_ms").isNull(), F.lit("date")),
         F.when(~attr_ok, F.lit("attributes")),
     )
-    reasons = F.when(~is_object, F.array(F.lit("not_object"))).otherwise(F.array_sort(F.array_compact(labels)))
-    return df.select(
+    reasons = F.when(~col("is_object"), F.array(F.lit("not_object"))).otherwise(F.array_sort(F.array_compact(labels)))
+    out = staged.select(
         "*",
-        station.alias("station_id"),
-        datatype.alias("datatype"),
-        value.alias("value"),
-        event_ms.alias("event_time_ms"),
-        attributes.alias("attributes"),
+        col("station_text").alias("station_id"),
+        col("datatype_text").alias("datatype"),
+        col("value").alias("value"),
+        col("event_ms").alias("event_time_ms"),
+        split_flags(F.when(attr_kind == "STRING", col("attributes_text"))).alias("attributes"),
         F.col(record_col).alias("source_record"),
         reasons.alias("reasons"),
-    ).drop("_v")
+    )
+    out = out.drop(*[c for c in out.columns if c.startswith(p)])
+    return _barrier(out)
+
+
+def _barrier(df: DataFrame) -> DataFrame:
+    """Re-emit each row through a one-row generator.
+
+    Filters on the result (such as ``size(reasons) = 0``) are not pushed
+    below a generator's output, so the optimizer does not substitute the
+    staged parse into the predicate; otherwise every alias reference is
+    inlined and the predicate grows exponentially with the number of stages.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def valid_rows(checked_df: DataFrame, ingestion_ts: Column | int) -> DataFrame:

@@ -358,3 +358,53 @@ def end_to_end_run(spark, data_dir):
     lake = _lake(spark, data_dir, "run")
     run_all(lake, read_pages(spark, data_dir), RAW_TABLE_NAME, UPKEEP_AS_OF_MS)
     return lake.read("station_missing_metrics")
+
+
+# -- streaming -----------------------------------------------------------------
+
+def streaming_missing_metrics(spark, data_dir):
+    """Keep the metrics current with a restartable stream over the raw rows; return them."""
+    from pluvio.streaming.metrics import run_metrics_stream
+
+    lake = _lake(spark, data_dir, "stream-metrics")
+    return run_metrics_stream(lake, data_dir, glob="precip_raw.parquet")
+
+
+def streaming_ingest_pages(spark, data_dir):
+    """Ingest fetched pages as a stream; return the rows it appended to the raw table."""
+    from pluvio.streaming.ingest import run_ingest_stream
+
+    lake = _lake(spark, data_dir, "stream-ingest")
+    return run_ingest_stream(lake, data_dir, glob="api_pages.parquet")
+
+
+def _drain_to_parquet(lake: Lake, stream_df: DataFrame, name: str) -> DataFrame:
+    sink = f"{lake.root}/{name}"
+    query = (
+        stream_df.writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", f"{lake.root}/_streams/{name}")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return lake.spark.read.parquet(sink)
+
+
+def streaming_hourly_station_counts(spark, data_dir):
+    """Hourly per-station counts by event time, emitted once each hour is closed by the watermark."""
+    from pluvio.streaming.metrics import raw_stream
+    from pluvio.streaming.windows import hourly_station_counts
+
+    lake = _lake(spark, data_dir, "stream-hourly")
+    return _drain_to_parquet(lake, hourly_station_counts(raw_stream(spark, data_dir, "precip_raw.parquet")), "hourly_counts")
+
+
+def streaming_outage_alerts(spark, data_dir):
+    """Alerts raised from the raw-row stream when a series shows a run of missing readings."""
+    from pluvio.streaming.metrics import raw_stream
+    from pluvio.streaming.windows import outage_alerts
+
+    lake = _lake(spark, data_dir, "stream-alerts")
+    return _drain_to_parquet(lake, outage_alerts(raw_stream(spark, data_dir, "precip_raw.parquet")), "outage_alerts")

@@ -110,6 +110,17 @@ class Lake:
         cur = self.current(name)
         return cur.paths if cur else self.base_paths(name)
 
+    def read_version(self, name: str, number: int) -> DataFrame:
+        """The rows of one committed version (0 is the base table)."""
+        if number == 0:
+            paths = self.base_paths(name)
+        else:
+            paths = next(v.paths for v in self.versions(name) if v.number == number)
+        schema = TABLES.get(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths) if schema else self.spark.read.parquet(*paths)
+
     def read(self, name: str) -> DataFrame:
         """The table's current rows, read with its declared schema."""
         schema = TABLES.get(name)

@@ -40,13 +40,13 @@ DATES = {
 
 def test_iso8601(spark):
     df = spark.createDataFrame([(k,) for k in DATES], "s string")
-    got = {r.s: r.ms for r in df.select("s", iso8601_to_epoch_ms(F.col("s")).alias("ms")).collect()}
+    got = {r.s: r.ms for r in iso8601_to_epoch_ms(df, "s", "ms").collect()}
     assert got == DATES
 
 
 def test_iso8601_null(spark):
     df = spark.createDataFrame([(None,)], "s string")
-    assert df.select(iso8601_to_epoch_ms(F.col("s"))).first()[0] is None
+    assert iso8601_to_epoch_ms(df, "s", "ms").first().ms is None
 
 
 FLAGS = [
