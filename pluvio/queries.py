@@ -408,3 +408,28 @@ def streaming_outage_alerts(spark, data_dir):
 
     lake = _lake(spark, data_dir, "stream-alerts")
     return _drain_to_parquet(lake, outage_alerts(raw_stream(spark, data_dir, "precip_raw.parquet")), "outage_alerts")
+
+
+# -- learning --------------------------------------------------------------------
+
+def missing_reading_classifier(spark, data_dir):
+    """Train the missing-reading classifier; return its predictions on held-out readings."""
+    from pluvio.learning.models import missing_classifier
+
+    _, predictions, _ = missing_classifier(_raw(spark, data_dir))
+    return predictions
+
+
+def station_missingness_clusters(spark, data_dir):
+    """Cluster stations by their hour-of-day and reading-type missing profiles."""
+    from pluvio.learning.models import station_clusters
+
+    return station_clusters(_raw(spark, data_dir))
+
+
+def missing_share_forecast(spark, data_dir):
+    """Forecast each station's missing share for the next day."""
+    from pluvio.learning.models import next_day_forecast
+
+    forecasts, _ = next_day_forecast(_raw(spark, data_dir))
+    return forecasts

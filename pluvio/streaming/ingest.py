@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.operators.records import checked, valid_rows
-from pluvio.schemas import API_PAGES
+from pluvio.schemas import API_PAGES, PRECIP_RAW
 from pluvio.sources.lake import Lake
 from pluvio.sources.pages import land_records, run_walks
 
@@ -55,8 +55,7 @@ def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
 
 
 def run_ingest_stream(lake: Lake, pages_path: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Drain the landed page files through the stream; return the rows it appended."""
-    base_max = lake.read("precip_raw").agg(F.max("ingestion_ts")).first()[0]
+    """Drain the landed page files through the stream; return every row the stream has appended."""
     reader = lake.spark.readStream.schema(API_PAGES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -70,5 +69,7 @@ def run_ingest_stream(lake: Lake, pages_path: str, glob: str | None = None, max_
         .start()
     )
     query.awaitTermination()
-    raw = lake.read("precip_raw")
-    return raw if base_max is None else raw.where(F.col("ingestion_ts") > F.lit(base_max))
+    appended = [v.paths[-1] for v in lake.versions("precip_raw") if "batch" in v.props]
+    if not appended:
+        return lake.spark.createDataFrame([], PRECIP_RAW)
+    return lake.spark.read.schema(PRECIP_RAW).parquet(*appended)
