@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pluvio.operators.records import checked, invalid_rows, valid_rows
+from pluvio.operators.records import checked
 from pluvio.sources.lake import Lake
-from pluvio.sources.pages import land_records
+from pluvio.sources.pages import land_records, page_index
 
 
 @dataclass
@@ -30,38 +30,47 @@ def next_ingestion_stamp(raw: DataFrame, now_ms: int | None = None) -> int:
     return max(now_ms, (stored or 0) + 1)
 
 
-def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None,
-                 quarantine: bool = True) -> IngestReport:
+def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> IngestReport:
     """Land, validate and normalise the records of completed runs; append the valid ones.
 
-    One pass over the pages writes the valid rows while an observation counts
-    fetched and valid records.  Nothing is committed when no record is valid.
-    Rejected records go to the ``quarantined_records`` table in a second pass,
-    only when there are any.
+    One pass over the landed records writes every checked record once,
+    partitioned by validity: the valid half becomes the raw table's new
+    data, the rejected half the ``quarantined_records`` table, and an
+    observation counts both during the same write.  Nothing is committed to
+    the raw table when no record is valid.
     """
     stamp = next_ingestion_stamp(lake.read("precip_raw"), now_ms)
-    records = checked(land_records(pages))
-    obs = Observation("ingest")
-    observed = records.observe(
-        obs, F.count(F.lit(1)).alias("fetched"), F.count_if(F.size("reasons") == 0).alias("ingested")
+    records = checked(land_records(pages, index=page_index(pages)))
+    valid = F.size("reasons") == 0
+    staged = records.select(
+        *[F.when(valid, F.col(c)).alias(c) for c in ("station_id", "datatype", "value", "event_time_ms", "attributes")],
+        F.when(valid, F.col("source_record")).alias("source_record"),
+        F.when(valid, F.lit(stamp)).cast("bigint").alias("ingestion_ts"),
+        *[F.when(~valid, F.col(c)).alias(c) for c in ("run_id", "req_offset", "position", "record", "reasons")],
+        valid.alias("is_valid"),
     )
-    data_path = lake.write_data("precip_raw", valid_rows(observed, stamp))
+    obs = Observation("ingest")
+    staged = staged.observe(obs, F.count(F.lit(1)).alias("fetched"), F.count_if("is_valid").alias("ingested"))
+    target = lake.write_data("ingest_batches", staged, partition_by=["is_valid"])
     counts = obs.get
     fetched, ingested = int(counts.get("fetched", 0) or 0), int(counts.get("ingested", 0) or 0)
     version = None
     if ingested > 0:
-        version = lake.commit("precip_raw", lake.paths("precip_raw") + [data_path], {"ingestion_ts": stamp}).number
-    if quarantine and fetched > ingested:
-        lake.append("quarantined_records", invalid_rows(records))
-    return IngestReport(fetched, ingested, fetched - ingested, stamp, version, data_path if version else None)
+        path = f"{target}/is_valid=true"
+        version = lake.commit("precip_raw", lake.paths("precip_raw") + [path], {"ingestion_ts": stamp}).number
+    if fetched > ingested:
+        lake.commit("quarantined_records", lake.paths("quarantined_records") + [f"{target}/is_valid=false"])
+    return IngestReport(fetched, ingested, fetched - ingested, stamp, version,
+                        f"{target}/is_valid=true" if version else None)
 
 
 def run_counts(pages: DataFrame) -> DataFrame:
     """Per fetch run: completed, pages walked, records fetched, ingested and rejected."""
-    from pluvio.sources.pages import run_walks
+    from pluvio.sources.pages import page_index, run_walks
 
-    walks = run_walks(pages)
-    recs = checked(land_records(pages, walks)).groupBy("run_id").agg(
+    index = page_index(pages)
+    walks = run_walks(pages, index)
+    recs = checked(land_records(pages, walks, index)).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetched"), F.count_if(F.size("reasons") == 0).cast("bigint").alias("ingested")
     )
     done = F.col("completed")

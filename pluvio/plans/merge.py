@@ -9,7 +9,7 @@ from pluvio.operators.dedup import READING_KEY
 from pluvio.operators.records import checked
 from pluvio.plans.ingest import next_ingestion_stamp
 from pluvio.sources.lake import Lake
-from pluvio.sources.pages import land_records
+from pluvio.sources.pages import land_records, page_index
 
 
 def new_readings(records: DataFrame, raw: DataFrame, stamp: int) -> DataFrame:
@@ -36,7 +36,7 @@ def merge_new_readings(lake: Lake, pages: DataFrame) -> DataFrame:
     """Append the new readings of completed runs to the raw table; return them."""
     raw = lake.read("precip_raw")
     stamp = next_ingestion_stamp(raw)
-    rows = new_readings(land_records(pages), raw, stamp)
+    rows = new_readings(land_records(pages, index=page_index(pages)), raw, stamp)
     path = lake.write_data("precip_raw", rows)
     inserted = lake.spark.read.schema(raw.schema).parquet(path)
     if not inserted.isEmpty():

@@ -18,7 +18,7 @@ from pluvio.operators import approx, checks, dedup, flags, increments, metrics,
 from pluvio.plans import incremental as incremental_job
 from pluvio.plans import ingest as ingest_job
 from pluvio.plans import maintenance
-from pluvio.schemas import METRICS_JOB
+from pluvio.schemas import METRICS_JOB, PRECIP_RAW
 from pluvio.session import ensure_utc, new_run_dir
 from pluvio.sources import pages as page_ops
 from pluvio.sources.lake import Lake
@@ -320,8 +320,9 @@ def ingest_run_counts(spark, data_dir):
 
 def fetch_run_audit(spark, data_dir):
     pages = read_pages(spark, data_dir)
-    delivered = page_ops.land_records(pages).groupBy("run_id").agg(F.count(F.lit(1)).alias("delivered"))
-    return page_ops.run_audit(pages, delivered)
+    index = page_ops.page_index(pages)
+    delivered = page_ops.land_records(pages, index=index).groupBy("run_id").agg(F.count(F.lit(1)).alias("delivered"))
+    return page_ops.run_audit(pages, delivered, index)
 
 
 def invalid_records(spark, data_dir):
@@ -339,8 +340,8 @@ def ingest_precipitation(spark, data_dir):
     lake = _lake(spark, data_dir, "ingest")
     report = ingest_job.ingest_pages(lake, read_pages(spark, data_dir))
     if report.appended_path is None:
-        return spark.createDataFrame([], lake.read("precip_raw").schema)
-    return lake.read("precip_raw").where(F.col("ingestion_ts") == F.lit(report.ingestion_ts))
+        return spark.createDataFrame([], PRECIP_RAW)
+    return spark.read.schema(PRECIP_RAW).parquet(report.appended_path)
 
 
 def merge_new_readings(spark, data_dir):

@@ -92,6 +92,16 @@ LANDED_RECORDS = T.StructType(
     ]
 )
 
+QUARANTINED_RECORDS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("req_offset", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("record", T.StringType()),
+        T.StructField("reasons", T.ArrayType(T.StringType())),
+    ]
+)
+
 TABLES = {
     "precip_raw": PRECIP_RAW,
     "station_missing_metrics": STATION_METRICS,
@@ -100,4 +110,5 @@ TABLES = {
     "table_snapshots": TABLE_SNAPSHOTS,
     "snapshot_files": SNAPSHOT_FILES,
     "storage_files": STORAGE_FILES,
+    "quarantined_records": QUARANTINED_RECORDS,
 }

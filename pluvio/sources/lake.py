@@ -132,11 +132,16 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write_data(self, name: str, df: DataFrame, num_files: int | None = None) -> str:
+    def write_data(self, name: str, df: DataFrame, num_files: int | None = None,
+                   partition_by: list[str] | None = None) -> str:
+        """Write ``df`` into a new data folder of the table; nothing is committed yet."""
         target = f"{self.root}/{name}/data/{int(time.time() * 1000)}-{uuid.uuid4().hex[:12]}"
         if num_files is not None:
             df = df.repartition(num_files)
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         return target
 
     def replace(self, name: str, df: DataFrame, props: dict | None = None, num_files: int | None = None) -> Version:

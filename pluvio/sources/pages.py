@@ -55,9 +55,22 @@ def page_metadata(pages: DataFrame) -> DataFrame:
     return parsed.groupBy("run_id", "req_offset").agg(best.alias("p")).select("run_id", "req_offset", "p.*")
 
 
-def run_walks(pages: DataFrame) -> DataFrame:
+def page_index(pages: DataFrame) -> DataFrame:
+    """:func:`page_metadata`, materialised once.
+
+    It holds one small row per (run, offset) and feeds the walk, the plan,
+    the audit and the page selection; checkpointing it means page bodies are
+    parsed once here and once more only for the pages that are landed.
+    """
+    from pluvio.session import checkpoint_root
+
+    checkpoint_root(pages.sparkSession)
+    return page_metadata(pages).checkpoint(eager=True)
+
+
+def run_walks(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per run: page size, pages walked, whether it completed, and the stop page index."""
-    chosen = page_metadata(pages)
+    chosen = page_index(pages) if index is None else index
     first = chosen.where(F.col("req_offset") == 1).select(
         "run_id", F.col("req_limit").cast("bigint").alias("L"), F.col("reported_count")
     )
@@ -92,10 +105,10 @@ def run_walks(pages: DataFrame) -> DataFrame:
     )
 
 
-def selected_pages(pages: DataFrame, walks: DataFrame | None = None) -> DataFrame:
+def selected_pages(pages: DataFrame, walks: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
     """Row keys of the pages that make up completed runs (one per walked offset)."""
-    walks = run_walks(pages) if walks is None else walks
-    chosen = page_metadata(pages)
+    chosen = page_index(pages) if index is None else index
+    walks = run_walks(pages, chosen) if walks is None else walks
     done = walks.where("completed").select("run_id", "L", "last_k")
     return (
         chosen.join(done, "run_id")
@@ -104,31 +117,37 @@ def selected_pages(pages: DataFrame, walks: DataFrame | None = None) -> DataFram
     )
 
 
-def land_records(pages: DataFrame, walks: DataFrame | None = None) -> DataFrame:
+def land_records(pages: DataFrame, walks: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
     """One row per source record of every completed run: run, offset, position, JSON text.
 
     Each record keeps its JSON text as parsed, so strings stay quoted and
     objects keep all their keys.
     """
-    keys = selected_pages(pages, walks).select("row_key")
+    keys = selected_pages(pages, walks, index).select("row_key")
     body_rows = pages.withColumn("row_key", _row_key(pages)).join(keys, "row_key", "left_semi")
     if "page_row" not in pages.columns:
         # Without a physical row id, logged copies (same fetch_id) are dropped here.
         body_rows = body_rows.dropDuplicates(["fetch_id"])
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if body_rows.rdd.getNumPartitions() < cores:
+        # A small page table arrives as one split; each page explodes into many
+        # records, so spread the pages over the cores before exploding.  Large
+        # tables already arrive in many splits and skip this shuffle.
+        body_rows = body_rows.repartition(cores, "row_key")
     parsed = _parsed(body_rows)
     return parsed.select(
         "run_id", "req_offset", F.posexplode("_results").alias("position", "_rec")
     ).select("run_id", "req_offset", F.col("position").cast("int").alias("position"), F.to_json("_rec").alias("record"))
 
 
-def offset_plan(pages: DataFrame) -> DataFrame:
+def offset_plan(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Planned offsets per run from its first page's reported count.
 
     ceil(count / L) pages, plus one more when the count is a positive
     multiple of L (paging only stops on a short page); a count of 0 plans
     offset 1 only.  Runs without a usable first page get no rows.
     """
-    first = page_metadata(pages).where(F.col("req_offset") == 1)
+    first = (page_metadata(pages) if index is None else index).where(F.col("req_offset") == 1)
     count = F.greatest(F.coalesce(F.col("reported_count"), F.lit(0)), F.lit(0))
     L = F.col("req_limit").cast("bigint")
     n = F.when(count == 0, F.lit(1)).when(count % L == 0, count / L + 1).otherwise(F.ceil(count / L))
@@ -137,7 +156,7 @@ def offset_plan(pages: DataFrame) -> DataFrame:
     ).select("run_id", (F.lit(1) + F.col("k") * F.col("L")).alias("req_offset"))
 
 
-def run_audit(pages: DataFrame, records_per_run: DataFrame) -> DataFrame:
+def run_audit(pages: DataFrame, records_per_run: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per run: attempts, failures, offsets, reported count, records delivered, completion."""
     ok = F.coalesce((F.col("http_status") == 200) & is_json_object_text(F.col("body")), F.lit(False))
     # Flag first, then drop logged copies: only ids and flags are shuffled, not bodies.
@@ -147,7 +166,7 @@ def run_audit(pages: DataFrame, records_per_run: DataFrame) -> DataFrame:
         F.count_if(~F.col("ok")).cast("bigint").alias("failed_attempts"),
         F.count_distinct("req_offset").alias("offsets"),
     )
-    walks = run_walks(pages)
+    walks = run_walks(pages, index)
     return (
         stats.join(walks, "run_id", "left")
         .join(records_per_run, "run_id", "left")
