@@ -17,7 +17,7 @@ from pluvio.schemas import DAY_MS, HOUR_MS
 
 
 def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7):
-    """Logistic regression predicting the missing sentinel; returns (model, held-out predictions, AUC).
+    """Logistic regression predicting the missing sentinel; returns (model, held-out predictions).
 
     Features: the station's missing share and volume on earlier days, reading
     type, hour of day, weekday, number of flags and hashed flag tokens.  The
@@ -42,7 +42,6 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     out = scored.select(
         "station_id",
         "datatype",
@@ -51,7 +50,15 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
         vector_to_array(F.col("probability"))[1].alias("probability_missing"),
         F.col("prediction").cast("int").alias("predicted_missing"),
     )
-    return model, out, auc
+    return model, out
+
+
+def held_out_auc(predictions: DataFrame) -> float:
+    """Area under the ROC curve of held-out predictions (``is_missing`` vs ``probability_missing``)."""
+    scored = predictions.select(
+        F.col("is_missing").cast("double").alias("label"), F.col("probability_missing").alias("score")
+    )
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(scored)
 
 
 def station_profiles(raw: DataFrame) -> DataFrame:

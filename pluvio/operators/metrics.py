@@ -203,3 +203,59 @@ SELECT station_id, count(*) FILTER (WHERE event_time_ms < 1293840000000)::BIGINT
 FROM precip_raw WHERE event_time_ms IS NOT NULL GROUP BY station_id
 HAVING count(*) FILTER (WHERE event_time_ms < 1293840000000 OR event_time_ms >= 1317427200000) > 0
 """
+
+
+#: Spacing of the 15-minute reading grid, and grid points per UTC day.
+GRID_MS = 900_000
+GRID_POINTS_PER_DAY = 96
+
+
+def grid_completeness(raw: DataFrame, datatype: str = "PR15") -> DataFrame:
+    """Per station and UTC day of 15-minute readings: grid points received, off-grid rows, completeness.
+
+    ``grid_points`` counts distinct on-grid reading times (a multiple of 15
+    minutes), ``off_grid_rows`` the rows between grid points, and
+    ``completeness`` is grid_points / 96.
+    """
+    t = F.col("event_time_ms")
+    rows = raw.where((F.col("datatype") == datatype) & F.col("station_id").isNotNull() & t.isNotNull())
+    on_grid = F.pmod(t, F.lit(GRID_MS)) == 0
+    return (
+        rows.groupBy("station_id", utc_day(t).alias("event_day"))
+        .agg(
+            F.count_distinct(F.when(on_grid, t)).alias("grid_points"),
+            F.count_if(~on_grid).cast("bigint").alias("off_grid_rows"),
+        )
+        .withColumn("completeness", F.col("grid_points").cast("double") / F.lit(GRID_POINTS_PER_DAY))
+    )
+
+
+GRID_COMPLETENESS_SQL = """
+SELECT station_id, (make_timestamp(event_time_ms * 1000))::DATE AS event_day,
+       count(DISTINCT CASE WHEN event_time_ms % 900000 = 0 THEN event_time_ms END)::BIGINT AS grid_points,
+       count(*) FILTER (WHERE event_time_ms % 900000 <> 0)::BIGINT AS off_grid_rows,
+       count(DISTINCT CASE WHEN event_time_ms % 900000 = 0 THEN event_time_ms END)::DOUBLE / 96 AS completeness
+FROM precip_raw WHERE datatype = 'PR15' AND station_id IS NOT NULL AND event_time_ms IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def ingestion_lag(raw: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per station: how long after the reading it was ingested.
+
+    Exact count and maximum, plus median and 95th percentile of the lag in
+    hours from one percentile sketch per station, and the rows that arrived
+    more than ``late_days`` days after their reading time.
+    """
+    lag = F.col("ingestion_ts") - F.col("event_time_ms")
+    rows = raw.where(
+        F.col("station_id").isNotNull() & F.col("event_time_ms").isNotNull() & F.col("ingestion_ts").isNotNull()
+    ).withColumn("lag_h", lag / F.lit(3_600_000.0))
+    q = F.percentile_approx("lag_h", [0.5, 0.95], 10_000)
+    return rows.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        q.getItem(0).alias("median_lag_hours"),
+        q.getItem(1).alias("p95_lag_hours"),
+        F.max("lag_h").alias("max_lag_hours"),
+        F.count_if(lag > F.lit(late_days * 86_400_000)).cast("bigint").alias("late_rows"),
+    )

@@ -138,6 +138,14 @@ def readings_outside_range(spark, data_dir):
     return metrics.readings_outside_range(_raw(spark, data_dir), REQUESTED_START_MS, REQUESTED_END_MS)
 
 
+def reading_grid_completeness(spark, data_dir):
+    return metrics.grid_completeness(_raw(spark, data_dir))
+
+
+def ingestion_lag_by_station(spark, data_dir):
+    return metrics.ingestion_lag(_raw(spark, data_dir))
+
+
 def flag_token_counts(spark, data_dir):
     return flags.token_counts(_raw(spark, data_dir))
 
@@ -417,7 +425,7 @@ def missing_reading_classifier(spark, data_dir):
     """Train the missing-reading classifier; return its predictions on held-out readings."""
     from pluvio.learning.models import missing_classifier
 
-    _, predictions, _ = missing_classifier(_raw(spark, data_dir))
+    _, predictions = missing_classifier(_raw(spark, data_dir))
     return predictions
 
 

@@ -4,14 +4,14 @@ import os
 
 import pandas as pd
 
-from pluvio.learning.models import missing_classifier, next_day_forecast, station_clusters
+from pluvio.learning.models import held_out_auc, missing_classifier, next_day_forecast, station_clusters
 from pluvio.sources.tables import read_table
 
 
 def test_classifier_beats_chance(spark, data_root):
     raw = read_table(spark, os.path.join(data_root, "sf0.01"), "precip_raw")
-    _, predictions, auc = missing_classifier(raw)
-    assert auc > 0.55
+    _, predictions = missing_classifier(raw)
+    assert held_out_auc(predictions) > 0.55
     assert predictions.count() > 0
 
 

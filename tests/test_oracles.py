@@ -30,6 +30,7 @@ CASES = [
     (q.busiest_stations, metrics.BUSIEST_STATIONS_SQL),
     (q.ingest_day_summary, metrics.INGEST_DAY_SUMMARY_SQL),
     (q.readings_outside_range, metrics.READINGS_OUTSIDE_RANGE_SQL),
+    (q.reading_grid_completeness, metrics.GRID_COMPLETENESS_SQL),
     (q.flag_token_counts, flags.TOKEN_COUNTS_SQL),
     (q.flag_missing_association, flags.MISSING_ASSOCIATION_SQL),
     (q.raw_column_profile, profile.COLUMN_PROFILE_SQL),

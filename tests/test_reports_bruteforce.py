@@ -137,3 +137,19 @@ def test_hourly_replay(spark, folder, raw_pd):
         cursor = hi
         b += H
     assert as_rows(q.replay_increments_hourly(spark, folder).collect()) == as_rows(out)
+
+
+def test_ingestion_lag(spark, folder, raw_pd):
+    rows = raw_pd.dropna(subset=["station_id", "event_time_ms", "ingestion_ts"])
+    lag = (rows.ingestion_ts - rows.event_time_ms) / 3_600_000.0
+    rows = rows.assign(lag=lag)
+    got = {r.station_id: r for r in q.ingestion_lag_by_station(spark, folder).collect()}
+    assert set(got) == set(rows.station_id)
+    for sid, g in rows.groupby("station_id"):
+        r = got[sid]
+        assert r.readings == len(g)
+        assert abs(r.max_lag_hours - g.lag.max()) < 1e-6
+        assert r.late_rows == int((g.lag * 3_600_000 > 30 * 86_400_000).sum())
+        for qq, v in ((0.5, r.median_lag_hours), (0.95, r.p95_lag_hours)):
+            n = len(g)
+            assert (g.lag < v).sum() <= (qq + 0.01) * n + 1 and (g.lag <= v).sum() >= (qq - 0.01) * n - 1
