@@ -78,24 +78,23 @@ def apply_increment(stored: DataFrame, inc: DataFrame, run_ms: Column | int) ->
 
     Stations in the increment get stored + new counts, a fresh percentage and
     ``last_updated_ts = run_ms``; every other stored row is kept unchanged.
-    Both inputs hold one row per station, so the joins move per-station rows only.
+    One full outer join on station id: both sides hold one row per station,
+    so only per-station rows move, and the increment is read once.
     """
     run_ms = run_ms if isinstance(run_ms, Column) else F.lit(run_ms)
-    old = stored.select(METRIC_COLUMNS)
-    touched = inc.join(
-        old.select("station_id", "total_observations", "missing_observations"), "station_id", "left"
-    )
+    old = stored.select(METRIC_COLUMNS).withColumn("_old", F.lit(True))
+    new = inc.select("station_id", "total_new", "missing_new").withColumn("_new", F.lit(True))
+    j = old.join(new, "station_id", "full_outer")
+    touched = F.coalesce(F.col("_new"), F.lit(False))
     total = F.coalesce(F.col("total_observations"), F.lit(0)) + F.col("total_new")
     missing = F.coalesce(F.col("missing_observations"), F.lit(0)) + F.col("missing_new")
-    updated = touched.select(
+    return j.select(
         "station_id",
-        total.cast("bigint").alias("total_observations"),
-        missing.cast("bigint").alias("missing_observations"),
-        missing_percentage(missing, total).alias("missing_percentage"),
-        run_ms.cast("bigint").alias("last_updated_ts"),
+        F.when(touched, total).otherwise(F.col("total_observations")).cast("bigint").alias("total_observations"),
+        F.when(touched, missing).otherwise(F.col("missing_observations")).cast("bigint").alias("missing_observations"),
+        F.when(touched, missing_percentage(missing, total)).otherwise(F.col("missing_percentage")).alias("missing_percentage"),
+        F.when(touched, run_ms).otherwise(F.col("last_updated_ts")).cast("bigint").alias("last_updated_ts"),
     )
-    untouched = old.join(inc.select("station_id"), "station_id", "left_anti")
-    return untouched.unionByName(updated)
 
 
 def updated_metrics(raw: DataFrame, stored: DataFrame, watermarks: DataFrame, run_ms: Column | int,

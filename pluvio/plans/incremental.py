@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pluvio.operators.increments import advanced_cursor_rows, apply_increment, increment_counts
@@ -71,13 +71,17 @@ def run_incremental(lake: Lake, run_ms: int | None = None, job_name: str = METRI
     hi = _scalar(raw.agg(F.coalesce(F.max("ingestion_ts"), F.lit(0))))
     if hi <= lo:
         return IncrementalReport(lo, hi, 0, False)
-    inc = increment_counts(raw, F.lit(lo), F.lit(hi))
-    if inc.isEmpty():
+    obs = Observation("increment")
+    inc = increment_counts(raw, F.lit(lo), F.lit(hi)).observe(obs, F.count(F.lit(1)).alias("stations"))
+    new = apply_increment(lake.read("station_missing_metrics"), inc, run_ms)
+    # One pass: the increment is aggregated while the new metrics are written.
+    path = lake.write_data("station_missing_metrics", new)
+    stations = int(obs.get.get("stations", 0) or 0)
+    if stations == 0:
         write_cursor(lake, hi, None, job_name, run_ms)
         return IncrementalReport(lo, hi, 0, False)
-    new = apply_increment(lake.read("station_missing_metrics"), inc, run_ms)
-    version = lake.replace("station_missing_metrics", new, {"cursor": hi, "lo": lo})
+    version = lake.commit("station_missing_metrics", [path], {"cursor": hi, "lo": lo})
     if stop_after_metrics:
-        return IncrementalReport(lo, hi, -1, True)
+        return IncrementalReport(lo, hi, stations, True)
     write_cursor(lake, hi, version.number, job_name, run_ms)
-    return IncrementalReport(lo, hi, -1, True)
+    return IncrementalReport(lo, hi, stations, True)
