@@ -68,7 +68,7 @@ def run_incremental(lake: Lake, run_ms: int | None = None, job_name: str = METRI
     repair_cursor(lake, job_name)
     lo = read_cursor(lake, job_name)
     raw = lake.read("precip_raw")
-    hi = _scalar(raw.agg(F.coalesce(F.max("ingestion_ts"), F.lit(0))))
+    hi = lake.high_mark("precip_raw")
     if hi <= lo:
         return IncrementalReport(lo, hi, 0, False)
     obs = Observation("increment")

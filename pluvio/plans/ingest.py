@@ -23,10 +23,13 @@ class IngestReport:
     appended_path: str | None
 
 
-def next_ingestion_stamp(raw: DataFrame, now_ms: int | None = None) -> int:
-    """One stamp for a load: the clock, but always above every stored ingestion time."""
+def next_ingestion_stamp(raw: DataFrame | int, now_ms: int | None = None) -> int:
+    """One stamp for a load: the clock, but always above every stored ingestion time.
+
+    ``raw`` is the raw table or its known high mark.
+    """
     now_ms = int(time.time() * 1000) if now_ms is None else now_ms
-    stored = raw.agg(F.max("ingestion_ts")).first()[0]
+    stored = raw if isinstance(raw, int) else raw.agg(F.max("ingestion_ts")).first()[0]
     return max(now_ms, (stored or 0) + 1)
 
 
@@ -39,7 +42,7 @@ def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> Ing
     observation counts both during the same write.  Nothing is committed to
     the raw table when no record is valid.
     """
-    stamp = next_ingestion_stamp(lake.read("precip_raw"), now_ms)
+    stamp = next_ingestion_stamp(lake.high_mark("precip_raw"), now_ms)
     records = checked(land_records(pages, index=page_index(pages)))
     valid = F.size("reasons") == 0
     staged = records.select(
@@ -57,7 +60,9 @@ def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> Ing
     version = None
     if ingested > 0:
         path = f"{target}/is_valid=true"
-        version = lake.commit("precip_raw", lake.paths("precip_raw") + [path], {"ingestion_ts": stamp}).number
+        version = lake.commit(
+            "precip_raw", lake.paths("precip_raw") + [path], {"ingestion_ts": stamp, "high_mark": stamp}
+        ).number
     if fetched > ingested:
         lake.commit("quarantined_records", lake.paths("quarantined_records") + [f"{target}/is_valid=false"])
     return IngestReport(fetched, ingested, fetched - ingested, stamp, version,

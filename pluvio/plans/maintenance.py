@@ -77,7 +77,9 @@ def compact_table(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
     large = [p for p, n in files if n >= small_bytes]
     rows = lake.spark.read.schema(lake.read(name).schema).parquet(*[p for p, _ in small])
     new_dir = lake.write_data(name, rows.coalesce(planned))
-    lake.commit(name, large + [new_dir], {"operation": "replace", "rewritten_files": len(small)})
+    current = lake.current(name)
+    carried = {"high_mark": current.props["high_mark"]} if current and "high_mark" in current.props else {}
+    lake.commit(name, large + [new_dir], {"operation": "replace", "rewritten_files": len(small), **carried})
     return len(small)
 
 

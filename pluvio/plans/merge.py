@@ -35,10 +35,11 @@ def new_readings(records: DataFrame, raw: DataFrame, stamp: int) -> DataFrame:
 def merge_new_readings(lake: Lake, pages: DataFrame) -> DataFrame:
     """Append the new readings of completed runs to the raw table; return them."""
     raw = lake.read("precip_raw")
-    stamp = next_ingestion_stamp(raw)
+    stamp = next_ingestion_stamp(lake.high_mark("precip_raw"))
     rows = new_readings(land_records(pages, index=page_index(pages)), raw, stamp)
     path = lake.write_data("precip_raw", rows)
     inserted = lake.spark.read.schema(raw.schema).parquet(path)
     if not inserted.isEmpty():
-        lake.commit("precip_raw", lake.paths("precip_raw") + [path], {"operation": "merge", "ingestion_ts": stamp})
+        props = {"operation": "merge", "ingestion_ts": stamp, "high_mark": stamp}
+        lake.commit("precip_raw", lake.paths("precip_raw") + [path], props)
     return inserted

@@ -249,7 +249,7 @@ def incremental_missing_metrics(spark, data_dir):
 def advance_cursor(spark, data_dir):
     """Move the job's cursor to the raw high mark and return the cursor table."""
     lake = _lake(spark, data_dir, "advance-cursor")
-    hi = increments.high_mark(lake.read("precip_raw")).first()[0]
+    hi = lake.high_mark("precip_raw")
     incremental_job.write_cursor(lake, int(hi))
     return lake.read("job_watermarks")
 

@@ -155,6 +155,21 @@ class Lake:
         previous = self.paths(name)
         return self.commit(name, previous + [self.write_data(name, df)], props)
 
+    def high_mark(self, name: str = "precip_raw", column: str = "ingestion_ts") -> int:
+        """Largest ``column`` value of the table, 0 when empty.
+
+        Writers that append record the table's high mark in the manifest
+        (``high_mark``); when the current version carries it, no data is
+        read.  Otherwise it is computed with one aggregation over the column.
+        """
+        from pyspark.sql import functions as F
+
+        cur = self.current(name)
+        if cur is not None and "high_mark" in cur.props:
+            return int(cur.props["high_mark"])
+        value = self.read(name).agg(F.max(column)).first()[0]
+        return int(value or 0)
+
     def data_files(self, name: str) -> list[tuple[str, int]]:
         """(path, bytes) of every Parquet data file in the current version."""
         out = []

@@ -48,10 +48,11 @@ def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     runs = lake.read("ingested_runs").where(F.col("batch") == batch_id).select("run_id")
     if runs.isEmpty():
         return
-    stamp = max(int(time.time() * 1000), (lake.read("precip_raw").agg(F.max("ingestion_ts")).first()[0] or 0) + 1)
+    stamp = max(int(time.time() * 1000), lake.high_mark("precip_raw") + 1)
     rows = valid_rows(checked(land_records(pages.join(runs, "run_id", "left_semi"))), stamp)
     path = lake.write_data("precip_raw", rows)
-    lake.commit("precip_raw", lake.paths("precip_raw") + [path], {"batch": batch_id, "ingestion_ts": stamp})
+    props = {"batch": batch_id, "ingestion_ts": stamp, "high_mark": stamp}
+    lake.commit("precip_raw", lake.paths("precip_raw") + [path], props)
 
 
 def run_ingest_stream(lake: Lake, pages_path: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
