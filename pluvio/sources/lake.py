@@ -155,6 +155,21 @@ class Lake:
         previous = self.paths(name)
         return self.commit(name, previous + [self.write_data(name, df)], props)
 
+    def delete_where(self, name: str, condition, props: dict | None = None) -> Version:
+        """Remove rows where ``condition`` is true (rows where it is NULL stay), as a new version."""
+        from pyspark.sql import functions as F
+
+        keep = self.read(name).where(~F.coalesce(condition, F.lit(False)))
+        return self.replace(name, keep, props)
+
+    def upsert(self, name: str, rows: DataFrame, keys: list[str], props: dict | None = None) -> Version:
+        """Replace the rows whose key appears in ``rows`` and add the new ones, as a new version.
+
+        Keys compare exactly; the anti-join and the union move each side once.
+        """
+        kept = self.read(name).join(rows.select(*keys).distinct(), keys, "left_anti")
+        return self.replace(name, kept.unionByName(rows.select(kept.columns)), props)
+
     def high_mark(self, name: str = "precip_raw", column: str = "ingestion_ts") -> int:
         """Largest ``column`` value of the table, 0 when empty.
 
