@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pluvio.learning.features import labelled_readings, station_history
 from pluvio.operators.common import is_missing
 from pluvio.schemas import DAY_MS, HOUR_MS
+from pluvio.session import new_run_dir
 
 
 def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7):
@@ -40,7 +41,13 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, labelCol="label", featuresCol="features"),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    fitted = Pipeline(stages=stages).fit(train)
+    # Keep the trained model in shared storage and score with the reloaded copy:
+    # it carries no training summary, which holds the session and cannot be
+    # shipped to executors once the session has used observations.
+    path = new_run_dir(raw.sparkSession, "missing-classifier")
+    fitted.write().save(path)
+    model = PipelineModel.load(path)
     scored = model.transform(test)
     out = scored.select(
         "station_id",

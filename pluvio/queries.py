@@ -50,48 +50,59 @@ def _lake(spark: SparkSession, data_dir: str, label: str) -> Lake:
 # -- ingestion sanity checks ------------------------------------------------
 
 def check_row_count(spark, data_dir):
+    """Rows in the raw table, repeats and NULLs included."""
     return checks.row_count(_raw(spark, data_dir))
 
 
 def check_required_fields(spark, data_dir):
+    """Raw rows lacking a station, datatype, event time or ingestion time."""
     return checks.required_fields(_raw(spark, data_dir))
 
 
 def check_event_time_range(spark, data_dir):
+    """Earliest and latest reading time, in whole seconds, as UTC timestamps."""
     return checks.event_time_range(_raw(spark, data_dir))
 
 
 def sample_flagged_rows(spark, data_dir):
+    """Twenty rows with a non-empty flag array and their flag counts, in a fixed order."""
     return checks.sample_flagged_rows(_raw(spark, data_dir))
 
 
 def check_sentinel_share(spark, data_dir):
+    """Table-wide count and percentage of readings equal to the missing sentinel."""
     return checks.sentinel_share(_raw(spark, data_dir))
 
 
 # -- transformation sanity checks --------------------------------------------
 
 def top_missing_stations(spark, data_dir):
+    """The 50 stored metric rows with the highest missing percentage."""
     return checks.top_missing_stations(read_table(spark, data_dir, "station_missing_metrics"))
 
 
 def check_percentage_bounds(spark, data_dir):
+    """Stored metric rows whose percentage lies outside 0 to 100."""
     return checks.percentage_bounds(read_table(spark, data_dir, "station_missing_metrics"))
 
 
 def check_missing_le_total(spark, data_dir):
+    """Stored metric rows claiming more missing readings than readings."""
     return checks.missing_le_total(read_table(spark, data_dir, "station_missing_metrics"))
 
 
 def reconcile_station_counts(spark, data_dir):
+    """Per-station recount from the raw table beside the stored counters."""
     return checks.reconcile_station_counts(_raw(spark, data_dir), read_table(spark, data_dir, "station_missing_metrics"))
 
 
 def metrics_drift(spark, data_dir):
+    """Stations whose stored counters differ from a full recount, or exist on one side only."""
     return checks.metrics_drift(_raw(spark, data_dir), read_table(spark, data_dir, "station_missing_metrics"))
 
 
 def station_lookup(spark, data_dir):
+    """The stored metrics of one station, matched exactly."""
     return checks.station_lookup(read_table(spark, data_dir, "station_missing_metrics"), LOOKUP_STATION)
 
 
@@ -107,70 +118,87 @@ def full_recount_metrics(spark, data_dir):
 
 
 def metrics_by_datatype(spark, data_dir):
+    """Missing counters and percentage per station and reading type."""
     return metrics.by_datatype(_raw(spark, data_dir))
 
 
 def daily_station_missing_share(spark, data_dir):
+    """Missing share per station and UTC day of the reading."""
     return metrics.daily_missing_share(_raw(spark, data_dir))
 
 
 def station_event_span(spark, data_dir):
+    """Per station: readings, first and last reading time, distinct days covered."""
     return metrics.event_span(_raw(spark, data_dir))
 
 
 def daily_precip_totals(spark, data_dir):
+    """Daily precipitation per station from 15-minute readings, skipping missing values."""
     return metrics.daily_precip_totals(_raw(spark, data_dir))
 
 
 def precip_rollup(spark, data_dir):
+    """Precipitation by station and month, by station, and overall."""
     return metrics.precip_rollup(_raw(spark, data_dir))
 
 
 def busiest_stations(spark, data_dir):
+    """The twenty stations with the most raw rows and their share of the table."""
     return metrics.busiest_stations(_raw(spark, data_dir))
 
 
 def ingest_day_summary(spark, data_dir):
+    """Rows, stations, missing readings and event-time span per UTC ingestion day."""
     return metrics.ingest_day_summary(_raw(spark, data_dir))
 
 
 def readings_outside_range(spark, data_dir):
+    """Per station, readings before or after the requested date range."""
     return metrics.readings_outside_range(_raw(spark, data_dir), REQUESTED_START_MS, REQUESTED_END_MS)
 
 
 def reading_grid_completeness(spark, data_dir):
+    """Per station and day of 15-minute readings: grid points, off-grid rows, completeness."""
     return metrics.grid_completeness(_raw(spark, data_dir))
 
 
 def ingestion_lag_by_station(spark, data_dir):
+    """Per station: median, 95th percentile and maximum ingestion lag, and late rows."""
     return metrics.ingestion_lag(_raw(spark, data_dir))
 
 
 def flag_token_counts(spark, data_dir):
+    """Occurrences of each quality flag and the rows carrying it."""
     return flags.token_counts(_raw(spark, data_dir))
 
 
 def flag_missing_association(spark, data_dir):
+    """Per flag: rows carrying it, how many are missing, and the share."""
     return flags.missing_association(_raw(spark, data_dir))
 
 
 def raw_column_profile(spark, data_dir):
+    """NULL count and exact distinct count per raw column."""
     return profile.column_profile(_raw(spark, data_dir))
 
 
 def source_key_drift(spark, data_dir):
+    """Top-level keys seen in the stored source records and how many rows carry each."""
     return profile.source_key_drift(_raw(spark, data_dir))
 
 
 def source_record_mismatch(spark, data_dir):
+    """Rows whose stored station, datatype or value disagree with the kept payload."""
     return profile.source_record_mismatch(_raw(spark, data_dir))
 
 
 def station_id_variants(spark, data_dir):
+    """Station ids that differ only by case, spaces, invisible or compatibility characters."""
     return profile.station_id_variants(_raw(spark, data_dir))
 
 
 def duplicate_readings(spark, data_dir):
+    """Readings stored more than once, with copies and distinct loads."""
     return dedup.duplicate_readings(_raw(spark, data_dir))
 
 
@@ -183,44 +211,54 @@ def dedup_raw_readings(spark, data_dir):
 
 
 def dedup_missing_metrics(spark, data_dir):
+    """Per-station missing metrics counting each distinct reading once."""
     return dedup.dedup_missing_metrics(_raw(spark, data_dir))
 
 
 def outage_runs(spark, data_dir):
+    """Maximal runs of consecutive missing reading times per station and reading type."""
     return timeseries.outage_runs(_raw(spark, data_dir))
 
 
 def longest_reporting_gap(spark, data_dir):
+    """Longest silence between consecutive reading times per station and reading type."""
     return timeseries.longest_gap(_raw(spark, data_dir))
 
 
 def rolling_day_missing_share(spark, data_dir):
+    """Missing share of each station's readings over the preceding 24 hours."""
     return timeseries.rolling_day_missing_share(_raw(spark, data_dir))
 
 
 def approx_distinct_stations_per_day(spark, data_dir):
+    """Estimated distinct stations per UTC day of readings."""
     return approx.distinct_stations_per_day(_raw(spark, data_dir))
 
 
 def approx_value_quantiles(spark, data_dir):
+    """Estimated median, 90th and 99th percentile of values per reading type."""
     return approx.value_quantiles(_raw(spark, data_dir))
 
 
 def approx_heavy_stations(spark, data_dir):
+    """Stations holding at least one percent of the rows, with their row counts."""
     return approx.heavy_stations(_raw(spark, data_dir))
 
 
 # -- incremental metrics -----------------------------------------------------
 
 def metrics_cursor(spark, data_dir):
+    """The missing-metrics job's cursor: the last ingestion time it processed."""
     return increments.cursor_of(read_table(spark, data_dir, "job_watermarks"), METRICS_JOB)
 
 
 def metrics_backlog(spark, data_dir):
+    """Rows and stations waiting above the cursor, rows stuck at it, rows never counted."""
     return increments.backlog(_raw(spark, data_dir), read_table(spark, data_dir, "job_watermarks"))
 
 
 def metrics_delta(spark, data_dir):
+    """Per station the next incremental run touches: stored, added and updated counters."""
     return increments.metrics_delta(
         _raw(spark, data_dir),
         read_table(spark, data_dir, "station_missing_metrics"),
@@ -229,6 +267,7 @@ def metrics_delta(spark, data_dir):
 
 
 def metrics_as_of(spark, data_dir):
+    """The metrics had the incremental job run with a chosen upper ingestion time."""
     out = increments.updated_metrics(
         _raw(spark, data_dir),
         read_table(spark, data_dir, "station_missing_metrics"),
@@ -255,6 +294,7 @@ def advance_cursor(spark, data_dir):
 
 
 def replay_increments_hourly(spark, data_dir):
+    """The incremental job replayed at every UTC hour after the cursor."""
     return increments.hourly_replay(
         _raw(spark, data_dir),
         read_table(spark, data_dir, "station_missing_metrics"),
@@ -285,23 +325,28 @@ def remove_orphan_files(spark, data_dir):
 
 
 def compaction_candidates(spark, data_dir):
+    """Per table: small live files worth rewriting and the files they would become."""
     return storage.compaction_candidates(*_meta(spark, data_dir))
 
 
 def storage_usage_by_table(spark, data_dir):
+    """Per table: all, live, referenced and orphaned files with bytes."""
     return storage.storage_usage(*_meta(spark, data_dir))
 
 
 def snapshot_ancestry(spark, data_dir):
+    """Each table's version chain from its current version through parent links."""
     return storage.ancestry(read_table(spark, data_dir, "table_snapshots"))
 
 
 def snapshot_file_changes(spark, data_dir):
+    """Per version: data files added and removed relative to its parent, and live."""
     snaps, files, _ = _meta(spark, data_dir)
     return storage.file_changes(snaps, files)
 
 
 def expire_reclaimable_bytes(spark, data_dir):
+    """Per table: files and bytes that expiring old versions would free."""
     return storage.reclaimable_bytes(*_meta(spark, data_dir), as_of_ms=UPKEEP_AS_OF_MS)
 
 
@@ -315,18 +360,22 @@ def maintain_raw_table(spark, data_dir):
 # -- API pages and ingestion --------------------------------------------------
 
 def land_page_records(spark, data_dir):
+    """One row per source record of every completed fetch run."""
     return page_ops.land_records(read_pages(spark, data_dir))
 
 
 def page_offset_plan(spark, data_dir):
+    """Page offsets of each fetch run planned from its first page's reported count."""
     return page_ops.offset_plan(read_pages(spark, data_dir))
 
 
 def ingest_run_counts(spark, data_dir):
+    """Per fetch run: completed, pages, records fetched, ingested and rejected."""
     return ingest_job.run_counts(read_pages(spark, data_dir))
 
 
 def fetch_run_audit(spark, data_dir):
+    """Per fetch run: attempts, failures, offsets, reported count, delivered records."""
     pages = read_pages(spark, data_dir)
     index = page_ops.page_index(pages)
     delivered = page_ops.land_records(pages, index=index).groupBy("run_id").agg(F.count(F.lit(1)).alias("delivered"))
