@@ -17,6 +17,12 @@ from pluvio.schemas import DAY_MS
 SERIES = ["station_id", "datatype"]
 
 
+def _series_rows(raw: DataFrame) -> DataFrame:
+    return raw.where(
+        F.col("station_id").isNotNull() & F.col("datatype").isNotNull() & F.col("event_time_ms").isNotNull()
+    ).withColumn("day", F.floor(F.col("event_time_ms") / F.lit(DAY_MS)))
+
+
 def _points(raw: DataFrame) -> DataFrame:
     """Distinct reading times per series; a point is missing when all its rows are."""
     rows = raw.where(
@@ -29,11 +35,15 @@ def _points(raw: DataFrame) -> DataFrame:
     )
 
 
-def _previous_point(points: DataFrame) -> DataFrame:
-    """Adds ``prev_t``: the series' previous point, looked up across day buckets."""
+def _previous_point(points: DataFrame, raw: DataFrame) -> DataFrame:
+    """Adds ``prev_t``: the series' previous point, looked up across day buckets.
+
+    The per-day last reading time comes straight from the raw rows (a light
+    partially aggregated pass), not from a second pass over the points.
+    """
     in_day = Window.partitionBy(*SERIES, "day").orderBy("t")
     local = points.withColumn("prev_local", F.lag("t").over(in_day))
-    day_last = points.groupBy(*SERIES, "day").agg(F.max("t").alias("day_last"))
+    day_last = _series_rows(raw).groupBy(*SERIES, "day").agg(F.max("event_time_ms").alias("day_last"))
     # Per series the summaries hold one row per day with data: small and calendar-bounded.
     by_day = Window.partitionBy(*SERIES).orderBy("day")
     carry = day_last.select(*SERIES, "day", F.lag("day_last").over(by_day).alias("carry_t"))
@@ -55,7 +65,11 @@ def outage_runs(raw: DataFrame, min_points: int = 2) -> DataFrame:
     local = points.withColumn(
         "last_ok_local", F.max(F.when(~F.col("missing"), F.col("t"))).over(in_day)
     )
-    day_ok = points.groupBy(*SERIES, "day").agg(F.max(F.when(~F.col("missing"), F.col("t"))).alias("ok_max"))
+    # A point is not missing when any of its rows is not, so the per-day last
+    # non-missing time is a light aggregation over the raw rows.
+    day_ok = _series_rows(raw).groupBy(*SERIES, "day").agg(
+        F.max(F.when(~is_missing(), F.col("event_time_ms"))).alias("ok_max")
+    )
     before = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carry = day_ok.select(*SERIES, "day", F.max("ok_max").over(before).alias("ok_before"))
     keyed = (
@@ -84,7 +98,7 @@ FROM g WHERE missing GROUP BY station_id, datatype, grp HAVING count(*) >= 2
 
 def longest_gap(raw: DataFrame) -> DataFrame:
     """Per series with two or more points: the longest gap and where it starts (earliest on ties)."""
-    gaps = _previous_point(_points(raw)).where(F.col("prev_t").isNotNull())
+    gaps = _previous_point(_points(raw), raw).where(F.col("prev_t").isNotNull())
     best = gaps.groupBy(*SERIES).agg(
         F.max(F.struct((F.col("t") - F.col("prev_t")).alias("gap"), (-F.col("prev_t")).alias("neg_start"))).alias("b")
     )
