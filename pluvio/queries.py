@@ -24,7 +24,7 @@ from pluvio.sources import pages as page_ops
 from pluvio.sources.lake import Lake
 from pluvio.sources.tables import read_pages, read_table
 
-#: Reference time and retention of the upkeep reports: 2026-06-01T00:00:00Z, one day.
+#: As-of time and retention of the upkeep reports: 2026-06-01T00:00:00Z, one day.
 UPKEEP_AS_OF_MS = 1_780_272_000_000
 #: Upper ingestion time of the what-if metrics report: 2026-05-26T00:00:00Z.
 METRICS_AS_OF_MS = 1_779_753_600_000
