@@ -18,28 +18,48 @@ from pyspark.sql import functions as F
 from pluvio.operators.records import checked, valid_rows
 from pluvio.schemas import API_PAGES, PRECIP_RAW
 from pluvio.sources.lake import Lake
-from pluvio.sources.pages import land_records, run_walks
+from pluvio.sources.pages import land_records, page_metadata, run_walks
 
 
 def _done_batches(lake: Lake, name: str) -> set[int]:
     return {v.props["batch"] for v in lake.versions(name) if "batch" in v.props}
 
 
+def _with_row_key(df: DataFrame) -> DataFrame:
+    return df.selectExpr("*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS page_row")
+
+
 def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Land one micro-batch of pages and ingest the runs it completes.
 
-    Order of writes: landed pages, then the ids of the runs this batch
-    completes (``ingested_runs``), then their readings.  Each write records
-    the batch id, so a replayed batch redoes only the writes that are missing
-    and ingests exactly the runs it recorded the first time.
+    Work per batch is bounded by the batch, not by everything landed so far:
+
+    * the batch's pages are appended to ``landed_pages`` and only they are
+      parsed, their per-page metadata appended to ``page_index``;
+    * the walk runs over the accumulated ``page_index`` (one small row per
+      page), re-choosing the lowest usable attempt per offset;
+    * bodies are read back only from the files that hold pages of the runs
+      completing now.
+
+    Order of writes: landed pages, page index, the ids of the runs this
+    batch completes (``ingested_runs``), then their readings.  Each write
+    records the batch id, so a replayed batch redoes only what is missing and
+    ingests exactly the runs it recorded the first time.
     """
     if batch_id not in _done_batches(lake, "landed_pages"):
         lake.append("landed_pages", batch.select([f.name for f in API_PAGES.fields]), {"batch": batch_id})
-    pages = lake.read("landed_pages").selectExpr(
-        "*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS page_row"
+    if batch_id not in _done_batches(lake, "page_index"):
+        folder = next(v.paths[-1] for v in lake.versions("landed_pages") if v.props.get("batch") == batch_id)
+        landed = _with_row_key(lake.spark.read.schema(API_PAGES).parquet(folder))
+        lake.append("page_index", page_metadata(landed), {"batch": batch_id})
+    index = (
+        lake.read("page_index")
+        .groupBy("run_id", "req_offset")
+        .agg(F.min(F.struct("attempt", "fetch_id", "row_key", "req_limit", "n_records", "reported_count")).alias("p"))
+        .select("run_id", "req_offset", "p.*")
     )
     if batch_id not in _done_batches(lake, "ingested_runs"):
-        completed = run_walks(pages).where("completed").select("run_id")
+        completed = run_walks(index.select("run_id"), index).where("completed").select("run_id")
         if lake.current("ingested_runs") is not None:
             completed = completed.join(lake.read("ingested_runs").select("run_id"), "run_id", "left_anti")
         lake.append("ingested_runs", completed.withColumn("batch", F.lit(batch_id)), {"batch": batch_id})
@@ -48,8 +68,12 @@ def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     runs = lake.read("ingested_runs").where(F.col("batch") == batch_id).select("run_id")
     if runs.isEmpty():
         return
+    run_index = index.join(runs, "run_id", "left_semi")
+    # Only the landed files holding these runs' pages are read back for their bodies.
+    files = [r[0] for r in run_index.select("row_key.file").distinct().collect()]
+    pages = _with_row_key(lake.spark.read.schema(API_PAGES).parquet(*files)).join(runs, "run_id", "left_semi")
     stamp = max(int(time.time() * 1000), lake.high_mark("precip_raw") + 1)
-    rows = valid_rows(checked(land_records(pages.join(runs, "run_id", "left_semi"))), stamp)
+    rows = valid_rows(checked(land_records(pages, index=run_index)), stamp)
     path = lake.write_data("precip_raw", rows)
     props = {"batch": batch_id, "ingestion_ts": stamp, "high_mark": stamp}
     lake.commit("precip_raw", lake.paths("precip_raw") + [path], props)
