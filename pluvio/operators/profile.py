@@ -28,8 +28,13 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """
     aggs = []
     for c in RAW_COLUMNS:
+        value = F.col(c)
+        if c == "source_record":
+            # Payloads are long: count distinct SHA-256 digests (32 bytes each) so
+            # the shuffle after the partial aggregation does not carry the text.
+            value = F.unhex(F.sha2(value, 256))
         aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__nulls"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"{c}__distinct"))
+        aggs.append(F.count_distinct(value).alias(f"{c}__distinct"))
     wide = raw.agg(*aggs)
     rows = F.array(
         *[
