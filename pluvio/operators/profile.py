@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.functions import json_integer, json_type
+from pluvio.session import ensure_json_semantics
 
 RAW_COLUMNS = [
     "station_id",
@@ -53,6 +54,7 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 
 
 def _parsed_object(raw: DataFrame) -> DataFrame:
+    ensure_json_semantics(raw.sparkSession)
     v = F.try_parse_json(F.col("source_record"))
     return raw.withColumn("_v", v).withColumn(
         "_is_object", F.coalesce(json_type(F.col("_v")).startswith("OBJECT"), F.lit(False))
@@ -61,6 +63,7 @@ def _parsed_object(raw: DataFrame) -> DataFrame:
 
 def source_key_drift(raw: DataFrame) -> DataFrame:
     """Every top-level key of the stored source records and how many rows carry it."""
+    ensure_json_semantics(raw.sparkSession)
     objs = raw.select("source_record").where(F.try_parse_json("source_record").isNotNull())
     keys = objs.select(F.explode(F.array_distinct(F.json_object_keys("source_record"))).alias("key"))
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))

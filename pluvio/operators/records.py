@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions import json_integer, json_type, split_flags, with_epoch_ms
+from pluvio.session import ensure_json_semantics
 
 RAW_COLUMNS = ["station_id", "datatype", "value", "event_time_ms", "attributes", "source_record", "ingestion_ts"]
 
@@ -25,6 +26,7 @@ def checked(records: DataFrame, record_col: str = "record") -> DataFrame:
     The record is parsed once; its fields are pulled out in one projection
     and every rule then reads those columns.
     """
+    ensure_json_semantics(records.sparkSession)
     p = "__rec_"
     v = F.try_parse_json(F.col(record_col))
     parsed = records.withColumn(p + "v", v)

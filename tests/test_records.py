@@ -66,3 +66,9 @@ def test_absent_attributes(spark):
 def test_non_object(spark):
     assert run(spark, '"text"').reasons == ["not_object"]
     assert run(spark, "[1, 2]").reasons == ["not_object"]
+
+
+def test_repeated_key_last_wins(spark):
+    # Made-up record with a repeated key; JSON parsers keep the last value.
+    r = run(spark, '{"date": "2010-01-01", "datatype": "RAIN", "station": "X", "station": "ST1", "value": 1}')
+    assert r.reasons == [] and r.station_id == "ST1"
