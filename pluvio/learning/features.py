@@ -24,6 +24,7 @@ def labelled_readings(raw: DataFrame) -> DataFrame:
     known = F.col("datatype").isin(*READING_TYPES)
     return rows.select(
         "station_id",
+        F.col("datatype").alias("raw_datatype"),
         F.when(known, F.col("datatype")).otherwise(F.lit("other")).alias("datatype"),
         "event_time_ms",
         F.coalesce("attributes", F.array().cast("array<string>")).alias("attributes"),
@@ -46,3 +47,23 @@ def station_history(readings: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n").over(before), F.lit(0)).cast("double").alias("hist_n"),
         F.coalesce(F.sum("m").over(before) / F.sum("n").over(before), F.lit(-1.0)).alias("hist_share"),
     )
+
+
+def previous_point_missing(raw: DataFrame) -> DataFrame:
+    """Per (station, datatype, reading time): whether the series' previous reading time was missing.
+
+    Uses the day-bucketed previous-point lookup of the time-series operators,
+    then one equi-join to fetch that point's flag, so no task orders a whole
+    series.
+    """
+    from pluvio.operators.timeseries import _points, _previous_point
+
+    points = _points(raw)
+    prev = _previous_point(points, raw).select("station_id", "datatype", "t", "prev_t")
+    flags = points.select("station_id", "datatype", F.col("t").alias("prev_t"), F.col("missing").alias("prev_missing"))
+    return prev.join(flags, ["station_id", "datatype", "prev_t"], "left").select(
+        "station_id",
+        "datatype",
+        F.col("t").alias("event_time_ms"),
+        F.coalesce(F.col("prev_missing").cast("double"), F.lit(-1.0)).alias("prev_missing"),
+    )

@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF, OneHotEncoder, StandardScaler, StringI
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.learning.features import labelled_readings, station_history
+from pluvio.learning.features import labelled_readings, previous_point_missing, station_history
 from pluvio.operators.common import is_missing
 from pluvio.schemas import DAY_MS, HOUR_MS
 from pluvio.session import new_run_dir
@@ -20,14 +20,20 @@ from pluvio.session import new_run_dir
 def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7):
     """Logistic regression predicting the missing sentinel; returns (model, held-out predictions).
 
-    Features: the station's missing share and volume on earlier days, reading
-    type, hour of day, weekday, number of flags and hashed flag tokens.  The
+    Features: whether the series' previous reading was missing, the station's
+    missing share and volume on earlier days, reading type, hour of day,
+    weekday, number of flags and hashed flag tokens.  The
     split is by row hash with a fixed seed, so the held-out rows are
     reproducible; station history never looks at the reading's own day.
     """
     readings = labelled_readings(raw)
-    data = readings.join(station_history(readings), ["station_id", "day"], "left").withColumn(
-        "n_flags", F.size("attributes").cast("double")
+    prev = previous_point_missing(raw).withColumnRenamed("datatype", "raw_datatype")
+    data = (
+        readings.join(station_history(readings), ["station_id", "day"], "left")
+        .join(prev, (readings["station_id"] == prev["station_id"]) & (readings["raw_datatype"] == prev["raw_datatype"])
+              & (readings["event_time_ms"] == prev["event_time_ms"]), "left")
+        .select(readings["*"], "hist_share", "hist_n", F.coalesce("prev_missing", F.lit(-1.0)).alias("prev_missing"))
+        .withColumn("n_flags", F.size("attributes").cast("double"))
     )
     train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
     stages = [
@@ -35,7 +41,7 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
         OneHotEncoder(inputCols=["dt_idx", "hour"], outputCols=["dt_vec", "hour_vec"], handleInvalid="keep"),
         HashingTF(inputCol="attributes", outputCol="flag_vec", numFeatures=64),
         VectorAssembler(
-            inputCols=["hist_share", "hist_n", "n_flags", "weekday", "dt_vec", "hour_vec", "flag_vec"],
+            inputCols=["prev_missing", "hist_share", "hist_n", "n_flags", "weekday", "dt_vec", "hour_vec", "flag_vec"],
             outputCol="raw_features",
         ),
         StandardScaler(inputCol="raw_features", outputCol="features"),

@@ -2,7 +2,6 @@
 
 import os
 
-import pandas as pd
 
 from pluvio.learning.models import held_out_auc, missing_classifier, next_day_forecast, station_clusters
 from pluvio.sources.tables import read_table

@@ -9,7 +9,6 @@ import pytest
 
 from pluvio import queries as q
 from pluvio.operators import increments
-from pluvio.sources.tables import read_table
 
 from helpers import as_rows, duck
 
