@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.functions import json_integer, json_type
+from pluvio.operators.common import spread_small_input
 from pluvio.session import ensure_json_semantics
 
 RAW_COLUMNS = [
@@ -64,7 +65,7 @@ def _parsed_object(raw: DataFrame) -> DataFrame:
 def source_key_drift(raw: DataFrame) -> DataFrame:
     """Every top-level key of the stored source records and how many rows carry it."""
     ensure_json_semantics(raw.sparkSession)
-    objs = raw.select("source_record").where(F.try_parse_json("source_record").isNotNull())
+    objs = spread_small_input(raw.select("source_record")).where(F.try_parse_json("source_record").isNotNull())
     keys = objs.select(F.explode(F.array_distinct(F.json_object_keys("source_record"))).alias("key"))
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -92,7 +93,7 @@ def _string_field_mismatch(v, field: str, column: str):
 
 def source_record_mismatch(raw: DataFrame) -> DataFrame:
     """Rows whose stored station, datatype or value disagree with the kept payload."""
-    df = _parsed_object(raw)
+    df = _parsed_object(spread_small_input(raw.select("station_id", "datatype", "value", "source_record")))
     ok = F.col("_is_object")
     v = F.col("_v")
     value_read = json_integer(F.try_variant_get(v, "$.value", "variant"))
