@@ -18,7 +18,10 @@ from pluvio.session import new_run_dir
 
 
 def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7):
-    """Logistic regression predicting the missing sentinel; returns (model, held-out predictions).
+    """Logistic regression predicting the missing sentinel; returns (model, predictions).
+
+    Every reading is scored; ``split`` marks the rows held out from training
+    (``test``), on which :func:`held_out_auc` evaluates the model.
 
     Features: whether the series' previous reading was missing, the station's
     missing share and volume on earlier days, reading type, hour of day,
@@ -35,7 +38,10 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
         .select(readings["*"], "hist_share", "hist_n", F.coalesce("prev_missing", F.lit(-1.0)).alias("prev_missing"))
         .withColumn("n_flags", F.size("attributes").cast("double"))
     )
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    # Deterministic split by a hash of the reading, so recomputation never moves a row.
+    bucket = F.pmod(F.xxhash64("station_id", "raw_datatype", "event_time_ms", F.lit(seed)), F.lit(1000))
+    data = data.withColumn("split", F.when(bucket < F.lit(int(test_fraction * 1000)), "test").otherwise("train"))
+    train = data.where(F.col("split") == "train")
     stages = [
         StringIndexer(inputCol="datatype", outputCol="dt_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["dt_idx", "hour"], outputCols=["dt_vec", "hour_vec"], handleInvalid="keep"),
@@ -54,7 +60,7 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
     path = new_run_dir(raw.sparkSession, "missing-classifier")
     fitted.write().save(path)
     model = PipelineModel.load(path)
-    scored = model.transform(test)
+    scored = model.transform(data)
     out = scored.select(
         "station_id",
         "datatype",
@@ -62,13 +68,14 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
         F.col("label").cast("int").alias("is_missing"),
         vector_to_array(F.col("probability"))[1].alias("probability_missing"),
         F.col("prediction").cast("int").alias("predicted_missing"),
+        "split",
     )
     return model, out
 
 
 def held_out_auc(predictions: DataFrame) -> float:
-    """Area under the ROC curve of held-out predictions (``is_missing`` vs ``probability_missing``)."""
-    scored = predictions.select(
+    """Area under the ROC curve on the test split (``is_missing`` vs ``probability_missing``)."""
+    scored = predictions.where(F.col("split") == "test").select(
         F.col("is_missing").cast("double").alias("label"), F.col("probability_missing").alias("score")
     )
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(scored)

@@ -471,7 +471,7 @@ def streaming_outage_alerts(spark, data_dir):
 # -- learning --------------------------------------------------------------------
 
 def missing_reading_classifier(spark, data_dir):
-    """Train the missing-reading classifier; return its predictions on held-out readings."""
+    """Train the missing-reading classifier; score every reading, marking the held-out split."""
     from pluvio.learning.models import missing_classifier
 
     _, predictions = missing_classifier(_raw(spark, data_dir))
