@@ -123,19 +123,20 @@ def _fetcher(transport, policy: RetryPolicy, follow: bool, sleep):
             for req in pdf.to_dict("records"):
                 run = {k: req[k] for k in ("run_id", "dataset_id", "start_date", "end_date", "req_limit")}
                 offset = int(req["req_offset"])
+                limit = int(run["req_limit"])
+                # Later stages follow on from their last planned offset; the first
+                # stage follows only when the first page's count planned no more pages.
+                following = bool(follow and req.get("is_last"))
                 while True:
                     rows = _get_with_retries(transport, policy, run, offset, sleep)
                     out.extend(rows)
                     last_status, last_body = rows[-1][8], rows[-1][10]
-                    full = last_status == 200 and _is_full(last_body, int(run["req_limit"]))
-                    # Later stages follow from their last planned offset; the first stage
-                    # follows only when the count planned no further page.
-                    more = follow and req.get("is_last") and full
+                    full = last_status == 200 and _is_full(last_body, limit)
                     if not follow and offset == 1 and full:
-                        more = _single_page_plan(last_body, int(run["req_limit"]))
-                    if not more:
+                        following = _single_page_plan(last_body, limit)
+                    if not (following and full):
                         break
-                    offset += int(run["req_limit"])
+                    offset += limit
             yield pd.DataFrame(out, columns=columns)
 
     return fetch
