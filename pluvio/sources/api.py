@@ -30,6 +30,7 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pluvio.schemas import API_PAGES
 from pluvio.sources.pages import offset_plan
@@ -160,3 +161,91 @@ def fetch_pages(runs: DataFrame, transport, policy: RetryPolicy | None = None, s
     )
     later = rest.repartition(tasks).mapInPandas(_fetcher(transport, policy, True, sleep), API_PAGES)
     return first.unionByName(later)
+
+
+# -- Python data source: spark.read.format("pluvio_api") ------------------------
+
+
+def _api_schema_ddl() -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in API_PAGES.fields)
+
+
+class _OffsetsPartition(InputPartition):
+    def __init__(self, offsets: list[int], follow_last: bool, rows: list[tuple] | None = None):
+        super().__init__(offsets)
+        self.offsets, self.follow_last, self.rows = offsets, follow_last, rows or []
+
+
+class PagedApiDataSource(DataSource):
+    """Reads one dataset and date range from the paged API as a fetch log.
+
+    Options: ``base_url``, ``dataset_id``, ``start_date``, ``end_date``, ``limit`` (1000),
+    ``run_id``, ``token_env`` (``API_TOKEN``), ``timeout_s`` (30), ``max_attempts`` (5),
+    ``backoff_min_s`` (1), ``backoff_max_s`` (10), ``pages_per_partition`` (16).
+
+    Planning fetches the first page once (its log rows are carried to the
+    output, not fetched again) and splits the planned offsets into
+    partitions fetched on executors; the last partition keeps paging while
+    pages come back full.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "pluvio_api"
+
+    def schema(self) -> str:
+        return _api_schema_ddl()
+
+    def transport(self):
+        o = self.options
+        return HttpTransport(o["base_url"], o.get("token_env", "API_TOKEN"), float(o.get("timeout_s", 30)))
+
+    def reader(self, schema):
+        return _PagedApiReader(self.options, self.transport())
+
+
+class _PagedApiReader(DataSourceReader):
+    def __init__(self, options, transport):
+        self.transport = transport
+        limit = int(options.get("limit", 1000))
+        self.run = {
+            "run_id": int(options.get("run_id", zlib.crc32(
+                f"{options['dataset_id']}|{options['start_date']}|{options['end_date']}".encode()))),
+            "dataset_id": options["dataset_id"],
+            "start_date": options["start_date"],
+            "end_date": options["end_date"],
+            "req_limit": limit,
+        }
+        self.policy = RetryPolicy(int(options.get("max_attempts", 5)), float(options.get("backoff_min_s", 1)),
+                                  float(options.get("backoff_max_s", 10)))
+        self.per_partition = int(options.get("pages_per_partition", 16))
+
+    def partitions(self):
+        limit = self.run["req_limit"]
+        first = _get_with_retries(self.transport, self.policy, self.run, 1, time.sleep)
+        status, body = first[-1][8], first[-1][10]
+        if status != 200 or not _is_full(body, limit):
+            return [_OffsetsPartition([], False, first)]
+        try:
+            doc = json.loads(body)
+            count = int(((doc.get("metadata") or {}).get("resultset") or {}).get("count") or 0)
+        except (ValueError, TypeError, AttributeError):
+            count = 0
+        pages = 1 if count <= 0 else (count // limit + 1 if count % limit == 0 else -(-count // limit))
+        later = [1 + k * limit for k in range(1, max(pages, 2))]
+        chunks = [later[i:i + self.per_partition] for i in range(0, len(later), self.per_partition)]
+        parts = [_OffsetsPartition(chunk, i == len(chunks) - 1) for i, chunk in enumerate(chunks)]
+        parts[0].rows = first
+        return parts
+
+    def read(self, partition):
+        yield from partition.rows
+        limit = self.run["req_limit"]
+        for i, offset in enumerate(partition.offsets):
+            last = partition.follow_last and i == len(partition.offsets) - 1
+            while True:
+                rows = _get_with_retries(self.transport, self.policy, self.run, offset, time.sleep)
+                yield from rows
+                if not (last and rows[-1][8] == 200 and _is_full(rows[-1][10], limit)):
+                    break
+                offset += limit

@@ -8,7 +8,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from pluvio.sources.api import RUN_SPEC, RetryPolicy, fetch_pages
+from pluvio.sources.api import RUN_SPEC, PagedApiDataSource, RetryPolicy, fetch_pages
 from pluvio.sources.pages import land_records, run_walks
 
 
@@ -77,3 +77,29 @@ def test_retries(spark):
     attempts = {(r.run_id, r.req_offset): r[2] for r in log.groupBy("run_id", "req_offset").count().collect()}
     assert attempts[(1, 1001)] == 5 and attempts[(2, 1001)] == 5
     assert RetryPolicy(5, 1.0, 10.0).delay(1) == 1.0 and RetryPolicy(5, 1.0, 10.0).delay(5) == 10.0
+
+
+class FakeApiSource(PagedApiDataSource):
+    """The data source with the made-up API in place of HTTP."""
+
+    @classmethod
+    def name(cls):
+        return "pluvio_api_test"
+
+    def transport(self):
+        return FakeApi({int(self.options["run_id"]): int(self.options["total"])},
+                       with_count=self.options.get("with_count", "true") == "true")
+
+
+@pytest.mark.parametrize("total,with_count,expected", [
+    (0, "true", [1]), (999, "true", [1]), (1000, "true", [1, 1001]),
+    (2500, "true", [1, 1001, 2001]), (2500, "false", [1, 1001, 2001]),
+])
+def test_data_source(spark, total, with_count, expected):
+    spark.dataSource.register(FakeApiSource)
+    log = (spark.read.format("pluvio_api_test")
+           .option("run_id", "9").option("total", str(total)).option("with_count", with_count)
+           .option("dataset_id", "PRCP_15MIN").option("start_date", "2011-01-01").option("end_date", "2011-01-31")
+           .option("pages_per_partition", "1").load())
+    assert sorted(r.req_offset for r in log.collect()) == expected
+    assert land_records(log).count() == total
