@@ -21,6 +21,7 @@ class IngestReport:
     ingestion_ts: int
     raw_version: int | None
     appended_path: str | None
+    per_run: DataFrame | None = None
 
 
 def next_ingestion_stamp(raw: DataFrame | int, now_ms: int | None = None) -> int:
@@ -49,7 +50,8 @@ def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> Ing
         *[F.when(valid, F.col(c)).alias(c) for c in ("station_id", "datatype", "value", "event_time_ms", "attributes")],
         F.when(valid, F.col("source_record")).alias("source_record"),
         F.when(valid, F.lit(stamp)).cast("bigint").alias("ingestion_ts"),
-        *[F.when(~valid, F.col(c)).alias(c) for c in ("run_id", "req_offset", "position", "record", "reasons")],
+        "run_id",
+        *[F.when(~valid, F.col(c)).alias(c) for c in ("req_offset", "position", "record", "reasons")],
         valid.alias("is_valid"),
     )
     obs = Observation("ingest")
@@ -65,8 +67,14 @@ def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> Ing
         ).number
     if fetched > ingested:
         lake.commit("quarantined_records", lake.paths("quarantined_records") + [f"{target}/is_valid=false"])
+    # Per-run counts come from the written folder: only run ids and the partition column are read.
+    per_run = lake.spark.read.parquet(target).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("fetched"),
+        F.count_if("is_valid").cast("bigint").alias("ingested"),
+        F.count_if(~F.col("is_valid")).cast("bigint").alias("invalid"),
+    ) if fetched else None
     return IngestReport(fetched, ingested, fetched - ingested, stamp, version,
-                        f"{target}/is_valid=true" if version else None)
+                        f"{target}/is_valid=true" if version else None, per_run)
 
 
 def run_counts(pages: DataFrame) -> DataFrame:

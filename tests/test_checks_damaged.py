@@ -41,3 +41,9 @@ def test_valid_plus_invalid_equals_fetched(spark, data_root):
     assert report.ingested + report.invalid == report.fetched
     assert lake.read("quarantined_records").count() == report.invalid
     assert lake.read("precip_raw").where(f"ingestion_ts = {report.ingestion_ts}").count() == report.ingested
+    per_run = {r.run_id: (r.fetched, r.ingested, r.invalid) for r in report.per_run.collect()}
+    from pluvio.plans.ingest import run_counts
+
+    expected = {r.run_id: (r.fetched, r.ingested, r.invalid)
+                for r in run_counts(read_pages(spark, os.path.join(data_root, "sf0.001"))).collect() if r.fetched}
+    assert per_run == expected
