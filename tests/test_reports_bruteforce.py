@@ -135,7 +135,11 @@ def test_hourly_replay(spark, folder, raw_pd):
             out.append((b, cursor, hi, len(sel), sel.station_id.nunique(), len(known)))
         cursor = hi
         b += H
-    assert as_rows(q.replay_increments_hourly(spark, folder).collect()) == as_rows(out)
+    got = q.replay_increments_hourly(spark, folder).collect()
+    assert as_rows(got) == as_rows(out)
+    # The runs together count exactly what one catch-up run counts.
+    catch_up = raw_pd[(raw_pd.ingestion_ts > lo) & raw_pd.station_id.notna()]
+    assert sum(r.rows for r in got) == len(catch_up)
 
 
 def test_ingestion_lag(spark, folder, raw_pd):
