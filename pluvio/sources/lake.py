@@ -72,18 +72,37 @@ class Lake:
         vs = self.versions(name)
         return vs[-1] if vs else None
 
-    def _load_manifest(self, path) -> Version:
+    def _read_text(self, path) -> str:
         stream = self._fs.open(path)
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
                 self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
             )
-            text = "".join(iter(reader.readLine, None))
+            return "".join(iter(reader.readLine, None))
         finally:
             stream.close()
-        doc = json.loads(text)
+
+    def _load_manifest(self, path) -> Version:
+        doc = json.loads(self._read_text(path))
         return Version(doc["number"], doc["paths"], doc.get("props", {}), doc.get("committed_ms", 0))
 
+    def get_json(self, path: str) -> dict | None:
+        """A small JSON document stored under the lake (stream metadata), or None."""
+        p = self._Path(path)
+        return json.loads(self._read_text(p)) if self._fs.exists(p) else None
+
+    def put_json_once(self, path: str, doc: dict) -> dict:
+        """Store ``doc`` at ``path`` unless a document is already there; return the stored one."""
+        existing = self.get_json(path)
+        if existing is not None:
+            return existing
+        out = self._fs.create(self._Path(path), False)
+        try:
+            out.write(bytearray(json.dumps(doc).encode("utf-8")))
+        finally:
+            out.close()
+        return doc
+
     def commit(self, name: str, paths: list[str], props: dict | None = None) -> Version:
         cur = self.current(name)
         number = cur.number + 1 if cur else 1

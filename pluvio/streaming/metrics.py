@@ -35,11 +35,15 @@ def start_metrics_stream(lake: Lake, raw: DataFrame, checkpoint: str, job_name:
                          available_now: bool = True):
     """Start the stream; returns the ``StreamingQuery``."""
     repair_cursor(lake, job_name)
+    # The stream's starting point (stored metrics version and cursor) is fixed at its
+    # first start and kept beside its checkpoint, so a restart resumes from the same
+    # base whatever was published in between; the checkpointed counts add to it.
     current = lake.current("station_missing_metrics")
-    if current is not None and "stream_base" in current.props:
-        base_version, lo = current.props["stream_base"], current.props["stream_lo"]
-    else:
-        base_version, lo = (current.number if current else 0), read_cursor(lake, job_name)
+    base = lake.put_json_once(
+        f"{checkpoint}_base.json",
+        {"version": current.number if current else 0, "lo": read_cursor(lake, job_name)},
+    )
+    base_version, lo = int(base["version"]), int(base["lo"])
     ts = F.col("ingestion_ts")
     counts = (
         raw.where(ts.isNotNull() & (ts > F.lit(lo)) & F.col("station_id").isNotNull())
@@ -53,7 +57,7 @@ def start_metrics_stream(lake: Lake, raw: DataFrame, checkpoint: str, job_name:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         cur = lake.current("station_missing_metrics")
-        if cur is not None and cur.props.get("stream_batch", -1) >= batch_id and "stream_base" in cur.props:
+        if cur is not None and cur.props.get("stream_batch", -1) >= batch_id and cur.props.get("stream_base") == base_version:
             return
         batch = batch.persist()
         hi = batch.agg(F.max("max_ts")).first()[0]
