@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from pluvio.functions import json_integer, json_type
 from pluvio.operators.common import spread_small_input
-from pluvio.session import ensure_json_semantics
+from pluvio.session import ensure_json_semantics, share_package_with_workers
 
 RAW_COLUMNS = [
     "station_id",
@@ -129,6 +129,7 @@ def station_id_variants(raw: DataFrame) -> DataFrame:
     The Python fold runs once per distinct id (after a partial aggregation),
     never per raw row.
     """
+    share_package_with_workers(raw.sparkSession)
     ids = raw.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(F.count(F.lit(1)).alias("rows"))
     folded = ids.withColumn("canonical", station_normal_form(F.col("station_id")))
     groups = folded.groupBy("canonical").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") >= 2)

@@ -19,7 +19,7 @@ from pluvio.plans import incremental as incremental_job
 from pluvio.plans import ingest as ingest_job
 from pluvio.plans import maintenance
 from pluvio.schemas import METRICS_JOB, PRECIP_RAW
-from pluvio.session import ensure_utc, new_run_dir
+from pluvio.session import ensure_utc, new_run_dir, share_package_with_workers
 from pluvio.sources import pages as page_ops
 from pluvio.sources.lake import Lake
 from pluvio.sources.tables import read_pages, read_table
@@ -39,11 +39,13 @@ RAW_TABLE_NAME = "wx.precip_raw"
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
+    share_package_with_workers(spark)
     return read_table(spark, data_dir, "precip_raw")
 
 
 def _lake(spark: SparkSession, data_dir: str, label: str) -> Lake:
     ensure_utc(spark)
+    share_package_with_workers(spark)
     return Lake(spark, new_run_dir(spark, label), base_dir=data_dir)
 
 

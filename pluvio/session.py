@@ -9,6 +9,7 @@ private temporary folder, so tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -35,7 +36,24 @@ def build_session(master: str | None = None, app_name: str = "pluvio", **conf: s
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    share_package_with_workers(spark)
+    return spark
+
+
+def share_package_with_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package: add its folder to their ``PYTHONPATH``.
+
+    Pandas UDFs, ``mapInPandas`` and ``applyInPandasWithState`` functions
+    from this package are shipped by reference and imported in the workers.
+    This covers local mode and clusters where the code sits on a shared
+    path; elsewhere ship it with ``--py-files`` or install it on the nodes.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
 
 
 def ensure_utc(spark: SparkSession) -> None:

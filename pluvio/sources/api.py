@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pluvio.schemas import API_PAGES
+from pluvio.session import share_package_with_workers
 from pluvio.sources.pages import offset_plan
 
 RUN_SPEC = "run_id long, dataset_id string, start_date string, end_date string, req_limit int"
@@ -148,6 +149,7 @@ def fetch_pages(runs: DataFrame, transport, policy: RetryPolicy | None = None, s
     """The fetch log of every run in ``runs`` (``RUN_SPEC`` columns), fetched on executors."""
     policy = policy or RetryPolicy()
     spark = runs.sparkSession
+    share_package_with_workers(spark)
     tasks = tasks or spark.sparkContext.defaultParallelism
     first_req = runs.select("*", F.lit(1).cast("long").alias("req_offset"), F.lit(False).alias("is_last"))
     first = first_req.repartition(tasks).mapInPandas(_fetcher(transport, policy, False, sleep), API_PAGES)
@@ -170,6 +172,12 @@ def _api_schema_ddl() -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in API_PAGES.fields)
 
 
+def register_api_source(spark) -> None:
+    """Register ``pluvio_api`` with the session, making the package importable in workers first."""
+    share_package_with_workers(spark)
+    spark.dataSource.register(PagedApiDataSource)
+
+
 class _OffsetsPartition(InputPartition):
     def __init__(self, offsets: list[int], follow_last: bool, rows: list[tuple] | None = None):
         super().__init__(offsets)

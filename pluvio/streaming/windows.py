@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pluvio.operators.common import is_missing
 from pluvio.schemas import MISSING_SENTINEL
+from pluvio.session import share_package_with_workers
 
 
 def hourly_station_counts(raw: DataFrame, lateness: str = "6 hours") -> DataFrame:
@@ -75,6 +76,7 @@ def outage_alerts(raw: DataFrame, threshold: int = 4) -> DataFrame:
     rows to one pandas call, so the work per task is bounded by the batch
     size (``maxFilesPerTrigger`` / ``maxBytesPerTrigger``), not the history.
     """
+    share_package_with_workers(raw.sparkSession)
     rows = raw.where(
         F.col("station_id").isNotNull() & F.col("datatype").isNotNull() & F.col("event_time_ms").isNotNull()
     ).select("station_id", "datatype", "event_time_ms", "value")
