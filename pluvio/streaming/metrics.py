@@ -36,11 +36,12 @@ def start_metrics_stream(lake: Lake, raw: DataFrame, checkpoint: str, job_name:
     """Start the stream; returns the ``StreamingQuery``."""
     repair_cursor(lake, job_name)
     # The stream's starting point (stored metrics version and cursor) is fixed at its
-    # first start and kept beside its checkpoint, so a restart resumes from the same
-    # base whatever was published in between; the checkpointed counts add to it.
+    # first start and kept inside its checkpoint folder, so a restart resumes from the
+    # same base whatever was published in between, and removing the checkpoint for a
+    # fresh start removes the base with it.
     current = lake.current("station_missing_metrics")
     base = lake.put_json_once(
-        f"{checkpoint}_base.json",
+        f"{checkpoint}/pluvio_base.json",
         {"version": current.number if current else 0, "lo": read_cursor(lake, job_name)},
     )
     base_version, lo = int(base["version"]), int(base["lo"])
