@@ -19,7 +19,7 @@ from pluvio.plans import incremental as incremental_job
 from pluvio.plans import ingest as ingest_job
 from pluvio.plans import maintenance
 from pluvio.schemas import METRICS_JOB, PRECIP_RAW
-from pluvio.session import ensure_utc, new_run_dir, share_package_with_workers
+from pluvio.session import ensure_utc, new_run_dir, share_package_with_workers, start_with_state_partitions
 from pluvio.sources import pages as page_ops
 from pluvio.sources.lake import Lake
 from pluvio.sources.tables import read_pages, read_table
@@ -440,15 +440,14 @@ def streaming_ingest_pages(spark, data_dir):
 
 def _drain_to_parquet(lake: Lake, stream_df: DataFrame, name: str) -> DataFrame:
     sink = f"{lake.root}/{name}"
-    query = (
+    writer = (
         stream_df.writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", f"{lake.root}/_streams/{name}")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    start_with_state_partitions(lake.spark, writer.start).awaitTermination()
     return lake.spark.read.parquet(sink)
 
 

@@ -97,3 +97,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-reused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def start_with_state_partitions(spark: SparkSession, start, partitions: int | None = None):
+    """Start a stateful streaming query with a chosen number of state partitions.
+
+    The count is taken from ``spark.sql.shuffle.partitions`` when the query
+    first starts and is then fixed by its checkpoint, so it is set only for
+    the call to ``start`` (default: twice the cluster's cores, at most 200).
+    """
+    partitions = partitions or min(200, 2 * spark.sparkContext.defaultParallelism)
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)

@@ -19,6 +19,7 @@ from pluvio.operators.common import is_missing
 from pluvio.operators.increments import apply_increment
 from pluvio.plans.incremental import read_cursor, repair_cursor, write_cursor
 from pluvio.schemas import METRICS_JOB, PRECIP_RAW
+from pluvio.session import start_with_state_partitions
 from pluvio.sources.lake import Lake
 
 
@@ -78,7 +79,7 @@ def start_metrics_stream(lake: Lake, raw: DataFrame, checkpoint: str, job_name:
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(lake.spark, writer.start)
 
 
 def run_metrics_stream(lake: Lake, raw_path: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
