@@ -14,7 +14,11 @@ Modules:
     operators    DataFrame -> DataFrame building blocks
     plans        composite jobs with side effects (ingest, metrics, upkeep)
     streaming    Structured Streaming forms of the jobs
+    learning     MLlib classifier, station clustering and next-day forecast
     queries      one ``(spark, data_dir) -> DataFrame`` function per report
+
+Run ``python -m pluvio --list`` for the reports and jobs available from the
+command line.
 """
 
 __version__ = "0.1.0"
