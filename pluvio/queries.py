@@ -380,8 +380,7 @@ def fetch_run_audit(spark, data_dir):
     """Per fetch run: attempts, failures, offsets, reported count, delivered records."""
     pages = read_pages(spark, data_dir)
     index = page_ops.page_index(pages)
-    delivered = page_ops.land_records(pages, index=index).groupBy("run_id").agg(F.count(F.lit(1)).alias("delivered"))
-    return page_ops.run_audit(pages, delivered, index)
+    return page_ops.run_audit(pages, page_ops.delivered_records(pages, index), index)
 
 
 def invalid_records(spark, data_dir):

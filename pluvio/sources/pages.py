@@ -115,7 +115,7 @@ def selected_pages(pages: DataFrame, walks: DataFrame | None = None, index: Data
     return (
         chosen.join(done, "run_id")
         .where(((F.col("req_offset") - 1) % F.col("L") == 0) & (((F.col("req_offset") - 1) / F.col("L")) <= F.col("last_k")))
-        .select("run_id", "req_offset", "row_key")
+        .select("run_id", "req_offset", "row_key", "n_records")
     )
 
 
@@ -158,6 +158,14 @@ def offset_plan(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:
     ).select("run_id", (F.lit(1) + F.col("k") * F.col("L")).alias("req_offset"))
 
 
+def delivered_records(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Per completed run: records its walked pages hold, from the page index (no body parsing)."""
+    chosen = page_index(pages) if index is None else index
+    return selected_pages(pages, index=chosen).groupBy("run_id").agg(
+        F.sum("n_records").cast("bigint").alias("delivered")
+    )
+
+
 def run_audit(pages: DataFrame, records_per_run: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per run: attempts, failures, offsets, reported count, records delivered, completion."""
     ok = F.coalesce((F.col("http_status") == 200) & is_json_object_text(F.col("body")), F.lit(False))
