@@ -166,6 +166,20 @@ def delivered_records(pages: DataFrame, index: DataFrame | None = None) -> DataF
     )
 
 
+OFFSET_PLAN_SQL = """
+WITH p AS (SELECT DISTINCT ON (fetch_id) * FROM api_pages),
+ok AS (SELECT * FROM p WHERE req_offset = 1 AND http_status = 200
+         AND CASE WHEN json_valid(body) THEN json_type(body::JSON) END = 'OBJECT'),
+f AS (SELECT run_id, arg_min(body, attempt) AS body, arg_min(req_limit, attempt)::BIGINT AS l
+      FROM ok GROUP BY run_id),
+c AS (SELECT run_id, l, greatest(coalesce(TRY_CAST(json_extract_string(body, '$.metadata.resultset.count') AS BIGINT), 0), 0) AS n
+      FROM f WHERE l > 0)
+SELECT run_id, (1 + k * l)::BIGINT AS req_offset
+FROM (SELECT run_id, l, unnest(range(0, CASE WHEN n = 0 THEN 1 WHEN n % l = 0 THEN n // l + 1
+                                             ELSE (n + l - 1) // l END)) AS k FROM c)
+"""
+
+
 def run_audit(pages: DataFrame, records_per_run: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per run: attempts, failures, offsets, reported count, records delivered, completion."""
     ok = F.coalesce((F.col("http_status") == 200) & is_json_object_text(F.col("body")), F.lit(False))
@@ -190,3 +204,31 @@ def run_audit(pages: DataFrame, records_per_run: DataFrame, index: DataFrame | N
             F.coalesce("completed", F.lit(False)).alias("completed"),
         )
     )
+
+
+RUN_AUDIT_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT ON (fetch_id) * FROM api_pages),
+flag AS (SELECT *, coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body::JSON) END = 'OBJECT',
+                             false) AS ok
+         FROM p),
+pg AS (SELECT run_id, req_offset, arg_min(body, attempt) AS body, arg_min(req_limit, attempt)::BIGINT AS lim
+       FROM flag WHERE ok GROUP BY run_id, req_offset),
+pn AS (SELECT run_id, req_offset, lim, body,
+              coalesce(CASE WHEN json_type(body::JSON, '$.results') = 'ARRAY'
+                            THEN json_array_length(body::JSON, '$.results') END, 0)::BIGINT AS n FROM pg),
+walk(run_id, off, l, n, done, depth) AS (
+  SELECT run_id, req_offset, lim, n, n < lim, 0 FROM pn WHERE req_offset = 1 AND lim > 0
+  UNION ALL
+  SELECT w.run_id, w.off + w.l, w.l, pn.n, pn.n < w.l, w.depth + 1
+  FROM walk w JOIN pn ON pn.run_id = w.run_id AND pn.req_offset = w.off + w.l
+  WHERE NOT w.done AND w.depth < 1000000),
+status AS (SELECT run_id, bool_or(done) AS completed, sum(n)::BIGINT AS records FROM walk GROUP BY run_id),
+stats AS (SELECT run_id, count(*)::BIGINT AS attempts, count(*) FILTER (WHERE NOT ok)::BIGINT AS failed_attempts,
+                 count(DISTINCT req_offset)::BIGINT AS offsets FROM flag GROUP BY run_id),
+rc AS (SELECT run_id, TRY_CAST(json_extract_string(body, '$.metadata.resultset.count') AS BIGINT) AS reported_count
+       FROM pn WHERE req_offset = 1)
+SELECT s.run_id, s.attempts, s.failed_attempts, s.offsets, rc.reported_count,
+       CASE WHEN coalesce(st.completed, false) THEN st.records ELSE 0 END::BIGINT AS delivered,
+       coalesce(st.completed, false) AS completed
+FROM stats s LEFT JOIN status st USING (run_id) LEFT JOIN rc USING (run_id)
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from pluvio import queries as q
 from pluvio.operators import checks, dedup, flags, increments, metrics, profile, storage, timeseries
+from pluvio.sources import pages
 
 from helpers import as_rows, duck
 
@@ -52,6 +53,8 @@ CASES = [
     (q.snapshot_ancestry, storage.ANCESTRY_SQL),
     (q.snapshot_file_changes, storage.FILE_CHANGES_SQL),
     (q.expire_reclaimable_bytes, storage.RECLAIMABLE_BYTES_SQL),
+    (q.page_offset_plan, pages.OFFSET_PLAN_SQL),
+    (q.fetch_run_audit, pages.RUN_AUDIT_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
