@@ -107,6 +107,39 @@ def source_record_mismatch(raw: DataFrame) -> DataFrame:
     )
 
 
+SOURCE_RECORD_MISMATCH_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN json_valid(source_record) THEN json_type(source_record::JSON) END = 'OBJECT' AS is_obj
+  FROM precip_raw),
+o AS (
+  SELECT *,
+    json_type(source_record::JSON, '$.station') AS st_t, json_extract_string(source_record, '$.station') AS st_v,
+    json_type(source_record::JSON, '$.datatype') AS dt_t, json_extract_string(source_record, '$.datatype') AS dt_v,
+    json_type(source_record::JSON, '$.value') AS v_t, json_extract_string(source_record, '$.value') AS v_s
+  FROM r WHERE coalesce(is_obj, false)),
+v AS (
+  SELECT *, CASE
+      WHEN v_t IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(v_s AS BIGINT)
+      WHEN v_t = 'DOUBLE' AND TRY_CAST(v_s AS DOUBLE) = floor(TRY_CAST(v_s AS DOUBLE))
+           AND TRY_CAST(v_s AS DOUBLE) >= -9.223372036854775808e18
+           AND TRY_CAST(v_s AS DOUBLE) < 9.223372036854775808e18 THEN TRY_CAST(TRY_CAST(v_s AS DOUBLE) AS BIGINT)
+      WHEN v_t = 'VARCHAR' AND regexp_full_match(v_s, '[+-]?[0-9]+') THEN TRY_CAST(v_s AS BIGINT)
+      WHEN v_t = 'BOOLEAN' THEN CASE WHEN v_s = 'true' THEN 1 ELSE 0 END
+    END AS v_read
+  FROM o)
+SELECT (SELECT count(*) FROM precip_raw)::BIGINT AS rows_checked,
+       (SELECT count(*) FROM r WHERE NOT coalesce(is_obj, false))::BIGINT AS unparsable,
+       count(*) FILTER (WHERE NOT (CASE WHEN st_t IS NULL THEN false WHEN st_t = 'NULL' THEN station_id IS NULL
+                                        WHEN st_t = 'VARCHAR' THEN coalesce(st_v = station_id, false) ELSE false END))::BIGINT
+         AS station_mismatch,
+       count(*) FILTER (WHERE NOT (CASE WHEN dt_t IS NULL THEN false WHEN dt_t = 'NULL' THEN datatype IS NULL
+                                        WHEN dt_t = 'VARCHAR' THEN coalesce(dt_v = datatype, false) ELSE false END))::BIGINT
+         AS datatype_mismatch,
+       count(*) FILTER (WHERE v_read IS DISTINCT FROM value)::BIGINT AS value_mismatch
+FROM v
+"""
+
+
 def _normal_form(ids: pd.Series) -> pd.Series:
     def fold(s: str) -> str:
         s = unicodedata.normalize("NFKC", s)

@@ -36,6 +36,7 @@ CASES = [
     (q.flag_missing_association, flags.MISSING_ASSOCIATION_SQL),
     (q.raw_column_profile, profile.COLUMN_PROFILE_SQL),
     (q.source_key_drift, profile.SOURCE_KEY_DRIFT_SQL),
+    (q.source_record_mismatch, profile.SOURCE_RECORD_MISMATCH_SQL),
     (q.duplicate_readings, dedup.DUPLICATE_READINGS_SQL),
     (q.dedup_raw_readings, dedup.DEDUP_READINGS_SQL),
     (q.dedup_missing_metrics, dedup.DEDUP_MISSING_METRICS_SQL),
