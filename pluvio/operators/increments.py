@@ -234,3 +234,26 @@ def hourly_replay(raw: DataFrame, stored: DataFrame, watermarks: DataFrame,
         "stations",
         (stored_n + F.col("known")).cast("bigint").alias("stations_total"),
     )
+
+
+HOURLY_REPLAY_SQL = """
+WITH c AS (SELECT coalesce(max(last_processed_ingestion_ts), 0) AS lo FROM job_watermarks
+           WHERE job_name = 'station_missing_metrics'),
+t AS (SELECT station_id, ingestion_ts, (ingestion_ts // 3600000 + 1) * 3600000 AS b
+      FROM precip_raw WHERE ingestion_ts IS NOT NULL),
+bm AS (SELECT b, max(ingestion_ts) AS m FROM t GROUP BY b),
+cur AS (SELECT b, max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cursor_after,
+               max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM bm),
+counted AS (SELECT * FROM t WHERE ingestion_ts > (SELECT lo FROM c) AND station_id IS NOT NULL),
+per_run AS (SELECT b, count(*) AS rows, count(DISTINCT station_id) AS stations FROM counted GROUP BY b),
+firsts AS (SELECT station_id, min(b) AS fb FROM counted GROUP BY station_id),
+newst AS (SELECT fb AS b, count(*) AS n FROM firsts
+          WHERE station_id NOT IN (SELECT station_id FROM station_missing_metrics) GROUP BY fb),
+runs AS (SELECT p.b, p.rows, p.stations, coalesce(n.n, 0) AS n FROM per_run p LEFT JOIN newst n USING (b))
+SELECT r.b::BIGINT AS run_at_ms,
+       (CASE WHEN r.b = ((SELECT lo FROM c) // 3600000 + 1) * 3600000 THEN (SELECT lo FROM c)
+             ELSE coalesce(cur.max_before, (SELECT lo FROM c)) END)::BIGINT AS cursor_before,
+       cur.cursor_after::BIGINT AS cursor_after, r.rows::BIGINT AS rows, r.stations::BIGINT AS stations,
+       ((SELECT count(*) FROM station_missing_metrics) + sum(r.n) OVER (ORDER BY r.b))::BIGINT AS stations_total
+FROM runs r JOIN cur USING (b)
+"""

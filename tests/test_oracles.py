@@ -47,6 +47,7 @@ CASES = [
     (q.metrics_backlog, increments.BACKLOG_SQL),
     (q.metrics_delta, increments.METRICS_DELTA_SQL),
     (q.metrics_as_of, increments.METRICS_AS_OF_SQL),
+    (q.replay_increments_hourly, increments.HOURLY_REPLAY_SQL),
     (q.expire_versions, storage.EXPIRED_VERSIONS_SQL),
     (q.remove_orphan_files, storage.ORPHAN_FILES_SQL),
     (q.compaction_candidates, storage.COMPACTION_CANDIDATES_SQL),
