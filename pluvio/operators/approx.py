@@ -30,10 +30,11 @@ def value_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def heavy_stations(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Stations holding at least ``share`` of the rows with a station, with their row counts.
 
-    Per-station counts come from one partially aggregated pass; the total is a
-    scalar subquery over the same scan, so nothing reaches the driver.
+    Per-station counts come from one partially aggregated pass; the total is
+    the sum of those counts, a scalar subquery over the same aggregation, so
+    the raw table is read once and nothing reaches the driver.
     """
     rows = raw.where(F.col("station_id").isNotNull())
-    n = scalar(rows.agg(F.count(F.lit(1))))
     counts = rows.groupBy("station_id").agg(F.count(F.lit(1)).cast("double").alias("rows_estimate"))
+    n = scalar(counts.agg(F.sum("rows_estimate")))
     return counts.where(F.col("rows_estimate") >= F.lit(share) * n)
