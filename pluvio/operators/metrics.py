@@ -143,12 +143,15 @@ SELECT 'all', NULL, NULL, count(*)::BIGINT, sum(value)::BIGINT FROM v
 
 
 def busiest_stations(raw: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` stations with the most raw rows and their share of all rows."""
-    total = scalar(raw.agg(F.count(F.lit(1))))
+    """The ``n`` stations with the most raw rows and their share of all rows.
+
+    One aggregation over all rows (the NULL station is a group of its own)
+    gives both the per-station counts and, summed, the table total.
+    """
+    counts = raw.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows"))
+    total = scalar(counts.agg(F.sum("rows")))
     return (
-        raw.where(F.col("station_id").isNotNull())
-        .groupBy("station_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        counts.where(F.col("station_id").isNotNull())
         .orderBy(F.col("rows").desc(), F.col("station_id").asc())
         .limit(n)
         .withColumn("share", F.col("rows").cast("double") / total)
