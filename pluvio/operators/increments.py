@@ -197,14 +197,19 @@ def hourly_replay(raw: DataFrame, stored: DataFrame, watermarks: DataFrame,
     ts = F.col("ingestion_ts")
     boundary = (F.floor(ts / F.lit(period_ms)) + 1) * F.lit(period_ms)
     timed = raw.where(ts.isNotNull()).withColumn("b", boundary)
-    counted = timed.where((ts > lo) & F.col("station_id").isNotNull())
-    per_run = counted.groupBy("b").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("station_id").alias("stations")
+    is_counted = (ts > lo) & F.col("station_id").isNotNull()
+    counted = timed.where(is_counted)
+    # One aggregation per boundary: the bucket's largest time (for the cursors)
+    # and what the run at that boundary counts.
+    per_bucket = timed.groupBy("b").agg(
+        F.max(ts).alias("bucket_max"),
+        F.count_if(is_counted).cast("bigint").alias("rows"),
+        F.count_distinct(F.when(is_counted, F.col("station_id"))).alias("stations"),
     )
+    per_run = per_bucket.where(F.col("rows") > 0).select("b", "rows", "stations")
     # Cursor after a run = largest ingestion time below its boundary, from all timed rows.
-    bucket_max = timed.groupBy("b").agg(F.max(ts).alias("bucket_max"))
     order = Window.orderBy("b")
-    cursors = bucket_max.select(
+    cursors = per_bucket.select(
         "b",
         F.max("bucket_max").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("cursor_after"),
         F.max("bucket_max").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("max_before"),
