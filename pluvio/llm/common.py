@@ -15,7 +15,7 @@ from pluvio.session import new_run_dir, share_package_with_workers
 BROADCAST_ROWS = 2_000_000
 
 #: Texts handed to one call of a mapping function.
-TEXTS_PER_CALL = 1024
+TEXTS_PER_CALL = 256
 
 
 def keep(df: DataFrame, label: str) -> DataFrame:

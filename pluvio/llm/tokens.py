@@ -6,9 +6,12 @@ import os
 import struct
 from collections.abc import Callable
 from functools import cache
+from unicodedata import is_normalized
 
-#: Words remembered in each Python worker; about 100 MB at this bound.
-REMEMBERED_WORDS = 400_000
+import numpy as np
+
+#: Words remembered in each Python worker; about 130 MB at this bound.
+REMEMBERED_WORDS = 600_000
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -69,19 +72,59 @@ class WordEncoder:
         return [" ".join(s) for s in stretches]
 
 
-@cache
-def file_encoder(path: str, keeps_space: bool) -> WordEncoder:
-    """The encoder of a tokenizers file, one in each process.  Special tokens are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class FileTokenizer:
+    """A tokenizers file; special tokens are ordinary text.
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    Words are encoded many at a time, in one text, and told apart by how many
+    bytes their tokens stand for.  Words that normalising may lengthen or
+    shorten are encoded on their own.
+    """
 
-    def encode(words: list[str]) -> list[bytes]:
-        return [pack_ids(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def __init__(self, path: str, keeps_space: bool, together: int = 500):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.keeps_space, self.together = keeps_space, together
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token if keeps_space else token.removesuffix("</w>"))
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        if len(words) < self.together:
+            return self._alone(words)
+        plain = [w for w in words if self._is_plain(w)]
+        found = {}
+        for at in range(0, len(plain), self.together):
+            part = plain[at : at + self.together]
+            found.update(zip(part, self._joined(part)))
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, self._alone(rest)))
+        return [found[w] for w in words]
+
+    def _is_plain(self, word: str) -> bool:
+        if self.keeps_space:
+            return len(word) > 1 and word[0] == " " and not word[1].isspace() and not word[-1].isspace()
+        return word.isalpha() and is_normalized("NFC", word) or word.isascii() and word.isprintable() and " " not in word and word != ""
+
+    def _alone(self, words: list[str]) -> list[bytes]:
+        return [pack_ids(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _joined(self, words: list[str]) -> list[bytes]:
+        text = ("" if self.keeps_space else " ").join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum([len((w if self.keeps_space else w.lower()).encode()) for w in words])
+        cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+        packed = ids.tobytes()
+        return [packed[4 * a : 4 * b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]
 
-    return WordEncoder(encode, keeps_space)
+
+@cache
+def file_encoder(path: str, keeps_space: bool) -> WordEncoder:
+    """The encoder of a tokenizers file, one in each process."""
+    return WordEncoder(FileTokenizer(path, keeps_space), keeps_space)
 
 
 def byte_level_file() -> str:

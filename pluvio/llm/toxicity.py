@@ -23,7 +23,7 @@ from pluvio.llm.common import join_ids, keep, map_texts, texts_of
 SCORES = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
 #: Labelled documents that the model is fitted on, at most, for each label.
-FIT_DOCUMENTS = 1000
+FIT_DOCUMENTS = 700
 
 #: Letters of a shared sequence, and the stretch of a word that it may span.
 LETTERS, SPAN = 3, 5
@@ -41,7 +41,7 @@ EDGE = 3.0
 COST = 1e4
 
 #: Words remembered in each process.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 SPELLED_OUT = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\S)")
@@ -103,8 +103,8 @@ class Landmarks:
         All other words are less than ``NEAR`` to each landmark and count as zero.
         """
         near, mapped, size = [np.zeros(0, int)], [np.zeros((0, self.root.shape[1]))], len(self.codes)
-        for at in range(0, len(words), 4000):
-            some = words[at : at + 4000]
+        for at in range(0, len(words), 2000):
+            some = words[at : at + 2000]
             who, what, weight = sequences(some)
             column = np.searchsorted(self.codes, what).clip(max=size - 1)
             same = self.codes[column] == what
@@ -116,11 +116,13 @@ class Landmarks:
         return np.concatenate(near), np.vstack(mapped)
 
 
-def choose_landmarks(toxic: list[set[str]], clean: list[set[str]], most: int = 150) -> list[str]:
-    """The words that most set toxic documents apart from clean ones."""
-    bad, good = Counter(w for d in toxic for w in d), Counter(w for d in clean for w in d)
-    share = len(toxic) / max(1, len(clean))
-    telling = {w: n - 3 * share * good[w] for w, n in bad.items() if w}
+def choose_landmarks(toxic: Counter, clean: Counter, share: float, most: int = 150) -> list[str]:
+    """The words that most set toxic documents apart from clean ones.
+
+    The counts are of documents that hold a word; ``share`` is how many toxic
+    documents there are for each clean one.
+    """
+    telling = {w: n - 3 * share * clean[w] for w, n in toxic.items() if w}
     return sorted(telling, key=lambda w: (-telling[w], w))[:most] or ["-"]
 
 
@@ -128,19 +130,21 @@ class ToxicWords:
     """Scores words with the machine, and documents by their most toxic words."""
 
     def fit(self, toxic: list[str], clean: list[str]):
-        bags = [[words_of(t) for t in side] for side in (toxic, clean)]
-        self.landmarks = Landmarks(choose_landmarks(*bags))
-        sentences = [
-            (words_of(s), label) for side, label in ((toxic, 1), (clean, -1)) for t in side for s in re.split(r"[.!?\n]+", t)
-        ]
-        sentences = [(s - {""}, label) for s, label in sentences if s - {""}]
-        distinct = sorted(set().union(*(s for s, _ in sentences)))
-        near, mapped = self.landmarks.map(distinct)
-        number = dict(zip([distinct[i] for i in near], range(len(near))))
-        rows = np.array([mapped[[number[w] for w in s if w in number]].sum(axis=0) for s, _ in sentences])
-        self._machine(rows, np.array([label for _, label in sentences], float))
+        held = [Counter(w for t in side for w in words_of(t)) for side in (toxic, clean)]
+        self.landmarks = Landmarks(choose_landmarks(*held, len(toxic) / len(clean)))
+        words = sorted(held[0].keys() | held[1].keys())
+        near, mapped = self.landmarks.map(words)
+        number = dict(zip([words[i] for i in near], range(len(near))))
+        del held, words
+        rows, labels = [], []
+        for side, label in ((toxic, 1.0), (clean, -1.0)):
+            for sentence in (s for t in side for s in re.split(r"[.!?\n]+", t) if s.strip()):
+                rows.append(mapped[[number[w] for w in words_of(sentence) if w in number]].sum(axis=0, dtype=np.float32))
+                labels.append(label)
+        self._machine(np.array(rows), np.array(labels))
         self.known: dict[str, float] = {}
-        features = np.array([f for side in (toxic, clean) for f in self.strongest(side)])
+        features = np.array([f for side in (toxic, clean) for t in side for f in self.strongest([t])])
+        self.known.clear()
         self._calibrate(features, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
         return self
 
@@ -150,10 +154,10 @@ class ToxicWords:
         Newton's method: solve for the sentences inside the margin until these stay the same.
         """
         share = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels < 0).sum())) * cost
-        x = np.hstack([rows, np.ones((len(rows), 1))])
+        x = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
         inside, normal = np.ones(len(x), bool), None
         for _ in range(steps):
-            weighed = x[inside] * share[inside, None]
+            weighed = x[inside] * share[inside, None].astype(x.dtype)
             normal = np.linalg.solve(weighed.T @ x[inside] + np.eye(x.shape[1]), weighed.T @ labels[inside])
             before, inside = inside, labels * (x @ normal) < 1
             if (before == inside).all():
