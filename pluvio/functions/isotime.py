@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from pluvio.schemas import DAY_MS
 
-_TIME = r"[0-9]{2}(?:(:?)[0-9]{2}(?:\3[0-9]{2}(?:[.,][0-9]+)?)?)?(?:[Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)?"
-_SHAPE = (
-    r"^(?:[0-9]{4}(?:(-?)[0-9]{2}\1[0-9]{2}|-?[0-9]{3}|(-?)W[0-9]{2}\2[1-7])(?:[T ]" + _TIME + r")?"
-    r"|[0-9]{4}(?:-[0-9]{2}|-?W[0-9]{2})?)$"
-)
+#: Hours, minutes and seconds in one form throughout, a fraction, and an offset.
+_TIME = r"[0-9]{2}(?:(:?)[0-9]{2}(?:\5[0-9]{2}(?:[.,][0-9]+)?)?)?(?:[Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+_DATE = r"[0-9]{4}(?:(-?)[0-9]{2}\2[0-9]{2}|-?[0-9]{3}|(-?)W[0-9]{2}\3[1-7])"
+#: A full date (group 1), which any one ASCII character and a time may follow, or a date of less precision.
+_SHAPE = r"^(?:(" + _DATE + r")(?:[\x00-\x7F](" + _TIME + r"))?|[0-9]{4}(?:-[0-9]{2}|-?W[0-9]{2})?)\z"
 
 
 def _num(text: Column, pos: int, length: int) -> Column:
@@ -54,6 +54,12 @@ def _week_start(year: Column) -> Column:
     return F.unix_date(jan4) - F.weekday(jan4)
 
 
+def _is_week(year: Column, week: Column) -> Column:
+    """Whether the year has that ISO week: 28 December always lies in the last one."""
+    last = F.weekofyear(F.make_date(year, F.lit(12), F.lit(28)))
+    return week.between(1, last)
+
+
 def with_epoch_ms(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Adds ``out_col``: epoch ms of the ISO-8601 text in ``text_col``, NULL if invalid.
 
@@ -68,10 +74,11 @@ def with_epoch_ms(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
 
     text = F.col(text_col)
     steps = [
-        {"s": text, "sep": _first_pos(text, "T "),
+        {"s": text, "full": F.regexp_extract(text, _SHAPE, 1),
          "ok": F.regexp_like(text, F.lit(_SHAPE)) & (F.substring(text, 1, 4) != F.lit("0000"))},
-        {"date": F.when(c("sep").isNull(), c("s")).otherwise(F.substring(c("s"), F.lit(1), c("sep") - 1)),
-         "time": F.when(c("sep").isNotNull(), F.substring(c("s"), c("sep") + 1, F.lit(1 << 20)))},
+        {"date": F.when(c("full") == "", c("s")).otherwise(c("full")),
+         "time": F.when((c("full") != "") & (F.length(c("s")) > F.length(c("full"))),
+                        F.substring(c("s"), F.length(c("full")) + 2, F.lit(1 << 20)))},
         {"digits": F.regexp_replace(F.replace(c("date"), F.lit("-"), F.lit("")), "W", ""),
          "week": F.instr(c("date"), "W") > 0,
          "zpos": _first_pos(c("time"), "Zz+-")},
@@ -93,10 +100,10 @@ def with_epoch_ms(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
          "fz": F.length(F.replace(c("frac"), F.lit("0"), F.lit(""))) == 0,
          "days": (
              F.when((c("n") == 8) & ~c("week"), _make(c("y"), c("m2"), c("d2")))
-             .when((c("n") == 7) & c("week") & c("m2").between(1, 53), _week_start(c("y")) + (c("m2") - 1) * 7 + c("wd") - 1)
+             .when((c("n") == 7) & c("week") & _is_week(c("y"), c("m2")), _week_start(c("y")) + (c("m2") - 1) * 7 + c("wd") - 1)
              .when((c("n") == 7) & ~c("week") & (c("doy") >= 1) & (c("doy") <= F.lit(365) + _is_leap(c("y")).cast("int")),
                    _make(c("y"), 1, 1) + c("doy") - 1)
-             .when((c("n") == 6) & c("week") & c("m2").between(1, 53), _week_start(c("y")))
+             .when((c("n") == 6) & c("week") & _is_week(c("y"), c("m2")), _week_start(c("y")) + (c("m2") - 1) * 7)
              .when((c("n") == 6) & ~c("week"), _make(c("y"), c("m2"), 1))
              .when(c("n") == 4, _make(c("y"), 1, 1))
          )},

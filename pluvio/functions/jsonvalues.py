@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
+#: Put behind a text to see whether the parser has read it to its end.
+_END = "end of text"
+
+
 def is_json_object_text(text: Column) -> Column:
-    """True when ``text`` parses as JSON and its top level is an object."""
-    return (
-        F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
-        & F.try_parse_json(text).isNotNull()
-    )
+    """True when the whole ``text`` is one JSON object.
+
+    The parser stops after the first value and ignores what follows.  The text
+    is therefore parsed as the first of two array elements: anything behind the
+    object breaks the array or moves the second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    second = F.try_variant_get(pair, "$[1]", "string")
+    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.coalesce(second == _END, F.lit(False))
 
 
 def json_type(v: Column) -> Column:
@@ -31,7 +39,7 @@ def json_integer(v: Column) -> Column:
     as_text = F.variant_get(v, "$", "string")
     as_double = F.try_variant_get(v, "$", "double")
     whole_decimal = F.when(
-        F.regexp_like(as_text, F.lit(r"^[+-]?[0-9]+(\.0*)?$")),
+        F.regexp_like(as_text, F.lit(r"^[+-]?[0-9]+(\.0*)?\z")),
         F.regexp_extract(as_text, r"^([+-]?[0-9]+)", 1).try_cast("bigint"),
     )
     whole_double = F.when(
@@ -46,7 +54,7 @@ def json_integer(v: Column) -> Column:
         .when(kind.isin("DOUBLE", "FLOAT"), whole_double)
         .when(
             kind == "STRING",
-            F.when(F.regexp_like(as_text, F.lit(r"^[+-]?[0-9]+$")), as_text.try_cast("bigint")),
+            F.when(F.regexp_like(as_text, F.lit(r"^[+-]?[0-9]+\z")), as_text.try_cast("bigint")),
         )
         .when(kind == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
     )

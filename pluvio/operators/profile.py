@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvio.functions import json_integer, json_type
+from pluvio.functions import is_json_object_text, json_integer, json_type
 from pluvio.operators.common import spread_small_input
 from pluvio.session import ensure_json_semantics, share_package_with_workers
 
@@ -58,14 +58,14 @@ def _parsed_object(raw: DataFrame) -> DataFrame:
     ensure_json_semantics(raw.sparkSession)
     v = F.try_parse_json(F.col("source_record"))
     return raw.withColumn("_v", v).withColumn(
-        "_is_object", F.coalesce(json_type(F.col("_v")).startswith("OBJECT"), F.lit(False))
+        "_is_object", F.coalesce(is_json_object_text(F.col("source_record")), F.lit(False))
     )
 
 
 def source_key_drift(raw: DataFrame) -> DataFrame:
     """Every top-level key of the stored source records and how many rows carry it."""
     ensure_json_semantics(raw.sparkSession)
-    objs = spread_small_input(raw.select("source_record")).where(F.try_parse_json("source_record").isNotNull())
+    objs = spread_small_input(raw.select("source_record")).where(is_json_object_text(F.col("source_record")))
     keys = objs.select(F.explode(F.array_distinct(F.json_object_keys("source_record"))).alias("key"))
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -45,7 +45,14 @@ def repair_cursor(lake: Lake, job_name: str = METRICS_JOB) -> None:
 
 def write_cursor(lake: Lake, cursor: int, metrics_version: int | None = None, job_name: str = METRICS_JOB,
                  run_ms: int | None = None) -> None:
+    """Move the job's cursor and acknowledge a metrics version (the current one if none is named).
+
+    Without the acknowledgement the next run would take the metrics for newer
+    than the cursor and put it back.
+    """
     run_ms = int(time.time() * 1000) if run_ms is None else run_ms
+    if metrics_version is None and (metrics := lake.current("station_missing_metrics")):
+        metrics_version = metrics.number
     rows = advanced_cursor_rows(lake.read("job_watermarks"), F.lit(cursor), run_ms, job_name)
     props = {"metrics_version": metrics_version} if metrics_version else {}
     lake.replace("job_watermarks", rows, props)

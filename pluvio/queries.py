@@ -19,10 +19,10 @@ from pluvio.plans import incremental as incremental_job
 from pluvio.plans import ingest as ingest_job
 from pluvio.plans import maintenance
 from pluvio.schemas import METRICS_JOB, PRECIP_RAW
-from pluvio.session import ensure_utc, new_run_dir, share_package_with_workers, start_with_state_partitions
+from pluvio.session import ensure_utc, new_run_dir, share_package_with_workers
 from pluvio.sources import pages as page_ops
 from pluvio.sources.lake import Lake
-from pluvio.sources.tables import read_pages, read_table
+from pluvio.sources.tables import read_pages, read_table, stream_path
 
 #: As-of time and retention of the upkeep reports: 2026-06-01T00:00:00Z, one day.
 UPKEEP_AS_OF_MS = 1_780_272_000_000
@@ -115,7 +115,9 @@ def full_recount_metrics(spark, data_dir):
     lake = _lake(spark, data_dir, "full-recount")
     run_ms = int(time.time() * 1000)
     recount = metrics.full_recount(lake.read("precip_raw")).withColumn("last_updated_ts", F.lit(run_ms))
-    lake.replace("station_missing_metrics", recount, {"operation": "recount"})
+    cursor = lake.high_mark("precip_raw")
+    version = lake.replace("station_missing_metrics", recount, {"operation": "recount", "cursor": cursor})
+    incremental_job.write_cursor(lake, cursor, version.number)
     return lake.read("station_missing_metrics").drop("last_updated_ts")
 
 
@@ -426,7 +428,7 @@ def streaming_missing_metrics(spark, data_dir):
     from pluvio.streaming.metrics import run_metrics_stream
 
     lake = _lake(spark, data_dir, "stream-metrics")
-    return run_metrics_stream(lake, data_dir, glob="precip_raw.parquet")
+    return run_metrics_stream(lake, stream_path(data_dir, "precip_raw"))
 
 
 def streaming_ingest_pages(spark, data_dir):
@@ -434,38 +436,25 @@ def streaming_ingest_pages(spark, data_dir):
     from pluvio.streaming.ingest import run_ingest_stream
 
     lake = _lake(spark, data_dir, "stream-ingest")
-    return run_ingest_stream(lake, data_dir, glob="api_pages.parquet")
-
-
-def _drain_to_parquet(lake: Lake, stream_df: DataFrame, name: str) -> DataFrame:
-    sink = f"{lake.root}/{name}"
-    writer = (
-        stream_df.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", f"{lake.root}/_streams/{name}")
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    start_with_state_partitions(lake.spark, writer.start).awaitTermination()
-    return lake.spark.read.parquet(sink)
+    return run_ingest_stream(lake, stream_path(data_dir, "api_pages"))
 
 
 def streaming_hourly_station_counts(spark, data_dir):
-    """Hourly per-station counts by event time, emitted once each hour is closed by the watermark."""
+    """Hourly per-station counts by event time, with whether late readings are still expected."""
     from pluvio.streaming.metrics import raw_stream
-    from pluvio.streaming.windows import hourly_station_counts
+    from pluvio.streaming.windows import stream_hourly_counts
 
     lake = _lake(spark, data_dir, "stream-hourly")
-    return _drain_to_parquet(lake, hourly_station_counts(raw_stream(spark, data_dir, "precip_raw.parquet")), "hourly_counts")
+    return stream_hourly_counts(lake, raw_stream(spark, stream_path(data_dir, "precip_raw")))
 
 
 def streaming_outage_alerts(spark, data_dir):
-    """Alerts raised from the raw-row stream when a series shows a run of missing readings."""
+    """Alerts from the raw-row stream for every series that shows a run of missing readings."""
     from pluvio.streaming.metrics import raw_stream
-    from pluvio.streaming.windows import outage_alerts
+    from pluvio.streaming.windows import stream_outage_alerts
 
     lake = _lake(spark, data_dir, "stream-alerts")
-    return _drain_to_parquet(lake, outage_alerts(raw_stream(spark, data_dir, "precip_raw.parquet")), "outage_alerts")
+    return stream_outage_alerts(lake, raw_stream(spark, stream_path(data_dir, "precip_raw")))
 
 
 # -- learning --------------------------------------------------------------------

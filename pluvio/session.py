@@ -104,9 +104,9 @@ def start_with_state_partitions(spark: SparkSession, start, partitions: int | No
 
     The count is taken from ``spark.sql.shuffle.partitions`` when the query
     first starts and is then fixed by its checkpoint, so it is set only for
-    the call to ``start`` (default: twice the cluster's cores, at most 200).
+    the call to ``start`` (default: twice the cluster's cores).
     """
-    partitions = partitions or min(200, 2 * spark.sparkContext.defaultParallelism)
+    partitions = partitions or 2 * spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(partitions))

@@ -56,21 +56,24 @@ class Lake:
     def _versions_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_versions"
 
-    def versions(self, name: str) -> list[Version]:
-        """All committed versions of a table, oldest first."""
+    def _numbers(self, name: str) -> list[int]:
         path = self._Path(self._versions_dir(name))
         if not self._fs.exists(path):
             return []
-        out = []
-        for status in self._fs.listStatus(path):
-            fname = status.getPath().getName()
-            if fname.endswith(".json") and fname[:-5].isdigit():
-                out.append(self._load_manifest(status.getPath()))
-        return sorted(out, key=lambda v: v.number)
+        files = [status.getPath().getName() for status in self._fs.listStatus(path)]
+        return sorted(int(f[:-5]) for f in files if f.endswith(".json") and f[:-5].isdigit())
+
+    def _version(self, name: str, number: int) -> Version:
+        return self._load_manifest(self._Path(f"{self._versions_dir(name)}/{number}.json"))
+
+    def versions(self, name: str) -> list[Version]:
+        """All committed versions of a table, oldest first."""
+        return [self._version(name, n) for n in self._numbers(name)]
 
     def current(self, name: str) -> Version | None:
-        vs = self.versions(name)
-        return vs[-1] if vs else None
+        """The newest version; no older manifest is read."""
+        numbers = self._numbers(name)
+        return self._version(name, numbers[-1]) if numbers else None
 
     def _read_text(self, path) -> str:
         stream = self._fs.open(path)

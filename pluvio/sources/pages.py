@@ -126,16 +126,11 @@ def land_records(pages: DataFrame, walks: DataFrame | None = None, index: DataFr
     objects keep all their keys.
     """
     keys = selected_pages(pages, walks, index).select("row_key")
-    body_rows = pages.withColumn("row_key", _row_key(pages)).join(keys, "row_key", "left_semi")
+    # One shuffle of the bodies serves the join and spreads pages before they explode into records.
+    body_rows = pages.withColumn("row_key", _row_key(pages)).repartition("row_key").join(keys, "row_key", "left_semi")
     if "page_row" not in pages.columns:
         # Without a physical row id, logged copies (same fetch_id) are dropped here.
         body_rows = body_rows.dropDuplicates(["fetch_id"])
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if body_rows.rdd.getNumPartitions() < cores:
-        # A small page table arrives as one split; each page explodes into many
-        # records, so spread the pages over the cores before exploding.  Large
-        # tables already arrive in many splits and skip this shuffle.
-        body_rows = body_rows.repartition(cores, "row_key")
     parsed = _parsed(body_rows)
     return parsed.select(
         "run_id", "req_offset", F.posexplode("_results").alias("position", "_rec")

@@ -12,6 +12,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The same location for a stream: written as a pattern, which fits one file and a folder of files alike."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a given table with its declared schema (never inferred)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))

@@ -1,85 +1,75 @@
-"""Event-time streaming: hourly per-station counts and outage alerts."""
+"""Event-time streaming: hourly per-station counts and outage alerts.
+
+Both streams reduce each micro-batch to small rows and append them to a lake
+table; results are read from all of these together.  They are therefore the
+same whatever order rows arrive in and however they are cut into batches, and
+a batch replayed after a failure is appended once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pluvio.operators.common import is_missing
+from pluvio.operators.timeseries import outage_runs
 from pluvio.schemas import MISSING_SENTINEL
-from pluvio.session import share_package_with_workers
+from pluvio.sources.lake import Lake
+
+HOUR_MS = 3_600_000
+
+
+def _accumulate(lake: Lake, raw: DataFrame, table: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Drain ``raw`` into ``table``, one reduced part per micro-batch."""
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        current = lake.current(table)
+        if current is None or current.props["batch"] < batch_id:
+            lake.append(table, reduce(batch), {"batch": batch_id})
 
-def hourly_station_counts(raw: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Per station and event-time hour: readings and missing readings.
+    writer = raw.writeStream.option("checkpointLocation", f"{lake.root}/_streams/{table}").foreachBatch(add)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-    The watermark trails the largest event time seen by ``lateness``; an hour
-    is emitted (append mode) once the watermark passes its end, and rows
-    arriving later than that are dropped from the state, so state stays
-    bounded by the open hours.
+
+def stream_hourly_counts(lake: Lake, raw: DataFrame, lateness_ms: int = 6 * HOUR_MS) -> DataFrame:
+    """Per station and event-time hour: readings, missing readings and whether the hour is closed.
+
+    An hour is closed once the latest event time seen is ``lateness_ms`` past
+    its end.  Readings that come later still are counted, so every reading with
+    a station and an event time is in exactly one row.
     """
-    timed = raw.where(F.col("station_id").isNotNull() & F.col("event_time_ms").isNotNull()).withColumn(
-        "event_time", F.timestamp_millis("event_time_ms")
-    )
-    return (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "station_id")
-        .agg(F.count(F.lit(1)).alias("readings"), F.count_if(is_missing()).cast("bigint").alias("missing"))
-        .select(
-            "station_id",
-            F.unix_millis(F.col("w.start")).alias("hour_start_ms"),
-            "readings",
-            "missing",
+    hour = F.floor(F.col("event_time_ms") / HOUR_MS) * HOUR_MS
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return (
+            batch.where("station_id IS NOT NULL AND event_time_ms IS NOT NULL")
+            .groupBy("station_id", hour.alias("hour_start_ms"))
+            .agg(F.count("*").alias("readings"), F.count_if(is_missing()).alias("missing"), F.max("event_time_ms").alias("latest"))
         )
-    )
-
-
-ALERT_SCHEMA = "station_id string, datatype string, run_start_ms long, alert_at_ms long, run_points long"
-_STATE_SCHEMA = "run_start long, run_len long, last_t long, alerted boolean"
-
-
-def _outage_state(threshold: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run_start, run_len, last_t, alerted = state.get if state.exists else (None, 0, None, False)
-        alerts = []
-        frames = [b[["event_time_ms", "value"]] for b in batches]
-        rows = pd.concat(frames).sort_values("event_time_ms", kind="stable") if frames else pd.DataFrame()
-        # Points are distinct reading times; a point is missing when all its readings are.
-        points = rows.groupby("event_time_ms")["value"].agg(lambda v: bool((v == MISSING_SENTINEL).all()))
-        for t, missing in points.items():
-            if last_t is not None and t <= last_t:
-                continue
-            if missing:
-                if run_len == 0:
-                    run_start, alerted = int(t), False
-                run_len += 1
-                if run_len >= threshold and not alerted:
-                    alerts.append((key[0], key[1], run_start, int(t), run_len))
-                    alerted = True
-            else:
-                run_start, run_len, alerted = None, 0, False
-            last_t = int(t)
-        state.update((run_start, run_len, last_t, alerted))
-        yield pd.DataFrame(alerts, columns=["station_id", "datatype", "run_start_ms", "alert_at_ms", "run_points"])
-
-    return step
-
-
-def outage_alerts(raw: DataFrame, threshold: int = 4) -> DataFrame:
-    """One alert per station and reading type when ``threshold`` consecutive points are missing.
-
-    State per series is four numbers; each micro-batch hands a series' new
-    rows to one pandas call, so the work per task is bounded by the batch
-    size (``maxFilesPerTrigger`` / ``maxBytesPerTrigger``), not the history.
+
+    _accumulate(lake, raw, "hourly_parts", counts)
+    parts = lake.read("hourly_parts")
+    seen = parts.agg(F.max("latest")).scalar()
+    return parts.groupBy("station_id", "hour_start_ms").agg(
+        F.sum("readings").alias("readings"), F.sum("missing").alias("missing")
+    ).withColumn("closed", F.col("hour_start_ms") + HOUR_MS + lateness_ms <= seen)
+
+
+def stream_outage_alerts(lake: Lake, raw: DataFrame, threshold: int = 4) -> DataFrame:
+    """One alert per station, reading type and run of ``threshold`` or more missing reading times.
+
+    Each micro-batch is reduced to its distinct reading times.  A value that
+    arrives late ends or splits a run, and its alert with it.
     """
-    share_package_with_workers(raw.sparkSession)
-    rows = raw.where(
-        F.col("station_id").isNotNull() & F.col("datatype").isNotNull() & F.col("event_time_ms").isNotNull()
-    ).select("station_id", "datatype", "event_time_ms", "value")
-    return rows.groupBy("station_id", "datatype").applyInPandasWithState(
-        _outage_state(threshold), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+
+    def points(batch: DataFrame) -> DataFrame:
+        return (
+            batch.where("station_id IS NOT NULL AND datatype IS NOT NULL AND event_time_ms IS NOT NULL")
+            .groupBy("station_id", "datatype", "event_time_ms")
+            .agg(F.when(F.bool_and(is_missing()), F.lit(MISSING_SENTINEL)).otherwise(0).cast("long").alias("value"))
+        )
+
+    _accumulate(lake, raw, "reading_times", points)
+    return outage_runs(lake.read("reading_times"), threshold)

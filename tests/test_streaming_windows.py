@@ -1,31 +1,60 @@
-"""Event-time streams against batch computations over the same rows."""
+"""Event-time streams: the same results for one file, many files and any order, equal to batch computations."""
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from pluvio import queries as q
+from pluvio.session import new_run_dir
+from pluvio.sources.lake import Lake
+from pluvio.sources.tables import read_table
+from pluvio.streaming.metrics import raw_stream
+from pluvio.streaming.windows import stream_hourly_counts, stream_outage_alerts
+
+from helpers import as_rows, duck
+
 
-from helpers import duck
+@pytest.fixture(scope="module")
+def shuffled(spark, data_root):
+    """The raw table as a folder of five files, with rows in no order."""
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "precip_raw")
+    folder = new_run_dir(spark, "folder")
+    raw.repartition(5, F.rand(3)).write.parquet(f"{folder}/precip_raw.parquet")
+    for name in ("station_missing_metrics", "job_watermarks"):
+        read_table(spark, os.path.join(data_root, "sf0.001"), name).write.parquet(f"{folder}/{name}.parquet")
+    return folder
 
 
-def test_hourly_counts_are_the_closed_hours(spark, data_root):
+def test_hourly_counts_hold_every_reading(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    got = q.streaming_hourly_station_counts(spark, folder).toPandas()
-    raw = duck(folder).execute(
-        "SELECT station_id, event_time_ms, value FROM precip_raw WHERE station_id IS NOT NULL AND event_time_ms IS NOT NULL"
-    ).df()
-    watermark = raw.event_time_ms.max() - 6 * 3_600_000
-    raw["hour"] = raw.event_time_ms // 3_600_000 * 3_600_000
-    raw["miss"] = (raw.value == 99999).astype(int)
-    exp = raw.groupby(["station_id", "hour"]).agg(readings=("miss", "size"), missing=("miss", "sum")).reset_index()
-    exp = exp[exp.hour + 3_600_000 <= watermark]
-    got_rows = {(r.station_id, int(r.hour_start_ms), int(r.readings), int(r.missing)) for r in got.itertuples()}
-    exp_rows = {(r.station_id, int(r.hour), int(r.readings), int(r.missing)) for r in exp.itertuples()}
-    assert len(got) == len(got_rows) and got_rows == exp_rows
+    got = q.streaming_hourly_station_counts(spark, folder)
+    expected = duck(folder).execute(
+        "SELECT station_id, event_time_ms // 3600000 * 3600000 AS h, count(*), count_if(value = 99999), "
+        "h + 7 * 3600000 <= (SELECT max(event_time_ms) FROM precip_raw WHERE station_id IS NOT NULL) "
+        "FROM precip_raw WHERE station_id IS NOT NULL AND event_time_ms IS NOT NULL GROUP BY ALL"
+    ).fetchall()
+    assert as_rows(got.collect()) == as_rows(expected)
+
+
+@pytest.mark.parametrize("stream", [stream_hourly_counts, stream_outage_alerts])
+def test_batches_do_not_change_the_result(spark, data_root, shuffled, stream):
+    whole = stream(Lake(spark, new_run_dir(spark, "one")), spark.readStream.schema(
+        read_table(spark, shuffled, "precip_raw").schema).parquet(f"{shuffled}/precip_raw.parquet"))
+    single = stream(Lake(spark, new_run_dir(spark, "each")), raw_stream(spark, f"{shuffled}/precip_raw.parquet", max_files=1))
+    assert as_rows(whole.collect()) == as_rows(single.collect())
+
+
+@pytest.mark.parametrize("name", ["streaming_missing_metrics", "streaming_hourly_station_counts", "streaming_outage_alerts"])
+def test_a_folder_of_files_gives_what_one_file_gives(spark, data_root, shuffled, name):
+    one, many = (getattr(q, name)(spark, d) for d in (os.path.join(data_root, "sf0.001"), shuffled))
+    columns = [c for c in one.columns if c != "last_updated_ts"]
+    assert one.count() > 0 and as_rows(one.select(columns).collect()) == as_rows(many.select(columns).collect())
 
 
 def test_alerts_match_outage_runs(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    got = {(r.station_id, r.datatype, r.run_start_ms): (r.alert_at_ms, r.run_points)
+    got = {(r.station_id, r.datatype, r.start_ms): (r.end_ms, r.points)
            for r in q.streaming_outage_alerts(spark, folder).collect()}
     raw = duck(folder).execute(
         "SELECT station_id, datatype, event_time_ms AS t, bool_and(coalesce(value = 99999, false)) AS m FROM precip_raw "
@@ -33,12 +62,12 @@ def test_alerts_match_outage_runs(spark, data_root):
     ).df()
     exp = {}
     for (sid, dt), g in raw.sort_values("t").groupby(["station_id", "datatype"]):
-        start, n = None, 0
-        for t, m in zip(g.t, g.m):
+        start, n, last = None, 0, None
+        for t, m in [*zip(g.t, g.m), (None, False)]:
             if m:
-                start, n = (t if n == 0 else start), n + 1
-                if n == 4:
-                    exp[(sid, dt, int(start))] = (int(t), 4)
-            else:
+                start, n, last = (t if n == 0 else start), n + 1, t
+            elif n:
+                if n >= 4:
+                    exp[(sid, dt, int(start))] = (int(last), n)
                 n = 0
     assert got == exp
