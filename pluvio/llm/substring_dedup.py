@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pluvio.llm.common import join_ids, keep, map_texts, texts_of
 from pluvio.llm.components import components
@@ -20,6 +21,10 @@ PARAGRAPHS = pa.schema(
 SHINGLES = pa.schema([("digest", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
 
+#: Paragraphs of a bucket that all others are compared with, one after another.
+LEADERS = 5
+
+
 @lru_cache
 def tune_bands(similarity: float, recall: float = 0.99, background: float = 0.3, chance: float = 0.05) -> tuple[int, int]:
     """Bands and rows per band: the fewest bands that find ``recall`` of the pairs at
@@ -112,12 +117,13 @@ def repeated_passages(
 def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int, similarity: float) -> DataFrame:
     """Components of similar paragraphs among those that share a band.
 
-    Each bucket's paragraphs are first compared with its smallest one, then
-    those that are still apart with each other.
+    Each bucket's paragraphs are first compared with one of them, then those
+    still apart from it with another, and so on; only what is apart after
+    ``LEADERS`` turns is compared pair by pair.
     """
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    leaders = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    met = keep(placed.join(leaders.select("bucket", "leader"), "bucket"), "band-buckets")
+    shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    met = keep(placed.join(shared.select("bucket"), "bucket"), "band-buckets")
     candidates = keep(
         met.select("node").distinct().join(nodes.select("node", "digest", "doc_id"), "node"), "candidates"
     )
@@ -135,8 +141,6 @@ def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int,
                     [pa.array(out.keys(), pa.binary()), pa.array(out.values(), pa.list_(pa.int64()))], schema=SHINGLES
                 )
 
-    from pyspark.sql.pandas.types import from_arrow_schema
-
     sources = join_ids(texts, keep(wanted, "candidate-documents"), "inner")
     shingles = sources.select("text", "digests").mapInArrow(shingled, from_arrow_schema(SHINGLES))
     shingles = keep(shingles.dropDuplicates(["digest"]).join(candidates, "digest").select("node", "shingles"), "shingles")
@@ -148,21 +152,31 @@ def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int,
         shared = F.size(F.array_intersect("x", "y"))
         return sides.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
-    first = keep(
-        similar(met.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()), "links"
-    )
-    merged = components(first)
-    labelled = met.join(merged, "node", "left").select("node", "bucket", F.coalesce("component", "node").alias("component"))
-    apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_buckets = keep(labelled.join(apart.select("bucket"), "bucket"), "open-buckets")
-    left, right = open_buckets.alias("l"), open_buckets.alias("r")
+    groups, links = met.select("node", "bucket", F.col("node").alias("component")), None
+    for turn in range(LEADERS):
+        order = F.xxhash64("node", F.lit(turn))
+        leaders = groups.groupBy("bucket").agg(
+            F.min_by("node", order).alias("leader"), F.min_by("component", order).alias("its_component")
+        )
+        apart = groups.join(leaders, "bucket").where("component != its_component")
+        found = keep(similar(apart.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()), "links")
+        links = found if links is None else links.union(found)
+        merged = components(links)
+        labelled = groups.drop("component").join(merged, "node", "left").withColumn(
+            "component", F.coalesce("component", "node")
+        )
+        several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        groups = keep(labelled.join(several.where("low < high").select("bucket"), "bucket"), "open-buckets")
+        if groups.isEmpty():
+            return merged
+    left, right = groups.alias("l"), groups.alias("r")
     rest = (
         left.join(right, F.col("l.bucket") == F.col("r.bucket"))
         .where("l.component < r.component")
         .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
         .distinct()
     )
-    return components(first.union(similar(rest)))
+    return components(links.union(similar(rest)))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
