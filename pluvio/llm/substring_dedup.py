@@ -21,12 +21,15 @@ PARAGRAPHS = pa.schema(
 SHINGLES = pa.schema([("digest", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
 
-#: Paragraphs of a bucket that all others are compared with, one after another.
-LEADERS = 5
+#: Paragraphs of a bucket that all others are compared with first.
+LEADERS = 3
+
+#: Words whose hashes each process remembers.
+word_hash = lru_cache(100_000)(xxhash.xxh64_intdigest)
 
 
 @lru_cache
-def tune_bands(similarity: float, recall: float = 0.99, background: float = 0.3, chance: float = 0.05) -> tuple[int, int]:
+def tune_bands(similarity: float, recall: float = 0.99, background: float = 0.4, chance: float = 0.05) -> tuple[int, int]:
     """Bands and rows per band: the fewest bands that find ``recall`` of the pairs at
     ``similarity`` while pairs at ``background`` meet with at most ``chance``."""
     fitting = (
@@ -38,23 +41,31 @@ def tune_bands(similarity: float, recall: float = 0.99, background: float = 0.3,
     return next(fitting)
 
 
+@lru_cache
+def band_factors(count: int) -> np.ndarray:
+    """Random odd factors, one for each hash function."""
+    return np.random.default_rng(11).integers(1, 1 << 63, size=count, dtype=np.uint64) | np.uint64(1)
+
+
 def shingle_hashes(text: str, width: int) -> np.ndarray:
     """Distinct hashes of a paragraph's word shingles; words are lower-cased and split at white space."""
-    words = np.fromiter((xxhash.xxh64_intdigest(w) for w in text.lower().split()), np.uint64)
+    words = np.fromiter(map(word_hash, text.lower().split()), np.uint64)
     count = max(1, len(words) - width + 1)
     mixed = np.zeros(count, np.uint64)
-    for i in range(min(width, len(words))):
-        mixed = (mixed ^ words[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    for i, factor in enumerate(band_factors(width)[: len(words)]):
+        mixed += words[i : i + count] * factor
+    mixed ^= mixed >> np.uint64(29)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
-def band_keys(shingles: np.ndarray, bands: int, rows: int) -> list[int]:
+def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One key per band, equal for two paragraphs if the band's minima are."""
-    seeds = np.random.default_rng(11).integers(1, 1 << 63, size=(bands * rows, 1), dtype=np.uint64) | np.uint64(1)
-    values = shingles[None, :] * seeds
-    minima = (values ^ (values >> np.uint64(32))).min(axis=1).astype("<u8").reshape(bands, rows)
-    return [xxhash.xxh64_intdigest(minima[i].tobytes(), i) - (1 << 63) for i in range(bands)]
+    factors = band_factors(bands * rows)
+    minima = (shingles[None, :] * factors[:, None]).min(axis=1)
+    mixed = (minima ^ (minima >> np.uint64(29))) * factors[::-1]
+    mixed ^= mixed >> np.uint64(32)
+    return (mixed.reshape(bands, rows).sum(axis=1) * factors[:bands]).view(np.int64)
 
 
 def paragraph_key(text: str) -> bytes:
@@ -117,9 +128,9 @@ def repeated_passages(
 def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int, similarity: float) -> DataFrame:
     """Components of similar paragraphs among those that share a band.
 
-    Each bucket's paragraphs are first compared with one of them, then those
-    still apart from it with another, and so on; only what is apart after
-    ``LEADERS`` turns is compared pair by pair.
+    All paragraphs of a bucket are first compared with ``LEADERS`` of them, and
+    the similar ones merged; then only those of different components are
+    compared pair by pair.
     """
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -152,23 +163,18 @@ def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int,
         shared = F.size(F.array_intersect("x", "y"))
         return sides.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
-    groups, links = met.select("node", "bucket", F.col("node").alias("component")), None
-    for turn in range(LEADERS):
-        order = F.xxhash64("node", F.lit(turn))
-        leaders = groups.groupBy("bucket").agg(
-            F.min_by("node", order).alias("leader"), F.min_by("component", order).alias("its_component")
-        )
-        apart = groups.join(leaders, "bucket").where("component != its_component")
-        found = keep(similar(apart.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()), "links")
-        links = found if links is None else links.union(found)
-        merged = components(links)
-        labelled = groups.drop("component").join(merged, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        groups = keep(labelled.join(several.where("low < high").select("bucket"), "bucket"), "open-buckets")
-        if groups.isEmpty():
-            return merged
+    orders = [F.min_by("node", F.xxhash64("node", F.lit(turn))) for turn in range(LEADERS)]
+    leaders = met.groupBy("bucket").agg(F.array_distinct(F.array(*orders)).alias("leaders"))
+    led = met.join(leaders, "bucket").select("node", F.explode("leaders").alias("leader")).where("node != leader")
+    links = keep(similar(led.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()), "links")
+    merged = components(links)
+    labelled = met.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = labelled.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
+    )
+    groups = keep(labelled.join(several.where("low < high AND members > 2").select("bucket"), "bucket"), "open-buckets")
+    if groups.isEmpty():
+        return merged
     left, right = groups.alias("l"), groups.alias("r")
     rest = (
         left.join(right, F.col("l.bucket") == F.col("r.bucket"))
