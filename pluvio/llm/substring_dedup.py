@@ -1,4 +1,8 @@
-"""Repeated passages: paragraphs found by MinHash banding, verified, clustered and cut out."""
+"""Repeated passages: similar paragraphs, then equal runs of words anywhere, cut out of all but one place.
+
+Paragraphs are found by MinHash banding, verified and clustered.  Passages that are set
+into other text or run over several lines are found by their words (``word_runs``).
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pluvio.llm.common import join_ids, keep, map_texts, texts_of
 from pluvio.llm.components import components
+from pluvio.llm.word_runs import cut_runs, repeated_runs, word_hashes
 
 PARAGRAPHS = pa.schema(
     [("doc_id", pa.int64()), ("line", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))]
@@ -24,9 +28,6 @@ SHINGLES = pa.schema([("digest", pa.binary()), ("shingles", pa.list_(pa.int64())
 #: Paragraphs of a bucket that all others are compared with first.
 LEADERS = 3
 
-#: Words whose hashes each process remembers.
-word_hash = lru_cache(100_000)(xxhash.xxh64_intdigest)
-
 
 @lru_cache
 def tune_bands(similarity: float, recall: float = 0.99, background: float = 0.4, chance: float = 0.05) -> tuple[int, int]:
@@ -49,7 +50,7 @@ def band_factors(count: int) -> np.ndarray:
 
 def shingle_hashes(text: str, width: int) -> np.ndarray:
     """Distinct hashes of a paragraph's word shingles; words are lower-cased and split at white space."""
-    words = np.fromiter(map(word_hash, text.lower().split()), np.uint64)
+    words = word_hashes(text)
     count = max(1, len(words) - width + 1)
     mixed = np.zeros(count, np.uint64)
     for i, factor in enumerate(band_factors(width)[: len(words)]):
@@ -188,30 +189,41 @@ def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int,
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with repeated passages cut out of their texts; all columns stay.
 
-    Adds no column and drops no document; a document whose passages were all
-    cut keeps an empty text.  Null texts, short lines and rows without an id
-    pass unchanged.  ``options`` are those of ``repeated_passages``.
+    A passage is a paragraph similar to an earlier one, or a run of words that an
+    earlier place holds, inside a line or across several.  Adds no column and
+    drops no document; a document whose passages were all cut keeps an empty
+    text.  Null texts, short passages and rows without an id pass unchanged.
+    ``options`` are those of ``repeated_passages``.
     """
-    return _cut(docs, repeated_passages(docs, id_col=id_col, text_col=text_col, **options), id_col, text_col).drop(CUT, KEPT)
+    return _cut(docs, id_col, text_col, **options).drop(*CUT_COLUMNS)
 
 
 #: Columns that tell what was cut, named so that they do not meet the documents' own.
-CUT, KEPT = "__cut_lines", "__kept_in"
+CUT_COLUMNS = CUT, KEPT, RUNS, RUNS_KEPT = "__cut_lines", "__kept_in", "__cut_runs", "__runs_kept_in"
 
 
-def _cut(docs: DataFrame, repeated: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _cut(docs: DataFrame, id_col: str, text_col: str, least_words: int = 50, **options) -> DataFrame:
+    """Cut similar paragraphs, then the runs that repeat in what is left, so that one copy of each stays."""
+    repeated = repeated_passages(docs, least_words, id_col=id_col, text_col=text_col, **options)
     lines = repeated.groupBy("doc_id").agg(
         F.collect_set("line").alias(CUT), F.array_sort(F.collect_set("kept_in")).alias(KEPT)
     )
     marked = join_ids(docs, keep(lines, "cuts"), "left", id_col)
     kept = F.filter(F.split(text_col, "\n", -1), lambda p, i: ~F.array_contains(CUT, i.cast("long")))
-    return marked.withColumn(text_col, F.when(F.col(CUT).isNull(), F.col(text_col)).otherwise(F.concat_ws("\n", kept)))
+    left = marked.withColumn(text_col, F.when(F.col(CUT).isNull(), F.col(text_col)).otherwise(F.concat_ws("\n", kept)))
+    runs = repeated_runs(texts_of(left, id_col, text_col), least_words).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end")).alias(RUNS), F.flatten(F.collect_list("kept_in")).alias(RUNS_KEPT)
+    )
+    marked = join_ids(left, keep(runs, "run-cuts"), "left", id_col)
+    return marked.withColumn(text_col, cut_runs(F.col(text_col), F.col(RUNS)))
 
 
 def deduplicated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row per document: doc_id, text without repeated passages, how many were cut, and
     the documents that keep them (null where nothing was cut)."""
-    texts = texts_of(docs, id_col, text_col)
-    return _cut(texts, repeated_passages(texts, **options), "doc_id", "text").select(
-        "doc_id", "text", F.coalesce(F.size(CUT), F.lit(0)).alias("passages_cut"), F.col(KEPT).alias("kept_in")
+    cuts = [F.coalesce(F.size(c), F.lit(0)) for c in (CUT, RUNS)]
+    keepers = F.array_sort(F.array_union(*(F.coalesce(c, F.array().cast("array<bigint>")) for c in (KEPT, RUNS_KEPT))))
+    return _cut(texts_of(docs, id_col, text_col), "doc_id", "text", **options).select(
+        "doc_id", "text", sum(cuts[1:], cuts[0]).alias("passages_cut"),
+        F.when(F.size(keepers) > 0, keepers).alias("kept_in"),
     )

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from pluvio.llm.substring_dedup import repeated_passages, shingle_hashes
+from pluvio.llm.substring_dedup import deduplicated_texts, repeated_passages, shingle_hashes
+from pluvio.llm.word_runs import repeated_runs
 
 
 def shingles(text):
@@ -38,3 +39,43 @@ def test_crowded_groups_give_the_clusters_of_all_pairs(spark, changes):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.kept_in for r in repeated_passages(docs).collect()}
     assert found == {i: r for i, r in enumerate(root) if i != r}
+
+
+def test_passages_inside_lines_and_across_lines_are_cut(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10_000)}" for _ in range(n))
+
+    inner, spread, short = words(52), [words(20), words(19), words(20)], words(49)
+    starts, ends = [words(90) for _ in range(6)], [words(80) for _ in range(6)]
+    rows = [
+        (1, f"{starts[0]} {inner} {ends[0]}"),
+        (2, "\n".join([starts[1], *spread, ends[1]])),
+        (3, f"{starts[2]} {inner.upper()} {ends[2]}"),
+        (4, "\n".join([starts[3], *spread, ends[3]])),
+        (5, f"{starts[4]} {' '.join(spread)}\n{ends[4]} {short}"),
+        (6, f"{short} {starts[5]}\n{inner}\n{inner}"),
+    ]
+    found = {r.doc_id: r for r in deduplicated_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].text for i in (1, 2)] == [rows[0][1], rows[1][1]]
+    assert found[3].text == f"{starts[2]} {ends[2]}" and found[3].kept_in == [1] and found[3].passages_cut == 1
+    assert found[4].text == f"{starts[3]}\n{ends[3]}" and found[4].kept_in == [2]
+    assert found[5].text == f"{starts[4]}\n{ends[4]} {short}"
+    assert found[6].text == f"{short} {starts[5]}"
+
+
+def test_runs_are_those_of_all_windows(spark):
+    rng = random.Random(9)
+    pool = [[f"w{rng.randrange(300)}" for _ in range(rng.randint(5, 40))] for _ in range(30)]
+    texts = [[w for _ in range(rng.randint(0, 12)) for w in rng.choice(pool)] for _ in range(60)] + [["same"] * 70, ["same"] * 30]
+    first, expected = {}, set()
+    for doc, words in enumerate(texts):
+        for at in range(len(words) - 19):
+            kept, place = first.setdefault(tuple(words[at : at + 20]), (doc, at))
+            if kept != doc or at - place >= 20:
+                expected |= {(doc, i) for i in range(at, at + 20)}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    runs = repeated_runs(docs, 20).collect()
+    covered = [(r.doc_id, i) for r in runs for i in range(r.start, r.end)]
+    assert len(covered) == len(set(covered)) and set(covered) == expected
