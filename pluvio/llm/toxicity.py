@@ -44,14 +44,13 @@ COST = 1e4
 REMEMBERED_WORDS = 200_000
 
 EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-SPELLED_OUT = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\S)")
+SPELLED_OUT = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){3,}(?!\w)")
 
 
 def words_of(text: str) -> set[str]:
     """Distinct words, lower-cased, without marks at their ends; spelled-out words are joined."""
     words = set(text.lower().split())
-    if sum(len(w) == 1 for w in words) > 3:
-        words.update(re.sub(r"\W|_", "", m) for m in SPELLED_OUT.findall(text.lower()))
+    words.update(re.sub(r"\W|_", "", m) for m in SPELLED_OUT.findall(text.lower()))
     return {w.strip(EDGES) for w in words}
 
 

@@ -8,7 +8,7 @@ import pytest
 from pluvio.llm.neighbours import nearest
 from pluvio.llm.quality import quality_scores
 from pluvio.llm.substring_dedup import deduplicated_texts, drop_repeated_passages, tune_bands
-from pluvio.llm.toxicity import drop_toxic, fit_toxicity, toxicity_scores
+from pluvio.llm.toxicity import drop_toxic, fit_toxicity, toxicity_scores, words_of
 from pluvio.llm.url_reputation import judge_urls, keep_allowed
 
 RNG = random.Random(7)
@@ -57,6 +57,13 @@ def test_toxic_words_are_found_with_gaps_and_inserted_letters(spark):
     assert fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int")) is None
 
 
+@pytest.mark.parametrize("mark", [" ", ".", "-", "_", "*"])
+def test_spelled_out_words_are_joined_in_any_text(mark):
+    for word in ("nitwit", "oooo", "kill"):
+        for text in ("you {} there", "you {}!", "({}), they said", "{}"):
+            assert word in words_of(text.format(mark.join(word)))
+
+
 def test_urls_follow_the_longest_rule_and_else_their_hosts(spark):
     urls = [
         ("http://a.Example.ORG/es/1", "a.example.org", "/es/1", "example.org/es/", "block"),
