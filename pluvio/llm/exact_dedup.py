@@ -69,10 +69,23 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those whose text another document keeps; all columns stay."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept").select("doc_id").distinct()
-    return join_ids(docs, keep(dropped, "dropped"), "left_anti", id_col)
+    """One row of each text: those whose text another document keeps go, and so do further
+    rows of the id that keeps it; all columns stay."""
+    copies = exact_duplicates(docs, id_col, text_col).where("group_size > 1").select("doc_id", "kept", "text_sha256")
+    copies = keep(copies, "copies")
+    dropped = copies.where("NOT kept").select("doc_id").distinct()
+    left = join_ids(docs, keep(dropped, "dropped"), "left_anti", id_col)
+    stored = copies.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
+    again = keep(stored.select("doc_id").distinct(), "stored-again")
+    if again.isEmpty():
+        return left
+    several = join_ids(left, again, "left_semi", id_col).withColumn(SAME, _ascii_lower(F.coalesce(text_col, F.lit(""))))
+    return join_ids(left, again, "left_anti", id_col).unionByName(several.dropDuplicates([id_col, SAME]).drop(SAME))
 
 
-def _ascii_lower(column: str) -> Column:
+#: The compared text, named so that it does not meet the documents' own columns.
+SAME = "__same_text"
+
+
+def _ascii_lower(column: str | Column) -> Column:
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

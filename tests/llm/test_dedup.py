@@ -58,6 +58,12 @@ def test_dropping_keeps_one_of_each_text_and_all_columns(docs):
     assert sorted(texts) == sorted({lowered(t) for t in TEXTS})
 
 
+def test_a_row_stored_twice_is_kept_once(spark):
+    rows = [(1, "a b"), (1, "A b"), (2, "c"), (3, "d"), (4, "d"), (4, "d"), (5, None), (5, ""), (None, "c"), (None, "c")]
+    left = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1, 2, 4, 5]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(none).count() == near_duplicates(none).count() == 0
