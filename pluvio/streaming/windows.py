@@ -14,20 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.operators.common import is_missing
-from pluvio.operators.timeseries import outage_runs
+from pluvio.operators.timeseries import SERIES, outage_runs
 from pluvio.schemas import MISSING_SENTINEL
 from pluvio.sources.lake import Lake
 
 HOUR_MS = 3_600_000
 
 
-def _accumulate(lake: Lake, raw: DataFrame, table: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Drain ``raw`` into ``table``, one reduced part per micro-batch."""
+def _accumulate(lake: Lake, raw: DataFrame, table: str, **reductions: Callable[[DataFrame, int], DataFrame]) -> None:
+    """Drain ``raw`` into the named tables in turn, one reduced part of each per micro-batch.
+
+    ``table`` names the stream's own progress.
+    """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        current = lake.current(table)
-        if current is None or current.props["batch"] < batch_id:
-            lake.append(table, reduce(batch), {"batch": batch_id})
+        for name, reduce in reductions.items():
+            current = lake.current(name)
+            if current is None or current.props["batch"] < batch_id:
+                lake.append(name, reduce(batch, batch_id), {"batch": batch_id})
 
     writer = raw.writeStream.option("checkpointLocation", f"{lake.root}/_streams/{table}").foreachBatch(add)
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -42,14 +46,14 @@ def stream_hourly_counts(lake: Lake, raw: DataFrame, lateness_ms: int = 6 * HOUR
     """
     hour = F.floor(F.col("event_time_ms") / HOUR_MS) * HOUR_MS
 
-    def counts(batch: DataFrame) -> DataFrame:
+    def counts(batch: DataFrame, _: int) -> DataFrame:
         return (
             batch.where("station_id IS NOT NULL AND event_time_ms IS NOT NULL")
             .groupBy("station_id", hour.alias("hour_start_ms"))
             .agg(F.count("*").alias("readings"), F.count_if(is_missing()).alias("missing"), F.max("event_time_ms").alias("latest"))
         )
 
-    _accumulate(lake, raw, "hourly_parts", counts)
+    _accumulate(lake, raw, "hourly_parts", hourly_parts=counts)
     parts = lake.read("hourly_parts")
     seen = parts.agg(F.max("latest")).scalar()
     return parts.groupBy("station_id", "hour_start_ms").agg(
@@ -60,16 +64,44 @@ def stream_hourly_counts(lake: Lake, raw: DataFrame, lateness_ms: int = 6 * HOUR
 def stream_outage_alerts(lake: Lake, raw: DataFrame, threshold: int = 4) -> DataFrame:
     """One alert per station, reading type and run of ``threshold`` or more missing reading times.
 
-    Each micro-batch is reduced to its distinct reading times.  A value that
-    arrives late ends or splits a run, and its alert with it.
+    Each micro-batch is reduced to its distinct reading times, and the alerts
+    that it raises or changes are appended to the table ``outage_alerts`` at
+    once (see ``current_alerts``).  A value that arrives late ends or splits a
+    run, and its alert with it.  The result is worked out from all reading times.
     """
 
-    def points(batch: DataFrame) -> DataFrame:
+    def points(batch: DataFrame, _: int) -> DataFrame:
         return (
             batch.where("station_id IS NOT NULL AND datatype IS NOT NULL AND event_time_ms IS NOT NULL")
             .groupBy("station_id", "datatype", "event_time_ms")
             .agg(F.when(F.bool_and(is_missing()), F.lit(MISSING_SENTINEL)).otherwise(0).cast("long").alias("value"))
         )
 
-    _accumulate(lake, raw, "reading_times", points)
+    def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        touched = batch.select(*SERIES).distinct()
+        runs = outage_runs(lake.read("reading_times").join(touched, SERIES, "left_semi"), threshold)
+        if lake.current("outage_alerts"):
+            said = _last_said(lake.read("outage_alerts")).join(touched, SERIES, "left_semi")
+            runs = runs.join(said, [*SERIES, "start_ms"], "full").where(
+                "NOT (end_ms <=> said.end_ms AND coalesce(points, 0) <=> said.points)"
+            )
+        return runs.select(
+            *SERIES, "start_ms", "end_ms", F.coalesce("points", F.lit(0)).alias("points"), F.lit(batch_id).cast("long").alias("batch")
+        )
+
+    _accumulate(lake, raw, "reading_times", reading_times=points, outage_alerts=alerts)
     return outage_runs(lake.read("reading_times"), threshold)
+
+
+def _last_said(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*SERIES, "start_ms").agg(
+        F.max_by(F.struct("end_ms", "points"), "batch").alias("said")
+    )
+
+
+def current_alerts(alerts: DataFrame) -> DataFrame:
+    """The alerts that hold after the last micro-batch, from the rows of ``outage_alerts``.
+
+    An appended alert with no points withdraws the one that began at its start.
+    """
+    return _last_said(alerts).select(*SERIES, "start_ms", "said.*").where("points > 0")

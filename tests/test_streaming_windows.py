@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio import queries as q
+from pluvio.operators.timeseries import outage_runs
 from pluvio.session import new_run_dir
 from pluvio.sources.lake import Lake
 from pluvio.sources.tables import read_table
 from pluvio.streaming.metrics import raw_stream
-from pluvio.streaming.windows import stream_hourly_counts, stream_outage_alerts
+from pluvio.streaming.windows import current_alerts, stream_hourly_counts, stream_outage_alerts
 
 from helpers import as_rows, duck
 
@@ -52,6 +53,17 @@ def test_a_folder_of_files_gives_what_one_file_gives(spark, data_root, shuffled,
     assert one.count() > 0 and as_rows(one.select(columns).collect()) == as_rows(many.select(columns).collect())
 
 
+def test_each_batch_raises_and_changes_its_alerts(spark, shuffled):
+    lake = Lake(spark, new_run_dir(spark, "live"))
+    stream_outage_alerts(lake, raw_stream(spark, f"{shuffled}/precip_raw.parquet", max_files=1))
+    numbers, counts = [v.number for v in lake.versions("reading_times")], []
+    for number in numbers:
+        raised = as_rows(current_alerts(lake.read_version("outage_alerts", number)).collect())
+        assert raised == as_rows(outage_runs(lake.read_version("reading_times", number), 4).collect())
+        counts.append(len(raised))
+    assert len(numbers) == 5 and any(counts[:-1]) and lake.read("outage_alerts").where("points = 0").count() > 0
+
+
 def test_alerts_match_outage_runs(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     got = {(r.station_id, r.datatype, r.start_ms): (r.end_ms, r.points)
