@@ -23,7 +23,7 @@ from pluvio.llm.common import join_ids, keep, map_texts, texts_of
 SCORES = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
 #: Labelled documents that the model is fitted on, at most, for each label.
-FIT_DOCUMENTS = 700
+FIT_DOCUMENTS = 1000
 
 #: Letters of a shared sequence, and the stretch of a word that it may span.
 LETTERS, SPAN = 3, 5
@@ -102,8 +102,8 @@ class Landmarks:
         All other words are less than ``NEAR`` to each landmark and count as zero.
         """
         near, mapped, size = [np.zeros(0, int)], [np.zeros((0, self.root.shape[1]))], len(self.codes)
-        for at in range(0, len(words), 2000):
-            some = words[at : at + 2000]
+        for at in range(0, len(words), 500):
+            some = words[at : at + 500]
             who, what, weight = sequences(some)
             column = np.searchsorted(self.codes, what).clip(max=size - 1)
             same = self.codes[column] == what
@@ -135,24 +135,25 @@ class ToxicWords:
         near, mapped = self.landmarks.map(words)
         number = dict(zip([words[i] for i in near], range(len(near))))
         del held, words
-        rows, labels = [], []
+        sentences = Counter()
         for side, label in ((toxic, 1.0), (clean, -1.0)):
             for sentence in (s for t in side for s in re.split(r"[.!?\n]+", t) if s.strip()):
-                rows.append(mapped[[number[w] for w in words_of(sentence) if w in number]].sum(axis=0, dtype=np.float32))
-                labels.append(label)
-        self._machine(np.array(rows), np.array(labels))
+                sentences[label, tuple(sorted(number[w] for w in words_of(sentence) if w in number))] += 1
+        rows = np.array([mapped[list(held)].sum(axis=0, dtype=np.float32) for _, held in sentences])
+        self._machine(rows, np.array([label for label, _ in sentences]), np.array(list(sentences.values())))
         self.known: dict[str, float] = {}
         features = np.array([f for side in (toxic, clean) for t in side for f in self.strongest([t])])
         self.known.clear()
         self._calibrate(features, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
         return self
 
-    def _machine(self, rows: np.ndarray, labels: np.ndarray, cost: float = COST, steps: int = 20):
+    def _machine(self, rows: np.ndarray, labels: np.ndarray, times: np.ndarray, cost: float = COST, steps: int = 20):
         """A linear machine on the mapped sentences: squared hinge loss, both labels weighing the same.
 
+        Sentences with the same telling words are one row, which counts ``times`` times.
         Newton's method: solve for the sentences inside the margin until these stay the same.
         """
-        share = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels < 0).sum())) * cost
+        share = np.where(labels > 0, 0.5 / max(1, times[labels > 0].sum()), 0.5 / max(1, times[labels < 0].sum())) * cost * times
         x = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
         inside, normal = np.ones(len(x), bool), None
         for _ in range(steps):
