@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm import (
-    exact_dedup, neighbours, packing, prefix_bpe, quality, simhash, substring_dedup, token_files, toxicity, url_reputation,
+    decontamination, exact_dedup, neighbours, packing, prefix_bpe, quality, simhash, substring_dedup, token_files, toxicity, url_reputation,
 )
 from pluvio.sources.tables import table_path
 
@@ -87,3 +87,13 @@ def written_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack_documents(_read(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in passages of benchmark items, and in which."""
+    found = decontamination.benchmark_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", decontamination.covered_words("passages").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("items") > 0).alias("contaminated"),
+    )
