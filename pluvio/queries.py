@@ -14,7 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.operators import approx, checks, dedup, flags, increments, metrics, profile, storage, timeseries
+from pluvio.operators import approx, checks, dedup, flags, increments, metrics, profile, rainfall, storage, timeseries
 from pluvio.plans import incremental as incremental_job
 from pluvio.plans import ingest as ingest_job
 from pluvio.plans import maintenance
@@ -234,6 +234,18 @@ def rolling_day_missing_share(spark, data_dir):
     return timeseries.rolling_day_missing_share(_raw(spark, data_dir))
 
 
+def storm_events(spark, data_dir):
+    """Each station's storms: start, end, wet readings, total rain and peak."""
+    ensure_utc(spark)
+    return rainfall.storm_events(read_table(spark, data_dir, "live_readings"))
+
+
+def peak_rainfall_by_duration(spark, data_dir):
+    """Per station, the most rain within any 15 minutes, 1, 3, 6, 12 and 24 hours."""
+    ensure_utc(spark)
+    return rainfall.peak_rainfall(read_table(spark, data_dir, "live_readings"))
+
+
 def approx_distinct_stations_per_day(spark, data_dir):
     """Estimated distinct stations per UTC day of readings."""
     return approx.distinct_stations_per_day(_raw(spark, data_dir))

@@ -23,6 +23,8 @@ PRECIP_RAW = T.StructType(
     ]
 )
 
+LIVE_READINGS = T.StructType([f for f in PRECIP_RAW.fields if f.name != "source_record"])
+
 STATION_METRICS = T.StructType(
     [
         T.StructField("station_id", T.StringType()),
@@ -104,6 +106,7 @@ QUARANTINED_RECORDS = T.StructType(
 
 TABLES = {
     "precip_raw": PRECIP_RAW,
+    "live_readings": LIVE_READINGS,
     "station_missing_metrics": STATION_METRICS,
     "job_watermarks": JOB_WATERMARKS,
     "api_pages": API_PAGES,

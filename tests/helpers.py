@@ -3,7 +3,7 @@ import math
 import duckdb
 
 TABLES = ["api_pages", "precip_raw", "station_missing_metrics", "job_watermarks",
-          "table_snapshots", "snapshot_files", "storage_files"]
+          "table_snapshots", "snapshot_files", "storage_files", "live_readings"]
 
 
 def norm(v):

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from pluvio import queries as q
-from pluvio.operators import checks, dedup, flags, increments, metrics, profile, storage, timeseries
+from pluvio.operators import checks, dedup, flags, increments, metrics, profile, rainfall, storage, timeseries
 from pluvio.sources import pages
 
 from helpers import as_rows, duck
@@ -43,6 +43,8 @@ CASES = [
     (q.outage_runs, timeseries.OUTAGE_RUNS_SQL),
     (q.longest_reporting_gap, timeseries.LONGEST_GAP_SQL),
     (q.rolling_day_missing_share, timeseries.ROLLING_DAY_MISSING_SHARE_SQL),
+    (q.storm_events, rainfall.STORM_EVENTS_SQL),
+    (q.peak_rainfall_by_duration, rainfall.PEAK_RAINFALL_SQL),
     (q.metrics_cursor, increments.CURSOR_SQL),
     (q.metrics_backlog, increments.BACKLOG_SQL),
     (q.metrics_delta, increments.METRICS_DELTA_SQL),
