@@ -10,6 +10,7 @@ so no increment is counted twice or lost.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -26,6 +27,7 @@ class IncrementalReport:
     hi: int
     stations: int
     published: bool
+    rows: int = 0
 
 
 def _scalar(df: DataFrame) -> int:
@@ -64,9 +66,12 @@ def read_cursor(lake: Lake, job_name: str = METRICS_JOB) -> int:
 
 
 def run_incremental(lake: Lake, run_ms: int | None = None, job_name: str = METRICS_JOB,
-                    stop_after_metrics: bool = False) -> IncrementalReport:
+                    stop_after_metrics: bool = False,
+                    record: Callable[[int], dict[str, dict]] = lambda rows: {}) -> IncrementalReport:
     """Add raw rows ingested after the cursor to the stored counters, then advance the cursor.
 
+    ``record`` says what the new metrics version notes for its writers, from the number of counted rows.
+
     Only ``lo`` and ``hi`` reach the driver.  When nothing is new the tables
     stay as they are; when rows are new but none has a station, only the
     cursor moves.
@@ -79,7 +84,9 @@ def run_incremental(lake: Lake, run_ms: int | None = None, job_name: str = METRI
     if hi <= lo:
         return IncrementalReport(lo, hi, 0, False)
     obs = Observation("increment")
-    inc = increment_counts(raw, F.lit(lo), F.lit(hi)).observe(obs, F.count(F.lit(1)).alias("stations"))
+    inc = increment_counts(raw, F.lit(lo), F.lit(hi)).observe(
+        obs, F.count(F.lit(1)).alias("stations"), F.sum("total_new").alias("rows")
+    )
     new = apply_increment(lake.read("station_missing_metrics"), inc, run_ms)
     # One pass: the increment is aggregated while the new metrics are written.
     path = lake.write_data("station_missing_metrics", new)
@@ -87,8 +94,8 @@ def run_incremental(lake: Lake, run_ms: int | None = None, job_name: str = METRI
     if stations == 0:
         write_cursor(lake, hi, None, job_name, run_ms)
         return IncrementalReport(lo, hi, 0, False)
-    version = lake.commit("station_missing_metrics", [path], {"cursor": hi, "lo": lo})
-    if stop_after_metrics:
-        return IncrementalReport(lo, hi, stations, True)
-    write_cursor(lake, hi, version.number, job_name, run_ms)
-    return IncrementalReport(lo, hi, stations, True)
+    rows = int(obs.get["rows"])
+    version = lake.commit("station_missing_metrics", [path], {"cursor": hi, "lo": lo}, record(rows))
+    if not stop_after_metrics:
+        write_cursor(lake, hi, version.number, job_name, run_ms)
+    return IncrementalReport(lo, hi, stations, True, rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators.records import checked
 from pluvio.sources.lake import Lake
-from pluvio.sources.pages import land_records, page_index
+from pluvio.sources.pages import land_records, page_index, run_walks
 
 
 @dataclass
@@ -22,6 +22,7 @@ class IngestReport:
     raw_version: int | None
     appended_path: str | None
     per_run: DataFrame | None = None
+    failed_runs: DataFrame | None = None
 
 
 def next_ingestion_stamp(raw: DataFrame | int, now_ms: int | None = None) -> int:
@@ -37,14 +38,22 @@ def next_ingestion_stamp(raw: DataFrame | int, now_ms: int | None = None) -> int
 def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> IngestReport:
     """Land, validate and normalise the records of completed runs; append the valid ones.
 
+    Runs ingested before are passed over, so the same pages can be given again.
     One pass over the landed records writes every checked record once,
     partitioned by validity: the valid half becomes the raw table's new
     data, the rejected half the ``quarantined_records`` table, and an
     observation counts both during the same write.  Nothing is committed to
     the raw table when no record is valid.
     """
+    acknowledge_runs(lake)
     stamp = next_ingestion_stamp(lake.high_mark("precip_raw"), now_ms)
-    records = checked(land_records(pages, index=page_index(pages)))
+    index = page_index(pages)
+    days = pages.groupBy("run_id").agg(F.to_date(F.max("fetched_at")).alias("run_day"))
+    walks = run_walks(pages, index).join(days, "run_id", "left")
+    if lake.current("ingested_runs"):
+        walks = walks.join(lake.read("ingested_runs"), "run_id", "left_anti")
+    walks = walks.checkpoint(eager=True)
+    records = checked(land_records(pages, walks, index))
     valid = F.size("reasons") == 0
     staged = records.select(
         *[F.when(valid, F.col(c)).alias(c) for c in ("station_id", "datatype", "value", "event_time_ms", "attributes")],
@@ -59,28 +68,40 @@ def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> Ing
     target = lake.write_data("ingest_batches", staged, partition_by=["is_valid"])
     counts = obs.get
     fetched, ingested = int(counts.get("fetched", 0) or 0), int(counts.get("ingested", 0) or 0)
-    version = None
-    if ingested > 0:
-        path = f"{target}/is_valid=true"
-        version = lake.commit(
-            "precip_raw", lake.paths("precip_raw") + [path], {"ingestion_ts": stamp, "high_mark": stamp}
-        ).number
-    if fetched > ingested:
-        lake.commit("quarantined_records", lake.paths("quarantined_records") + [f"{target}/is_valid=false"])
     # Per-run counts come from the written folder: only run ids and the partition column are read.
     per_run = lake.spark.read.parquet(target).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count_if("is_valid").cast("bigint").alias("ingested"),
         F.count_if(~F.col("is_valid")).cast("bigint").alias("invalid"),
     ) if fetched else None
+    runs = walks.where("completed").select("run_id", "run_day", F.lit(stamp).cast("bigint").alias("ingestion_ts"))
+    runs = runs.join(per_run.drop("fetched"), "run_id", "left") if fetched else runs.withColumns({"ingested": F.lit(0), "invalid": F.lit(0)})
+    step = {"runs": lake.write_data("ingested_runs", runs.fillna(0, ["ingested", "invalid"]))}
+    version = None
+    if ingested > 0:
+        props = {"ingestion_ts": stamp, "high_mark": stamp}
+        version = lake.append_folder("precip_raw", f"{target}/is_valid=true", props, {"ingest": step}).number
+    acknowledge_runs(lake, step)
+    if fetched > ingested:
+        lake.append_folder("quarantined_records", f"{target}/is_valid=false")
     return IngestReport(fetched, ingested, fetched - ingested, stamp, version,
-                        f"{target}/is_valid=true" if version else None, per_run)
+                        f"{target}/is_valid=true" if version else None, per_run,
+                        walks.where("NOT completed").select("run_id", "run_day"))
+
+
+def acknowledge_runs(lake: Lake, step: dict | None = None) -> None:
+    """Add a load's runs to ``ingested_runs``; by default those of the raw table's last load.
+
+    The raw table names the runs of a load in the version that adds their
+    records.  If a job stopped right after it, the next one makes up for the list.
+    """
+    step = step or lake.last_step("precip_raw", "ingest")
+    if step and lake.last_step("ingested_runs", "ingest") != step:
+        lake.append_folder("ingested_runs", step["runs"], writers={"ingest": step})
 
 
 def run_counts(pages: DataFrame) -> DataFrame:
     """Per fetch run: completed, pages walked, records fetched, ingested and rejected."""
-    from pluvio.sources.pages import page_index, run_walks
-
     index = page_index(pages)
     walks = run_walks(pages, index)
     recs = checked(land_records(pages, walks, index)).groupBy("run_id").agg(

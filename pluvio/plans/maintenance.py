@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import math
 import time
+import zlib
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.operators.storage import SMALL_FILE_BYTES, TARGET_FILE_BYTES, expired_versions, orphan_files
-from pluvio.schemas import DAY_MS
-from pluvio.sources.lake import Lake
+from pluvio.schemas import DAY_MS, SNAPSHOT_FILES, STORAGE_FILES, TABLE_SNAPSHOTS
+from pluvio.sources.lake import Lake, Version
 
 
 @dataclass
@@ -45,10 +48,14 @@ def expire_versions(lake: Lake, as_of_ms: int, retention_ms: int = DAY_MS,
 
 
 def remove_orphan_files(lake: Lake, as_of_ms: int, retention_ms: int = DAY_MS,
-                        table_name: str | None = None) -> DataFrame:
-    """Remove unreferenced files older than the retention from the listing; return them."""
+                        table_name: str | None = None, references: Version | None = None) -> DataFrame:
+    """Remove unreferenced files older than the retention from the listing; return them.
+
+    ``references`` is the version of ``snapshot_files`` that counts (default: the current one).
+    """
     storage = lake.read("storage_files")
-    orphans = orphan_files(storage, lake.read("snapshot_files"), as_of_ms, retention_ms)
+    references = references or lake.current("snapshot_files")
+    orphans = orphan_files(storage, lake.read_files("snapshot_files", references), as_of_ms, retention_ms)
     if table_name is not None:
         orphans = orphans.where(F.col("table_name") == F.lit(table_name))
     orphans = orphans.checkpoint(eager=True)
@@ -60,27 +67,32 @@ def remove_orphan_files(lake: Lake, as_of_ms: int, retention_ms: int = DAY_MS,
 
 def compact_table(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
                   small_bytes: int = SMALL_FILE_BYTES) -> int:
-    """Rewrite the table's small data files into ceil(bytes / target) files.
+    """Rewrite the table's small data files into ceil(bytes / target) files, in each of its partitions.
 
-    Large files stay as they are.  ``coalesce`` merges input splits into the
-    planned number of tasks without a shuffle, so rows, their values and
-    their order within each input file are unchanged.  Returns the number of
-    files rewritten (0 when fewer than two are small).
+    Large files stay as they are, and so does a partition's only small one.  In a
+    table without partitions ``coalesce`` merges input splits into the planned
+    number of tasks without a shuffle, so rows, their values and their order
+    within each input file are unchanged.  Returns the number of files rewritten.
+    The new version keeps the properties of the one before.
     """
-    files = lake.data_files(name)
-    small = [(p, n) for p, n in files if n < small_bytes]
-    if len(small) < 2:
-        return 0
-    planned = max(1, math.ceil(sum(n for _, n in small) / target_bytes))
-    if planned >= len(small):
+    current = lake.current(name) or Version(0, lake.base_paths(name))
+    files, groups = lake.data_files(name), defaultdict(dict)
+    for path, size in files:
+        if size < small_bytes:
+            partition = tuple(part for part in path.split("/") if part.split("=")[0] in current.partitions)
+            groups[partition][path] = size
+    planned, chosen = 0, set()
+    for group in groups.values():
+        fewer = max(1, math.ceil(sum(group.values()) / target_bytes))
+        if fewer < len(group):
+            planned += fewer
+            chosen.update(group)
+    if not chosen:
         return 0
-    large = [p for p, n in files if n >= small_bytes]
-    rows = lake.spark.read.schema(lake.read(name).schema).parquet(*[p for p, _ in small])
-    new_dir = lake.write_data(name, rows.coalesce(planned))
-    current = lake.current(name)
-    carried = {"high_mark": current.props["high_mark"]} if current and "high_mark" in current.props else {}
-    lake.commit(name, large + [new_dir], {"operation": "replace", "rewritten_files": len(small), **carried})
-    return len(small)
+    rows = lake.read_files(name, current, sorted(chosen))
+    props = {**current.props, "operation": "replace", "rewritten_files": len(chosen)}
+    lake.rewrite(name, [p for p, _ in files if p not in chosen], rows.coalesce(planned), props)
+    return len(chosen)
 
 
 def run_steps(steps) -> list[StepResult]:
@@ -96,16 +108,49 @@ def run_steps(steps) -> list[StepResult]:
 
 def maintain(lake: Lake, table_name: str, lake_table: str, as_of_ms: int,
              retention_ms: int = DAY_MS) -> list[StepResult]:
-    """Expire versions, remove orphan files and compact one table, reporting each step."""
+    """Expire versions, remove orphan files and compact one table, reporting each step.
+
+    Orphans are judged by the references at the start: files that only a version
+    expired here holds are left to the next upkeep.
+    """
+    references = lake.current("snapshot_files") or Version(0, lake.base_paths("snapshot_files"))
     return run_steps(
         [
             ("expire_versions", lambda: expire_versions(lake, as_of_ms, retention_ms, table_name).count()),
-            ("remove_orphan_files", lambda: remove_orphan_files(lake, as_of_ms, retention_ms, table_name).count()),
+            ("remove_orphan_files",
+             lambda: remove_orphan_files(lake, as_of_ms, retention_ms, table_name, references).count()),
             ("compact_files", lambda: compact_table(lake, lake_table)),
         ]
     )
 
 
+def record_storage(lake: Lake, names: list[str]) -> None:
+    """Bring the storage metadata up to the lake's own tables ``names``.
+
+    Versions committed since the last call are added to ``table_snapshots`` and
+    ``snapshot_files``; ``storage_files`` becomes the present listing, without
+    files that upkeep has already given up.
+    """
+    create, listed = lake.spark.createDataFrame, cache(lake.list_files)
+    recorded = lake.last_step("table_snapshots", "record")
+    snapshots, references, stored = [], [], []
+    for name in names:
+        stored += [(path, name, size, changed) for path, size, changed in listed(f"{lake.root}/{name}/data")]
+        first = zlib.crc32(name.encode()) << 31
+        for version in lake.versions(name, after=recorded.get(name, 0)):
+            number, parent = first + version.number, first + version.number - 1 if version.number > 1 else None
+            operation = version.props.get("operation", "append")
+            snapshots.append((number, name, parent, version.committed_ms, operation))
+            references += [(number, path) for place in version.paths for path, _, _ in listed(place)]
+            recorded = {**recorded, name: version.number}
+    lake.append("snapshot_files", create(references, SNAPSHOT_FILES))
+    lake.append("table_snapshots", create(snapshots, TABLE_SNAPSHOTS), writers={"record": recorded})
+    listing = create(stored, STORAGE_FILES)
+    if lake.current("removed_files"):
+        listing = listing.join(lake.read("removed_files").select("file_path"), "file_path", "left_anti")
+    lake.replace("storage_files", listing)
+
+
 def steps_frame(lake: Lake, results: list[StepResult]) -> DataFrame:
     return lake.spark.createDataFrame(
         [(r.step, r.status, r.affected) for r in results], "step string, status string, affected bigint"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pluvio.operators.dedup import READING_KEY
 from pluvio.operators.records import checked
 from pluvio.plans.ingest import next_ingestion_stamp
+from pluvio.schemas import PRECIP_RAW
 from pluvio.sources.lake import Lake
 from pluvio.sources.pages import land_records, page_index
 
@@ -57,12 +58,11 @@ def merge_new_readings(lake: Lake, pages: DataFrame) -> DataFrame:
     candidates = lake.spark.read.parquet(staging)
     bounds = candidates.agg(F.min("event_time_ms"), F.max("event_time_ms")).first()
     if bounds[0] is None:
-        return lake.spark.createDataFrame([], lake.read("precip_raw").schema)
+        return lake.spark.createDataFrame([], PRECIP_RAW)
     rows = new_readings(candidates, lake.read("precip_raw"), stamp, (int(bounds[0]), int(bounds[1])))
     obs = Observation("merge")
     path = lake.write_data("precip_raw", rows.observe(obs, F.count(F.lit(1)).alias("inserted")))
-    raw_schema = lake.read("precip_raw").schema
     if int(obs.get.get("inserted", 0) or 0) > 0:
         props = {"operation": "merge", "ingestion_ts": stamp, "high_mark": stamp}
-        lake.commit("precip_raw", lake.paths("precip_raw") + [path], props)
-    return lake.spark.read.schema(raw_schema).parquet(path)
+        lake.append_folder("precip_raw", path, props)
+    return lake.spark.read.schema(PRECIP_RAW).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import approx, checks, dedup, flags, increments, metrics, profile, rainfall, storage, timeseries
+from pluvio.plans import daily, layout
 from pluvio.plans import incremental as incremental_job
 from pluvio.plans import ingest as ingest_job
 from pluvio.plans import maintenance
@@ -433,6 +434,25 @@ def end_to_end_run(spark, data_dir):
     return lake.read("station_missing_metrics")
 
 
+def daily_lake_runs(spark, data_dir):
+    """Run the whole job for each UTC day of fetch runs on one lake; return a row per day."""
+    lake = _lake(spark, data_dir, "daily")
+    daily.run_days(lake, read_pages(spark, data_dir))
+    return lake.read("daily_runs")
+
+
+def partition_raw_by_month(spark, data_dir):
+    """Rewrite the raw table partitioned by year and month of the reading; return it, read back."""
+    lake = _lake(spark, data_dir, "by-month")
+    layout.partition_by_month(lake)
+    return lake.read("precip_raw")
+
+
+def merge_station_variants(spark, data_dir):
+    """Put station ids that differ only in writing under one id; return the merged metrics."""
+    return layout.merge_station_variants(_lake(spark, data_dir, "merge-stations"))
+
+
 # -- streaming -----------------------------------------------------------------
 
 def streaming_missing_metrics(spark, data_dir):

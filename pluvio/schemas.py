@@ -104,6 +104,31 @@ QUARANTINED_RECORDS = T.StructType(
     ]
 )
 
+#: Fetch runs whose records are in the raw table, with the UTC day each run ended.
+INGESTED_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("run_day", T.DateType()),
+        T.StructField("ingestion_ts", T.LongType()),
+        T.StructField("ingested", T.LongType()),
+        T.StructField("invalid", T.LongType()),
+    ]
+)
+
+#: What the daily job did for each UTC day.
+DAILY_RUNS = T.StructType(
+    [
+        T.StructField("run_day", T.DateType()),
+        T.StructField("completed_runs", T.LongType()),
+        T.StructField("failed_runs", T.LongType()),
+        T.StructField("ingested", T.LongType()),
+        T.StructField("invalid", T.LongType()),
+        T.StructField("raw_rows", T.LongType()),
+        T.StructField("counted_rows", T.LongType()),
+        T.StructField("stations", T.LongType()),
+    ]
+)
+
 TABLES = {
     "precip_raw": PRECIP_RAW,
     "live_readings": LIVE_READINGS,
@@ -114,4 +139,6 @@ TABLES = {
     "snapshot_files": SNAPSHOT_FILES,
     "storage_files": STORAGE_FILES,
     "quarantined_records": QUARANTINED_RECORDS,
+    "ingested_runs": INGESTED_RUNS,
+    "daily_runs": DAILY_RUNS,
 }

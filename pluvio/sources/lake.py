@@ -1,13 +1,22 @@
 """A versioned Parquet lake over a shared folder.
 
 Each table lives in ``<root>/<table>/``.  Data is written once into
-``data/<id>/`` folders and never rewritten in place.  A table version is a
+``data/load=<id>/`` folders and never rewritten in place.  A table version is a
 small manifest ``_versions/<n>.json`` listing the data folders that make up
 the table, plus free-form properties.  A replacing write lists one new
 folder; an append lists the previous folders plus the new one.  Readers take
 the highest manifest, so a version becomes visible only once its data is
 complete, and overwriting a table that the plan reads is never needed.
 
+A table may be partitioned by columns derived from its own, such as the month of
+a reading.  Later writes keep the partitioning, and a filter on these columns
+reads only the partitions it needs.
+
+Every manifest also carries what each repeating writer (a stream, a daily load)
+last did.  Later versions inherit it whoever writes them, so a writer can tell from
+the newest manifest alone whether its last step took effect: the record and the rows
+become visible together.
+
 A table without manifests reads its *base*: the given table of the same name
 in ``base_dir``.  This lets a job start from supplied tables and write its
 results next to them without touching the inputs.
@@ -21,9 +30,11 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvio.schemas import TABLES
 from pluvio.session import checkpoint_root
@@ -38,6 +49,10 @@ class Version:
     paths: list[str]
     props: dict = field(default_factory=dict)
     committed_ms: int = 0
+    #: What each repeating writer last did, by its name.
+    writers: dict[str, dict] = field(default_factory=dict)
+    #: Partition columns: name to (type, SQL expression).
+    partitions: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Lake:
@@ -48,77 +63,80 @@ class Lake:
         self.root = root.rstrip("/")
         self.base_dir = base_dir.rstrip("/") if base_dir else None
         checkpoint_root(spark)
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+    def _at(self, path: str):
+        """A Hadoop path and the file system that holds it; inputs may lie in another one than the lake."""
+        where = self._Path(path)
+        return where, where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- metadata ---------------------------------------------------------
     def _versions_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_versions"
 
     def _numbers(self, name: str) -> list[int]:
-        path = self._Path(self._versions_dir(name))
-        if not self._fs.exists(path):
+        path, fs = self._at(self._versions_dir(name))
+        if not fs.exists(path):
             return []
-        files = [status.getPath().getName() for status in self._fs.listStatus(path)]
+        files = [status.getPath().getName() for status in fs.listStatus(path)]
         return sorted(int(f[:-5]) for f in files if f.endswith(".json") and f[:-5].isdigit())
 
     def _version(self, name: str, number: int) -> Version:
-        return self._load_manifest(self._Path(f"{self._versions_dir(name)}/{number}.json"))
+        return Version(**self.get_json(f"{self._versions_dir(name)}/{number}.json"))
 
-    def versions(self, name: str) -> list[Version]:
-        """All committed versions of a table, oldest first."""
-        return [self._version(name, n) for n in self._numbers(name)]
+    def versions(self, name: str, after: int = 0) -> list[Version]:
+        """All committed versions of a table with a number above ``after``, oldest first."""
+        return [self._version(name, n) for n in self._numbers(name) if n > after]
 
     def current(self, name: str) -> Version | None:
         """The newest version; no older manifest is read."""
         numbers = self._numbers(name)
         return self._version(name, numbers[-1]) if numbers else None
 
-    def _read_text(self, path) -> str:
-        stream = self._fs.open(path)
+    def last_step(self, name: str, writer: str) -> dict:
+        """What ``writer`` last did to the table, empty if nothing."""
+        current = self.current(name)
+        return current.writers.get(writer, {}) if current else {}
+
+    def get_json(self, path: str) -> dict | None:
+        """A small JSON document stored under the lake, or None."""
+        where, fs = self._at(path)
+        if not fs.exists(where):
+            return None
+        java = self.spark.sparkContext._jvm.java.io
+        stream = fs.open(where)
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            return "".join(iter(reader.readLine, None))
+            reader = java.BufferedReader(java.InputStreamReader(stream, "UTF-8"))
+            return json.loads("".join(iter(reader.readLine, None)))
         finally:
             stream.close()
 
-    def _load_manifest(self, path) -> Version:
-        doc = json.loads(self._read_text(path))
-        return Version(doc["number"], doc["paths"], doc.get("props", {}), doc.get("committed_ms", 0))
-
-    def get_json(self, path: str) -> dict | None:
-        """A small JSON document stored under the lake (stream metadata), or None."""
-        p = self._Path(path)
-        return json.loads(self._read_text(p)) if self._fs.exists(p) else None
+    def _put_json(self, path: str, doc: dict) -> None:
+        """Store a document; fails if one is already there."""
+        where, fs = self._at(path)
+        out = fs.create(where, False)
+        try:
+            out.write(bytearray(json.dumps(doc).encode("utf-8")))
+        finally:
+            out.close()
 
     def put_json_once(self, path: str, doc: dict) -> dict:
         """Store ``doc`` at ``path`` unless a document is already there; return the stored one."""
         existing = self.get_json(path)
         if existing is not None:
             return existing
-        out = self._fs.create(self._Path(path), False)
-        try:
-            out.write(bytearray(json.dumps(doc).encode("utf-8")))
-        finally:
-            out.close()
+        self._put_json(path, doc)
         return doc
 
-    def commit(self, name: str, paths: list[str], props: dict | None = None) -> Version:
-        cur = self.current(name)
-        number = cur.number + 1 if cur else 1
-        version = Version(number, paths, props or {}, int(time.time() * 1000))
-        doc = json.dumps(
-            {"number": number, "paths": paths, "props": version.props, "committed_ms": version.committed_ms}
+    def commit(self, name: str, paths: list[str], props: dict | None = None, writers: dict[str, dict] | None = None,
+               partitions: dict[str, list[str]] | None = None) -> Version:
+        """Make ``paths`` the table's content; fails if another writer took the version number."""
+        current = self.current(name) or Version(0, [])
+        version = Version(
+            current.number + 1, paths, props or {}, int(time.time() * 1000), {**current.writers, **(writers or {})},
+            current.partitions if partitions is None else partitions,
         )
-        # create(..., overwrite=False) fails if another writer took the number.
-        out = self._fs.create(self._Path(f"{self._versions_dir(name)}/{number}.json"), False)
-        try:
-            out.write(bytearray(doc.encode("utf-8")))
-        finally:
-            out.close()
+        self._put_json(f"{self._versions_dir(name)}/{version.number}.json", asdict(version))
         return version
 
     # -- data -------------------------------------------------------------
@@ -126,7 +144,8 @@ class Lake:
         if self.base_dir is None:
             return []
         path = table_path(self.base_dir, name)
-        return [path] if self._fs.exists(self._Path(path)) else []
+        where, fs = self._at(path)
+        return [path] if fs.exists(where) else []
 
     def paths(self, name: str) -> list[str]:
         cur = self.current(name)
@@ -134,30 +153,35 @@ class Lake:
 
     def read_version(self, name: str, number: int) -> DataFrame:
         """The rows of one committed version (0 is the base table)."""
-        if number == 0:
-            paths = self.base_paths(name)
-        else:
-            paths = next(v.paths for v in self.versions(name) if v.number == number)
-        schema = TABLES.get(name)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths) if schema else self.spark.read.parquet(*paths)
+        return self.read_files(name, self._version(name, number) if number else None)
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows, read with its declared schema."""
+        return self.read_files(name, self.current(name))
+
+    def read_files(self, name: str, version: Version | None, paths: list[str] | None = None) -> DataFrame:
+        """Some files or folders of a version (all, if not named); without a version, of the base table."""
+        paths = paths or (version.paths if version else self.base_paths(name))
         schema = TABLES.get(name)
-        paths = self.paths(name)
-        if schema is None:
-            # Tables this library writes itself carry their schema in the files.
-            return self.spark.read.parquet(*paths)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read
+        if version and version.partitions:
+            reader = reader.option("basePath", f"{self.root}/{name}/data")
+            if schema is not None:
+                schema = T.StructType(list(schema.fields))
+                for column, (kind, _) in version.partitions.items():
+                    schema.add(column, kind)
+        if schema is not None:
+            if not paths:
+                return self.spark.createDataFrame([], schema)
+            reader = reader.schema(schema)
+        # Tables without a declared schema carry it in their files.
+        rows = reader.parquet(*paths)
+        return rows.drop("load") if version and version.partitions else rows
 
     def write_data(self, name: str, df: DataFrame, num_files: int | None = None,
                    partition_by: list[str] | None = None) -> str:
         """Write ``df`` into a new data folder of the table; nothing is committed yet."""
-        target = f"{self.root}/{name}/data/{int(time.time() * 1000)}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.root}/{name}/data/load={int(time.time() * 1000)}-{uuid.uuid4().hex[:12]}"
         if num_files is not None:
             df = df.repartition(num_files)
         writer = df.write.mode("errorifexists")
@@ -166,21 +190,46 @@ class Lake:
         writer.parquet(target)
         return target
 
-    def replace(self, name: str, df: DataFrame, props: dict | None = None, num_files: int | None = None) -> Version:
-        """Write ``df`` as the table's whole content in a new version."""
+    def _write(self, name: str, df: DataFrame, partitions: dict[str, list[str]], num_files: int | None = None) -> str:
+        """Write rows the way the table is laid out; a large partition gets several files."""
         df = df.select([f.name for f in TABLES[name].fields]) if name in TABLES else df
-        return self.commit(name, [self.write_data(name, df, num_files)], props)
+        if not partitions:
+            return self.write_data(name, df, num_files)
+        df = df.withColumns({column: F.expr(value).cast(kind) for column, (kind, value) in partitions.items()})
+        return self.write_data(name, df.hint("rebalance", *partitions), partition_by=list(partitions))
+
+    def _partitions(self, name: str) -> dict[str, list[str]]:
+        current = self.current(name)
+        return current.partitions if current else {}
+
+    def replace(self, name: str, df: DataFrame, props: dict | None = None, num_files: int | None = None,
+                writers: dict[str, dict] | None = None, partitions: dict[str, list[str]] | None = None) -> Version:
+        """Write ``df`` as the table's whole content in a new version.
+
+        ``partitions`` (column to type and SQL expression) changes how the table is partitioned.
+        """
+        partitions = self._partitions(name) if partitions is None else partitions
+        return self.commit(name, [self._write(name, df, partitions, num_files)], props, writers, partitions)
 
-    def append(self, name: str, df: DataFrame, props: dict | None = None) -> Version:
+    def append(self, name: str, df: DataFrame, props: dict | None = None,
+               writers: dict[str, dict] | None = None) -> Version:
         """Add ``df``'s rows to the table in a new version."""
-        df = df.select([f.name for f in TABLES[name].fields]) if name in TABLES else df
         previous = self.paths(name)
-        return self.commit(name, previous + [self.write_data(name, df)], props)
+        return self.commit(name, previous + [self._write(name, df, self._partitions(name))], props, writers)
+
+    def rewrite(self, name: str, kept: list[str], rows: DataFrame, props: dict | None = None) -> Version:
+        """Replace all files but ``kept`` by ``rows`` in a new version."""
+        return self.commit(name, kept + [self._write(name, rows, self._partitions(name))], props)
+
+    def append_folder(self, name: str, path: str, props: dict | None = None,
+                      writers: dict[str, dict] | None = None) -> Version:
+        """Add the rows of a folder already written: as it is, or sorted into the table's partitions."""
+        if self._partitions(name):
+            return self.append(name, self.spark.read.schema(TABLES[name]).parquet(path), props, writers)
+        return self.commit(name, self.paths(name) + [path], props, writers)
 
     def delete_where(self, name: str, condition, props: dict | None = None) -> Version:
         """Remove rows where ``condition`` is true (rows where it is NULL stay), as a new version."""
-        from pyspark.sql import functions as F
-
         keep = self.read(name).where(~F.coalesce(condition, F.lit(False)))
         return self.replace(name, keep, props)
 
@@ -199,8 +248,6 @@ class Lake:
         (``high_mark``); when the current version carries it, no data is
         read.  Otherwise it is computed with one aggregation over the column.
         """
-        from pyspark.sql import functions as F
-
         cur = self.current(name)
         if cur is not None and "high_mark" in cur.props:
             return int(cur.props["high_mark"])
@@ -209,13 +256,16 @@ class Lake:
 
     def data_files(self, name: str) -> list[tuple[str, int]]:
         """(path, bytes) of every Parquet data file in the current version."""
-        out = []
-        for p in self.paths(name):
-            path = self._Path(p)
-            status = self._fs.getFileStatus(path)
-            entries = [status] if status.isFile() else self._fs.listStatus(path)
-            for st in entries:
-                fname = st.getPath().getName()
-                if st.isFile() and not fname.startswith(("_", ".")):
-                    out.append((st.getPath().toString(), st.getLen()))
-        return out
+        return [(path, size) for place in self.paths(name) for path, size, _ in self.list_files(place)]
+
+    def list_files(self, place: str) -> list[tuple[str, int, int]]:
+        """(path, bytes, modified) of a data file, or of all data files in and below a folder."""
+        where, fs = self._at(place)
+        if not fs.exists(where):
+            return []
+        found, files = [], fs.listFiles(where, True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return found

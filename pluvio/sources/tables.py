@@ -23,13 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read fetched API pages, adding ``page_row``: the physical row's identity.
+    """Read fetched API pages with their physical rows' identity."""
+    return with_page_row(read_table(spark, data_dir, "api_pages"))
 
-    Logged copies of one request share a ``fetch_id``; ``page_row`` (file and
-    row index) lets the landing step keep exactly one copy without shuffling
-    page bodies.
+
+def with_page_row(pages: DataFrame) -> DataFrame:
+    """Add ``page_row``, the identity (file and row index) of a row read from Parquet.
+
+    Logged copies of one request share a ``fetch_id``; ``page_row`` lets the
+    landing step keep exactly one copy without shuffling page bodies.
     """
-    df = read_table(spark, data_dir, "api_pages")
-    return df.selectExpr(
-        "*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS page_row"
-    )
+    return pages.selectExpr("*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS page_row")

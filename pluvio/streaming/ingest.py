@@ -1,9 +1,9 @@
 """Ingest fetched pages continuously as they land.
 
 Each micro-batch appends its page rows to the ``landed_pages`` lake table,
-recomputes which fetch runs have a complete walk over everything landed so
-far, and ingests the runs that completed and were not ingested before.  The
-batch id is recorded in every manifest it writes, so a batch replayed after a
+recomputes which of their fetch runs have a complete walk over everything landed so
+far, and ingests the runs that completed and were not ingested before.  Each
+table carries the last batch written to it, so a batch replayed after a
 failure skips the writes it already made: no record is lost or appended
 twice.  A run whose walk never completes is never ingested.
 """
@@ -11,72 +11,77 @@ twice.  A run whose walk never completes is never ingested.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.operators.records import checked, valid_rows
-from pluvio.schemas import API_PAGES, PRECIP_RAW
+from pluvio.schemas import API_PAGES, INGESTED_RUNS, PRECIP_RAW
 from pluvio.sources.lake import Lake
 from pluvio.sources.pages import land_records, page_metadata, run_walks
+from pluvio.sources.tables import with_page_row
 
 
-def _done_batches(lake: Lake, name: str) -> set[int]:
-    return {v.props["batch"] for v in lake.versions(name) if "batch" in v.props}
-
-
-def _with_row_key(df: DataFrame) -> DataFrame:
-    return df.selectExpr("*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS page_row")
+STREAM = "page-stream"
 
 
 def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Land one micro-batch of pages and ingest the runs it completes.
 
-    Work per batch is bounded by the batch, not by everything landed so far:
+    Work per batch is bounded by the runs it touches, not by everything landed so far:
 
     * the batch's pages are appended to ``landed_pages`` and only they are
       parsed, their per-page metadata appended to ``page_index``;
-    * the walk runs over the accumulated ``page_index`` (one small row per
-      page), re-choosing the lowest usable attempt per offset;
+    * the walk runs over the index rows (one small row per page) of the runs
+      with new pages, re-choosing the lowest usable attempt per offset;
     * bodies are read back only from the files that hold pages of the runs
       completing now.
 
     Order of writes: landed pages, page index, the ids of the runs this
-    batch completes (``ingested_runs``), then their readings.  Each write
-    records the batch id, so a replayed batch redoes only what is missing and
-    ingests exactly the runs it recorded the first time.
+    batch completes (``ingested_runs``), then their readings.  A replayed batch
+    redoes only what is missing and ingests exactly the runs it recorded the first time.
     """
-    if batch_id not in _done_batches(lake, "landed_pages"):
-        lake.append("landed_pages", batch.select([f.name for f in API_PAGES.fields]), {"batch": batch_id})
-    if batch_id not in _done_batches(lake, "page_index"):
-        folder = next(v.paths[-1] for v in lake.versions("landed_pages") if v.props.get("batch") == batch_id)
-        landed = _with_row_key(lake.spark.read.schema(API_PAGES).parquet(folder))
-        lake.append("page_index", page_metadata(landed), {"batch": batch_id})
+
+    def folder(name: str, rows: Callable[[], DataFrame], props: Callable[[str], dict] = lambda path: {}) -> str:
+        """The folder of this batch in a table, written and added unless it is there."""
+        last = lake.last_step(name, STREAM)
+        if last.get("batch", -1) >= batch_id:
+            return last["folder"]
+        path = lake.write_data(name, rows())
+        lake.append_folder(name, path, props(path), {STREAM: {"batch": batch_id, "folder": path}})
+        return path
+
+    read = lake.spark.read
+    landed = folder("landed_pages", lambda: batch.select([f.name for f in API_PAGES.fields]))
+    landed = with_page_row(read.schema(API_PAGES).parquet(landed))
+    folder("page_index", lambda: page_metadata(landed))
     index = (
-        lake.read("page_index")
+        lake.read("page_index").join(landed.select("run_id").distinct(), "run_id", "left_semi")
         .groupBy("run_id", "req_offset")
         .agg(F.min(F.struct("attempt", "fetch_id", "row_key", "req_limit", "n_records", "reported_count")).alias("p"))
         .select("run_id", "req_offset", "p.*")
     )
-    if batch_id not in _done_batches(lake, "ingested_runs"):
-        completed = run_walks(index.select("run_id"), index).where("completed").select("run_id")
-        if lake.current("ingested_runs") is not None:
-            completed = completed.join(lake.read("ingested_runs").select("run_id"), "run_id", "left_anti")
-        lake.append("ingested_runs", completed.withColumn("batch", F.lit(batch_id)), {"batch": batch_id})
-    if batch_id in _done_batches(lake, "precip_raw"):
-        return
-    runs = lake.read("ingested_runs").where(F.col("batch") == batch_id).select("run_id")
+
+    def completed() -> DataFrame:
+        runs = run_walks(index.select("run_id"), index).where("completed").select("run_id")
+        known = lake.read("ingested_runs").select("run_id")
+        unknown = [F.lit(None).cast(f.dataType).alias(f.name) for f in INGESTED_RUNS.fields[1:]]
+        return runs.join(known, "run_id", "left_anti").select("run_id", *unknown)
+
+    runs = read.schema(INGESTED_RUNS).parquet(folder("ingested_runs", completed)).select("run_id")
     if runs.isEmpty():
         return
-    run_index = index.join(runs, "run_id", "left_semi")
-    # Only the landed files holding these runs' pages are read back for their bodies.
-    files = [r[0] for r in run_index.select("row_key.file").distinct().collect()]
-    pages = _with_row_key(lake.spark.read.schema(API_PAGES).parquet(*files)).join(runs, "run_id", "left_semi")
     stamp = max(int(time.time() * 1000), lake.high_mark("precip_raw") + 1)
-    rows = valid_rows(checked(land_records(pages, index=run_index)), stamp)
-    path = lake.write_data("precip_raw", rows)
-    props = {"batch": batch_id, "ingestion_ts": stamp, "high_mark": stamp}
-    lake.commit("precip_raw", lake.paths("precip_raw") + [path], props)
+
+    def readings() -> DataFrame:
+        run_index = index.join(runs, "run_id", "left_semi")
+        # Only the landed files holding these runs' pages are read back for their bodies.
+        files = [r[0] for r in run_index.select("row_key.file").distinct().collect()]
+        pages = with_page_row(read.schema(API_PAGES).parquet(*files)).join(runs, "run_id", "left_semi")
+        return valid_rows(checked(land_records(pages, index=run_index)), stamp)
+
+    folder("precip_raw", readings, lambda path: {"appended": path, "ingestion_ts": stamp, "high_mark": stamp})
 
 
 def run_ingest_stream(lake: Lake, pages_path: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -94,7 +99,8 @@ def run_ingest_stream(lake: Lake, pages_path: str, glob: str | None = None, max_
         .start()
     )
     query.awaitTermination()
-    appended = [v.paths[-1] for v in lake.versions("precip_raw") if "batch" in v.props]
+    # Compaction hands the properties of a version on, so a folder can be named twice.
+    appended = {v.props["appended"] for v in lake.versions("precip_raw") if "appended" in v.props}
     if not appended:
         return lake.spark.createDataFrame([], PRECIP_RAW)
     return lake.spark.read.schema(PRECIP_RAW).parquet(*appended)

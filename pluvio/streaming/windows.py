@@ -24,14 +24,13 @@ HOUR_MS = 3_600_000
 def _accumulate(lake: Lake, raw: DataFrame, table: str, **reductions: Callable[[DataFrame, int], DataFrame]) -> None:
     """Drain ``raw`` into the named tables in turn, one reduced part of each per micro-batch.
 
-    ``table`` names the stream's own progress.
+    ``table`` names the stream; each table's versions carry its last batch, whoever writes them.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
         for name, reduce in reductions.items():
-            current = lake.current(name)
-            if current is None or current.props["batch"] < batch_id:
-                lake.append(name, reduce(batch, batch_id), {"batch": batch_id})
+            if lake.last_step(name, table).get("batch", -1) < batch_id:
+                lake.append(name, reduce(batch, batch_id), writers={table: {"batch": batch_id}})
 
     writer = raw.writeStream.option("checkpointLocation", f"{lake.root}/_streams/{table}").foreachBatch(add)
     writer.trigger(availableNow=True).start().awaitTermination()

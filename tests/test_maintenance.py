@@ -57,3 +57,17 @@ def test_compaction_keeps_rows(spark, data_root):
     after = len(lake.data_files("precip_raw"))
     assert rewritten == before and after < before
     assert lake.read("precip_raw").exceptAll(raw).isEmpty() and raw.exceptAll(lake.read("precip_raw")).isEmpty()
+
+
+def test_orphans_are_judged_by_the_references_at_the_start(spark):
+    lake = lake_with_metadata(spark)
+    # "gone" is held by an expired version only, so it is no orphan yet.
+    lake.append("snapshot_files", spark.createDataFrame([(1, "gone")], SNAPSHOT_FILES))
+    lake.append("storage_files", spark.createDataFrame([("gone", "t", 10, NOW - 72 * H)], STORAGE_FILES))
+    lake.append("precip_raw", spark.createDataFrame([], PRECIP_RAW))
+    found = maintenance.maintain(lake, "t", "precip_raw", NOW)
+    assert [(r.step, r.status, r.affected) for r in found] == [
+        ("expire_versions", "ok", 2), ("remove_orphan_files", "ok", 1), ("compact_files", "ok", 0)
+    ]
+    following = maintenance.maintain(lake, "t", "no_such_table", NOW)
+    assert [r.affected for r in following[:2]] == [0, 1]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvio import queries as q
 from pluvio.operators.timeseries import outage_runs
+from pluvio.plans.maintenance import compact_table
 from pluvio.session import new_run_dir
 from pluvio.sources.lake import Lake
 from pluvio.sources.tables import read_table
@@ -83,3 +84,18 @@ def test_alerts_match_outage_runs(spark, data_root):
                     exp[(sid, dt, int(start))] = (int(last), n)
                 n = 0
     assert got == exp
+
+
+@pytest.mark.parametrize("stream,tables", [
+    (stream_hourly_counts, ["hourly_parts"]), (stream_outage_alerts, ["reading_times", "outage_alerts"]),
+])
+def test_a_stream_goes_on_after_its_tables_are_compacted(spark, data_root, stream, tables):
+    raw, landing = read_table(spark, os.path.join(data_root, "sf0.001"), "precip_raw"), new_run_dir(spark, "landing")
+    lake, half = Lake(spark, new_run_dir(spark, "compacted")), F.pmod(F.hash("event_time_ms"), F.lit(4))
+    for part in range(4):
+        raw.where(half == part).coalesce(1).write.parquet(f"{landing}/part={part}")
+        found = stream(lake, raw_stream(spark, landing))
+        if part == 2:
+            assert all(compact_table(lake, t) > 1 for t in tables)
+    whole = stream(Lake(spark, new_run_dir(spark, "one")), raw_stream(spark, landing))
+    assert as_rows(found.collect()) == as_rows(whole.collect())
