@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pluvio.session import new_run_dir, share_package_with_workers
 
-#: An id list of up to this many rows (about 100 MB as a hash table) may be broadcast.
-BROADCAST_ROWS = 2_000_000
+#: An id list of up to this many rows and bytes on disk (about 100 MB as a hash table) may be broadcast.
+BROADCAST_ROWS, BROADCAST_BYTES = 2_000_000, 32_000_000
 
 #: Texts handed to one call of a mapping function.
 TEXTS_PER_CALL = 256
@@ -36,6 +36,11 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     ).where("doc_id IS NOT NULL")
 
 
+def text_key(text_col: str = "text") -> Column:
+    """Tells the texts of a repeated id apart; a null text is an empty one."""
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
 def map_texts(
     texts: DataFrame, function: Callable[[list[int], list[str]], dict], schema: pa.Schema
 ) -> DataFrame:
@@ -58,13 +63,16 @@ def map_texts(
 
 
 def join_ids(
-    docs: DataFrame, ids: DataFrame, how: str, id_col: str = "doc_id", broadcast_rows: int = BROADCAST_ROWS
+    docs: DataFrame, ids: DataFrame, how: str, id_col: str = "doc_id", broadcast_rows: int = BROADCAST_ROWS,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Join documents with a written id list without moving their texts where possible.
 
-    The list is counted first: up to ``broadcast_rows`` rows it is broadcast,
-    beyond that both sides are shuffled.
+    The list is measured first: up to ``broadcast_rows`` rows and
+    ``BROADCAST_BYTES`` it is broadcast, beyond that both sides are shuffled.
+    ``also`` names further columns that must be equal.
     """
-    fits = ids.limit(broadcast_rows + 1).count() <= broadcast_rows
+    size = ids._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    fits = size <= BROADCAST_BYTES and ids.limit(broadcast_rows + 1).count() <= broadcast_rows
     ids = ids.withColumnRenamed("doc_id", id_col)
-    return docs.join(F.broadcast(ids) if fits else ids, id_col, how)
+    return docs.join(F.broadcast(ids) if fits else ids, [id_col, *also], how)

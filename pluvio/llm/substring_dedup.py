@@ -11,23 +11,28 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pluvio.llm.common import join_ids, keep, map_texts, texts_of
+from pluvio.llm.common import join_ids, keep, map_texts, text_key, texts_of
 from pluvio.llm.components import components
-from pluvio.llm.word_runs import cut_runs, repeated_runs, word_hashes
+from pluvio.llm.word_runs import TEXT, cut_runs, repeated_runs, word_hashes
 
-PARAGRAPHS = pa.schema(
-    [("doc_id", pa.int64()), ("line", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))]
-)
+PARAGRAPHS = pa.schema([
+    ("doc_id", pa.int64()), (TEXT, pa.int64()), ("line", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
+])
+LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 SHINGLES = pa.schema([("digest", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
 
 #: Paragraphs of a bucket that all others are compared with first.
 LEADERS = 3
 
+#: Paragraphs of a bucket that are compared at once with as many others.
+BLOCK = 256
+
 
 @lru_cache
 def tune_bands(similarity: float, recall: float = 0.99, background: float = 0.4, chance: float = 0.05) -> tuple[int, int]:
@@ -86,7 +91,7 @@ def repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Every paragraph that repeats an earlier one: doc_id, line (from 0), kept_in.
+    """Every paragraph that repeats an earlier one: doc_id, ``TEXT`` (see ``text_key``), line (from 0), kept_in.
 
     Paragraphs are lines of at least ``least_words`` words.  Two are linked
     when their shingles of ``width`` words have a Jaccard similarity of
@@ -97,11 +102,12 @@ def repeated_passages(
 
     def signed(ids: list[int], batch: list[str]) -> dict:
         out = [
-            (doc, line, paragraph_key(p), band_keys(shingle_hashes(p, width), bands, rows))
+            (doc, xxhash.xxh64_intdigest(text, 42), line, paragraph_key(p), band_keys(shingle_hashes(p, width), bands, rows))
             for doc, text in zip(ids, batch)
             for line, p in long_paragraphs(text, least_words)
         ]
-        return dict(zip(PARAGRAPHS.names, zip(*out) if out else [()] * 4))
+        columns = dict(zip(PARAGRAPHS.names, zip(*out) if out else [()] * 5))
+        return {**columns, TEXT: np.array(columns[TEXT], np.uint64).view(np.int64)}
 
     found = keep(map_texts(texts, signed, PARAGRAPHS), "paragraphs")
     nodes = keep(
@@ -113,25 +119,22 @@ def repeated_passages(
     clusters = nodes.join(merged, "node", "left").select(
         "digest", "copies", F.col("component").isNotNull().alias("linked"), F.coalesce("component", "node").alias("cluster")
     )
-    members = found.select("doc_id", "line", "digest").join(clusters.where("linked OR copies > 1"), "digest")
-    members = keep(members.select("doc_id", "line", "cluster"), "repeats")
-    keepers = members.groupBy("cluster").agg(F.min("doc_id").alias("kept_in"))
-    lines = (
-        members.join(keepers, "cluster").where("doc_id = kept_in")
-        .groupBy("cluster", "kept_in").agg(F.min("line").alias("kept_line"))
-    )
-    return (
-        members.join(lines, "cluster").where("doc_id != kept_in OR line != kept_line")
-        .select("doc_id", "line", "kept_in").distinct()
-    )
+    members = found.drop("bands").join(clusters.where("linked OR copies > 1"), "digest")
+    members = keep(members.select("doc_id", TEXT, "line", "cluster"), "repeats")
+    place = F.struct("doc_id", TEXT, "line")
+    firsts = members.groupBy("cluster").agg(F.min(place).alias("first"))
+    return members.join(firsts, "cluster").where(place != F.col("first")).select(
+        "doc_id", TEXT, "line", F.col("first.doc_id").alias("kept_in")
+    ).distinct()
 
 
 def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int, similarity: float) -> DataFrame:
     """Components of similar paragraphs among those that share a band.
 
     All paragraphs of a bucket are first compared with ``LEADERS`` of them, and
-    the similar ones merged; then only those of different components are
-    compared pair by pair.
+    the similar ones merged; then those of buckets that still hold several
+    components are compared block by block within the tasks, which report only
+    links that join components.
     """
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -176,14 +179,43 @@ def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int,
     groups = keep(labelled.join(several.where("low < high AND members > 2").select("bucket"), "bucket"), "open-buckets")
     if groups.isEmpty():
         return merged
-    left, right = groups.alias("l"), groups.alias("r")
-    rest = (
-        left.join(right, F.col("l.bucket") == F.col("r.bucket"))
-        .where("l.component < r.component")
-        .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
-        .distinct()
+    blocks = F.ceil(F.count("*").over(Window.partitionBy("bucket")) / BLOCK)
+    blocks = keep(
+        groups.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).join(shingles, "node").groupBy("bucket", "block")
+        .agg(F.collect_list(F.struct("node", "component", "shingles")).alias("rows")), "blocks",
     )
-    return components(links.union(similar(rest)))
+    left, right = (blocks.select("bucket", F.col("block").alias(f"{s}_block"), F.col("rows").alias(s)) for s in "xy")
+    both = left.join(right, "bucket").where("x_block <= y_block").select("x", "y")
+    rest = both.mapInArrow(lambda batches: _joining(batches, similarity), from_arrow_schema(LINKS))
+    return components(links.union(rest))
+
+
+def _joining(batches, similarity: float):
+    """Links between similar paragraphs of two blocks, as many as it takes to join their components."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            (xs, x_root, x_sets), (ys, y_root, y_sets) = (_block(batch[side][row].values) for side in "xy")
+            sizes = np.array([len(s) for s in y_sets])
+            codes, owners = np.concatenate(y_sets), np.repeat(np.arange(len(ys)), sizes)
+            order = np.argsort(codes)
+            codes, owners, found = codes[order], owners[order], []
+            for i, shingles in enumerate(x_sets):
+                first, end = np.searchsorted(codes, shingles), np.searchsorted(codes, shingles, "right")
+                counts = end - first
+                at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+                shared = np.bincount(owners[at], minlength=len(ys))
+                similar = shared >= similarity * (len(shingles) + sizes - shared)
+                while len(new := np.flatnonzero(similar & (y_root != x_root[i]))):
+                    found.append((xs[i], ys[new[0]]))
+                    old, kept = y_root[new[0]], x_root[i]
+                    x_root[x_root == old], y_root[y_root == old] = kept, kept
+            a, b = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=LINKS)
+
+
+def _block(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    nodes, roots, sets = rows.flatten()
+    return nodes.to_numpy(), roots.to_numpy().copy(), [s.values.to_numpy() for s in sets]
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -205,16 +237,17 @@ CUT_COLUMNS = CUT, KEPT, RUNS, RUNS_KEPT = "__cut_lines", "__kept_in", "__cut_ru
 def _cut(docs: DataFrame, id_col: str, text_col: str, least_words: int = 50, **options) -> DataFrame:
     """Cut similar paragraphs, then the runs that repeat in what is left, so that one copy of each stays."""
     repeated = repeated_passages(docs, least_words, id_col=id_col, text_col=text_col, **options)
-    lines = repeated.groupBy("doc_id").agg(
+    lines = repeated.groupBy("doc_id", TEXT).agg(
         F.collect_set("line").alias(CUT), F.array_sort(F.collect_set("kept_in")).alias(KEPT)
     )
-    marked = join_ids(docs, keep(lines, "cuts"), "left", id_col)
+    marked = join_ids(docs.withColumn(TEXT, text_key(text_col)), keep(lines, "cuts"), "left", id_col, also=(TEXT,))
     kept = F.filter(F.split(text_col, "\n", -1), lambda p, i: ~F.array_contains(CUT, i.cast("long")))
     left = marked.withColumn(text_col, F.when(F.col(CUT).isNull(), F.col(text_col)).otherwise(F.concat_ws("\n", kept)))
-    runs = repeated_runs(texts_of(left, id_col, text_col), least_words).groupBy("doc_id").agg(
+    runs = repeated_runs(texts_of(left, id_col, text_col), least_words).groupBy("doc_id", TEXT).agg(
         F.collect_list(F.struct("start", "end")).alias(RUNS), F.flatten(F.collect_list("kept_in")).alias(RUNS_KEPT)
     )
-    marked = join_ids(left, keep(runs, "run-cuts"), "left", id_col)
+    left = left.withColumn(TEXT, text_key(text_col))
+    marked = join_ids(left, keep(runs, "run-cuts"), "left", id_col, also=(TEXT,)).drop(TEXT)
     return marked.withColumn(text_col, cut_runs(F.col(text_col), F.col(RUNS)))
 
 

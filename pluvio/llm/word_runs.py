@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pluvio.llm.common import join_ids, keep, map_texts
+from pluvio.llm.common import join_ids, keep, map_texts, text_key
+
+#: Column that tells the texts of a repeated id apart.
+TEXT = "__text"
 
 ANCHORS = pa.schema([("doc_id", pa.int64()), ("anchor", pa.int64()), ("times", pa.int64())])
-WINDOWS = pa.schema([("doc_id", pa.int64()), ("at", pa.int64()), ("x", pa.int64()), ("y", pa.int64())])
+WINDOWS = pa.schema([(c, pa.int64()) for c in ("doc_id", TEXT, "at", "x", "y")])
 
 #: Odd factors of the two hashes that together stand for a window's words.
 FACTORS = (0x9E3779B97F4A7C13, 0xD6E8FEB86659FD93)
@@ -67,9 +70,9 @@ def anchors_of(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_runs(texts: DataFrame, least: int = 50) -> DataFrame:
-    """Every run of ``least`` or more words that an earlier place holds: doc_id, start, end, kept_in.
+    """Every run of ``least`` or more words that an earlier place holds: doc_id, ``TEXT``, start, end, kept_in.
 
-    ``texts`` has doc_id and text.  Words are counted from 0 and ``end`` is the
+    ``texts`` has doc_id and text; an id may have several texts, told apart by ``text_key``.  Words are counted from 0 and ``end`` is the
     first word after the run.  Of equal windows the one in the smallest document
     id (there the first) stays; a window that overlaps the one that stays is no
     repeat of it.  ``kept_in`` lists the documents that hold the run's windows.
@@ -90,28 +93,32 @@ def repeated_runs(texts: DataFrame, least: int = 50) -> DataFrame:
     def windowed(batches):
         for batch in batches:
             for first in range(0, batch.num_rows, 64):
-                part, out = batch.slice(first, 64), [np.zeros((4, 0), np.int64)]
-                for doc, text, some in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "anchors"))):
+                part, out = batch.slice(first, 64), [np.zeros((5, 0), np.int64)]
+                for doc, key, text, some in zip(*(part[c].to_pylist() for c in ("doc_id", TEXT, "text", "anchors"))):
                     if len(words := word_hashes(text)) >= least:
                         at = np.flatnonzero(np.isin(anchors_of(words, least)[0], some))
                         keys = (run_hashes(words, least, f)[at].view(np.int64) for f in FACTORS)
-                        out.append(np.stack([np.full(len(at), doc), at, *keys]))
+                        out.append(np.stack([np.full(len(at), doc), np.full(len(at), key), at, *keys]))
                 columns = [pa.array(c, f.type) for c, f in zip(np.hstack(out), WINDOWS)]
                 yield pa.RecordBatch.from_arrays(columns, schema=WINDOWS)
 
-    sources = join_ids(texts, keep(wanted, "anchored-documents"), "inner").select("doc_id", "text", "anchors")
+    sources = join_ids(texts, keep(wanted, "anchored-documents"), "inner")
+    sources = sources.select("doc_id", text_key().alias(TEXT), "text", "anchors")
     windows = keep(sources.mapInArrow(windowed, from_arrow_schema(WINDOWS)), "windows")
-    firsts = windows.groupBy("x", "y").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+    firsts = windows.groupBy("x", "y").agg(F.min(F.struct("doc_id", TEXT, "at")).alias("first"), F.count("*").alias("n"))
     repeats = (
         windows.join(firsts.where("n > 1"), ["x", "y"])
-        .where(F.expr("doc_id != first.doc_id") | (F.col("at") - F.col("first.at") >= least))
-        .select("doc_id", "at", F.col("first.doc_id").alias("kept_in"))
+        .where(
+            (F.col("doc_id") != F.col("first.doc_id")) | (F.col(TEXT) != F.col(f"first.{TEXT}"))
+            | (F.col("at") - F.col("first.at") >= least)
+        )
+        .select("doc_id", TEXT, "at", F.col("first.doc_id").alias("kept_in"))
     )
-    order = Window.partitionBy("doc_id").orderBy("at")
+    order = Window.partitionBy("doc_id", TEXT).orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(order) > least, F.lit(True)).cast("int")
     return (
         repeats.withColumn("apart", apart).withColumn("run", F.sum("apart").over(order))
-        .groupBy("doc_id", "run")
+        .groupBy("doc_id", TEXT, "run")
         .agg(F.min("at").alias("start"), (F.max("at") + least).alias("end"), F.collect_set("kept_in").alias("kept_in"))
         .drop("run")
     )

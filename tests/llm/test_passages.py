@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from pluvio.llm import substring_dedup
 from pluvio.llm.substring_dedup import deduplicated_texts, repeated_passages, shingle_hashes
 from pluvio.llm.word_runs import repeated_runs
 
@@ -19,8 +20,9 @@ def test_hashes_stand_for_distinct_shingles():
     assert set(shingle_hashes("x a b c d e", 5)) & set(shingle_hashes("A B C D E y", 5))
 
 
-@pytest.mark.parametrize("changes", [2, 6])
-def test_crowded_groups_give_the_clusters_of_all_pairs(spark, changes):
+@pytest.mark.parametrize("changes,block", [(2, 256), (6, 256), (6, 8)])
+def test_crowded_groups_give_the_clusters_of_all_pairs(spark, monkeypatch, changes, block):
+    monkeypatch.setattr(substring_dedup, "BLOCK", block)
     rng = random.Random(changes)
     base = [f"w{rng.randrange(500)}" for _ in range(120)]
     texts = []
@@ -79,3 +81,18 @@ def test_runs_are_those_of_all_windows(spark):
     runs = repeated_runs(docs, 20).collect()
     covered = [(r.doc_id, i) for r in runs for i in range(r.start, r.end)]
     assert len(covered) == len(set(covered)) and set(covered) == expected
+
+
+def test_texts_of_a_repeated_id_are_cut_each_for_itself(spark):
+    rng = random.Random(10)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10_000)}" for _ in range(n))
+
+    line, inner = words(60), words(55)
+    long = f"{words(70)}\n{words(5)}\n{line}\n{words(80)} {inner} {words(9)}"
+    rows = [(1, f"{line}\n{words(90)} {inner}"), (5, "short text"), (5, long), (5, words(60)), (5, None), (None, line)]
+    found = deduplicated_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    cut = [r.text for r in found if r.passages_cut]
+    assert cut == [long.replace(line + "\n", "").replace(inner + " ", "")]
+    assert sorted(r.text for r in found if not r.passages_cut) == sorted(t or "" for i, t in rows if i and t != long)
