@@ -14,8 +14,8 @@ from pluvio.session import new_run_dir, share_package_with_workers
 #: An id list of up to this many rows and bytes on disk (about 100 MB as a hash table) may be broadcast.
 BROADCAST_ROWS, BROADCAST_BYTES = 2_000_000, 32_000_000
 
-#: Texts handed to one call of a mapping function.
-TEXTS_PER_CALL = 256
+#: Texts handed to one call of a mapping function, and to Python at once: texts can be long.
+TEXTS_PER_CALL, TEXTS_PER_BATCH = 256, 1000
 
 
 def keep(df: DataFrame, label: str) -> DataFrame:
@@ -42,18 +42,19 @@ def text_key(text_col: str = "text") -> Column:
 
 
 def map_texts(
-    texts: DataFrame, function: Callable[[list[int], list[str]], dict], schema: pa.Schema
+    texts: DataFrame, function: Callable[[list[int], list[str]], dict], schema: pa.Schema, at_once: int = TEXTS_PER_CALL
 ) -> DataFrame:
     """Apply ``function(ids, texts)`` to slices of ``(doc_id, text)`` rows, in order.
 
     It returns the columns of ``schema``, with any number of rows.
     """
     share_package_with_workers(texts.sparkSession)
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_PER_CALL):
-                part = batch.slice(at, TEXTS_PER_CALL)
+            for at in range(0, batch.num_rows, at_once):
+                part = batch.slice(at, at_once)
                 columns = function(part["doc_id"].to_pylist(), part["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], type=f.type) for f in schema], schema=schema

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pluvio.llm.common import keep, map_texts, texts_of
+from pluvio.llm.common import TEXTS_PER_BATCH, keep, map_texts, texts_of
 from pluvio.llm.tokens import file_encoder, pack_ids, word_level_file
 
 PIECES = pa.schema(
@@ -48,7 +48,7 @@ def token_pieces(
                 rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
         return dict(zip(PIECES.names, zip(*rows) if rows else [()] * len(PIECES)))
 
-    return map_texts(texts_of(docs, id_col, text_col), cut, PIECES)
+    return map_texts(texts_of(docs, id_col, text_col), cut, PIECES, at_once=TEXTS_PER_BATCH)
 
 
 def best_two_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:

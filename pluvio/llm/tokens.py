@@ -41,7 +41,8 @@ class WordEncoder:
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
             new = set().union(*split)
-        uneven = {w for w in new if self._uneven(w)}
+        # Words at runs of white space, which tokens may span.
+        uneven = {w for w in new if not w or len(w.strip()) < len(w)} if self.space else set()
         words = list(new - uneven)
         self.known.update(zip(words, self.encode([self.space + w for w in words])))
         if not self.space:
@@ -58,9 +59,6 @@ class WordEncoder:
         self.known.pop("", None)
         return out
 
-    def _uneven(self, word: str) -> bool:
-        return bool(self.space) and (not word or word[0].isspace() or word[-1].isspace())
-
     def _joined(self, words: list[str]) -> list[str]:
         """The text in stretches, split only where a space stands between two other characters."""
         stretches = [[words[0]]]
@@ -95,7 +93,7 @@ class FileTokenizer:
     def __call__(self, words: list[str]) -> list[bytes]:
         if len(words) < self.together:
             return self._alone(words)
-        plain = [w for w in words if self._is_plain(w)]
+        plain = self._plain(words)
         found = {}
         for at in range(0, len(plain), self.together):
             part = plain[at : at + self.together]
@@ -104,10 +102,14 @@ class FileTokenizer:
         found.update(zip(rest, self._alone(rest)))
         return [found[w] for w in words]
 
-    def _is_plain(self, word: str) -> bool:
+    def _plain(self, words: list[str]) -> list[str]:
+        """Words whose tokens stand for as many bytes as they have."""
         if self.keeps_space:
-            return len(word) > 1 and word[0] == " " and not word[1].isspace() and not word[-1].isspace()
-        return word.isalpha() and is_normalized("NFC", word) or word.isascii() and word.isprintable() and " " not in word and word != ""
+            return [w for w in words if len(w) > 1 and w[0] == " " and len(w.strip()) == len(w) - 1]
+        return [
+            w for w in words
+            if w.isalpha() and is_normalized("NFC", w) or w.isascii() and w.isprintable() and " " not in w and w != ""
+        ]
 
     def _alone(self, words: list[str]) -> list[bytes]:
         return [pack_ids(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -115,7 +117,7 @@ class FileTokenizer:
     def _joined(self, words: list[str]) -> list[bytes]:
         text = ("" if self.keeps_space else " ").join(words)
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.cumsum([len((w if self.keeps_space else w.lower()).encode()) for w in words])
+        ends = np.cumsum(list(map(len, map(str.encode, words if self.keeps_space else map(str.lower, words)))))
         cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
         packed = ids.tobytes()
         return [packed[4 * a : 4 * b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]
