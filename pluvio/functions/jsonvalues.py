@@ -15,11 +15,11 @@ def is_json_object_text(text: Column) -> Column:
 
     The parser stops after the first value and ignores what follows.  The text
     is therefore parsed as the first of two array elements: anything behind the
-    object breaks the array or moves the second element.
+    object breaks the array or adds elements to it.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
-    second = F.try_variant_get(pair, "$[1]", "string")
-    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.coalesce(second == _END, F.lit(False))
+    last = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.coalesce(last, F.lit(False))
 
 
 def json_type(v: Column) -> Column:

@@ -13,10 +13,11 @@ from pluvio.plans.incremental import run_incremental, write_cursor
 from pluvio.session import share_package_with_workers
 from pluvio.sources.lake import Lake
 
-_EVENT_DAY = "date_from_unix_date(try_cast(floor(event_time_ms / 86400000) AS INT))"
+#: UTC date of a reading, null without an event time.
+EVENT_DAY = "date_from_unix_date(try_cast(floor(event_time_ms / 86400000) AS INT))"
 
 #: Partition columns of the raw table: UTC year and month of the reading, null without an event time.
-EVENT_MONTH = {"event_year": ["integer", f"year({_EVENT_DAY})"], "event_month": ["integer", f"month({_EVENT_DAY})"]}
+EVENT_MONTH = {"event_year": ["integer", f"year({EVENT_DAY})"], "event_month": ["integer", f"month({EVENT_DAY})"]}
 
 
 def partition_by_month(lake: Lake, name: str = "precip_raw") -> None:

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import approx, checks, dedup, flags, increments, metrics, profile, rainfall, storage, timeseries
-from pluvio.plans import daily, layout
+from pluvio.plans import corrections, daily, history, layout
 from pluvio.plans import incremental as incremental_job
 from pluvio.plans import ingest as ingest_job
 from pluvio.plans import maintenance
-from pluvio.schemas import METRICS_JOB, PRECIP_RAW
+from pluvio.schemas import DAY_MS, METRICS_JOB, PRECIP_RAW
 from pluvio.session import ensure_utc, new_run_dir, share_package_with_workers
 from pluvio.sources import pages as page_ops
 from pluvio.sources.lake import Lake
@@ -247,6 +247,12 @@ def peak_rainfall_by_duration(spark, data_dir):
     return rainfall.peak_rainfall(read_table(spark, data_dir, "live_readings"))
 
 
+def fill_missing_rain(spark, data_dir):
+    """Rain of every quarter of an hour, gaps filled from the same station's hourly totals."""
+    ensure_utc(spark)
+    return rainfall.fill_missing_rain(read_table(spark, data_dir, "live_readings"))
+
+
 def approx_distinct_stations_per_day(spark, data_dir):
     """Estimated distinct stations per UTC day of readings."""
     return approx.distinct_stations_per_day(_raw(spark, data_dir))
@@ -453,6 +459,28 @@ def merge_station_variants(spark, data_dir):
     return layout.merge_station_variants(_lake(spark, data_dir, "merge-stations"))
 
 
+def reprocess_source_records(spark, data_dir):
+    """Parse the stored source records again; return the rebuilt raw table with what became of each row."""
+    return corrections.reprocess_source_records(_lake(spark, data_dir, "reprocess"))
+
+
+def replace_refetched_dates(spark, data_dir):
+    """Replace the stored readings of every fetched date by those of its latest fetch; return the raw table."""
+    lake = _lake(spark, data_dir, "refetch")
+    corrections.replace_refetched_dates(lake, read_pages(spark, data_dir))
+    return lake.read("precip_raw")
+
+
+def reading_history(spark, data_dir):
+    """Store the history of reading values up to the last day of loads, then add that day; return the table."""
+    lake = _lake(spark, data_dir, "history")
+    readings = read_table(spark, data_dir, "live_readings")
+    newest = readings.agg(F.max("ingestion_ts")).first()[0] or 0
+    history.update_history(lake, readings.where(F.col("ingestion_ts") < newest - newest % DAY_MS))
+    history.update_history(lake, readings)
+    return lake.read("reading_history")
+
+
 # -- streaming -----------------------------------------------------------------
 
 def streaming_missing_metrics(spark, data_dir):

@@ -104,6 +104,18 @@ QUARANTINED_RECORDS = T.StructType(
     ]
 )
 
+#: Values of each reading with the loads between which they were held to be right.
+READING_HISTORY = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("datatype", T.StringType()),
+        T.StructField("event_time_ms", T.LongType()),
+        T.StructField("value", T.LongType()),
+        T.StructField("known_from", T.LongType()),
+        T.StructField("known_to", T.LongType()),
+    ]
+)
+
 #: Fetch runs whose records are in the raw table, with the UTC day each run ended.
 INGESTED_RUNS = T.StructType(
     [
@@ -139,6 +151,7 @@ TABLES = {
     "snapshot_files": SNAPSHOT_FILES,
     "storage_files": STORAGE_FILES,
     "quarantined_records": QUARANTINED_RECORDS,
+    "reading_history": READING_HISTORY,
     "ingested_runs": INGESTED_RUNS,
     "daily_runs": DAILY_RUNS,
 }

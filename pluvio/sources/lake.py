@@ -30,6 +30,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,9 +191,10 @@ class Lake:
         writer.parquet(target)
         return target
 
-    def _write(self, name: str, df: DataFrame, partitions: dict[str, list[str]], num_files: int | None = None) -> str:
+    def _write(self, name: str, df: DataFrame, partitions: dict[str, list[str]], num_files: int | None = None,
+               extra: Sequence[str] = ()) -> str:
         """Write rows the way the table is laid out; a large partition gets several files."""
-        df = df.select([f.name for f in TABLES[name].fields]) if name in TABLES else df
+        df = df.select([*(f.name for f in TABLES[name].fields), *extra]) if name in TABLES else df
         if not partitions:
             return self.write_data(name, df, num_files)
         df = df.withColumns({column: F.expr(value).cast(kind) for column, (kind, value) in partitions.items()})
@@ -203,13 +205,15 @@ class Lake:
         return current.partitions if current else {}
 
     def replace(self, name: str, df: DataFrame, props: dict | None = None, num_files: int | None = None,
-                writers: dict[str, dict] | None = None, partitions: dict[str, list[str]] | None = None) -> Version:
+                writers: dict[str, dict] | None = None, partitions: dict[str, list[str]] | None = None,
+                extra: Sequence[str] = ()) -> Version:
         """Write ``df`` as the table's whole content in a new version.
 
         ``partitions`` (column to type and SQL expression) changes how the table is partitioned.
+        ``extra`` columns stand in the files beside the declared ones; reading the table leaves them out.
         """
         partitions = self._partitions(name) if partitions is None else partitions
-        return self.commit(name, [self._write(name, df, partitions, num_files)], props, writers, partitions)
+        return self.commit(name, [self._write(name, df, partitions, num_files, extra)], props, writers, partitions)
 
     def append(self, name: str, df: DataFrame, props: dict | None = None,
                writers: dict[str, dict] | None = None) -> Version:
@@ -258,6 +262,12 @@ class Lake:
         """(path, bytes) of every Parquet data file in the current version."""
         return [(path, size) for place in self.paths(name) for path, size, _ in self.list_files(place)]
 
+    def file_names(self, rows: DataFrame) -> set[str]:
+        """The data files in column ``file_path``, as Spark's file metadata has it, named as in ``data_files``."""
+        uri = self.spark.sparkContext._jvm.java.net.URI
+        found = rows.select("file_path").distinct().collect()
+        return {self._Path(uri(row.file_path)).toString() for row in found}
+
     def list_files(self, place: str) -> list[tuple[str, int, int]]:
         """(path, bytes, modified) of a data file, or of all data files in and below a folder."""
         where, fs = self._at(place)

@@ -6,6 +6,7 @@ import pytest
 
 from pluvio import queries as q
 from pluvio.operators import checks, dedup, flags, increments, metrics, profile, rainfall, storage, timeseries
+from pluvio.plans import history
 from pluvio.sources import pages
 
 from helpers import as_rows, duck
@@ -45,6 +46,8 @@ CASES = [
     (q.rolling_day_missing_share, timeseries.ROLLING_DAY_MISSING_SHARE_SQL),
     (q.storm_events, rainfall.STORM_EVENTS_SQL),
     (q.peak_rainfall_by_duration, rainfall.PEAK_RAINFALL_SQL),
+    (q.fill_missing_rain, rainfall.FILLED_RAIN_SQL),
+    (q.reading_history, history.READING_HISTORY_SQL),
     (q.metrics_cursor, increments.CURSOR_SQL),
     (q.metrics_backlog, increments.BACKLOG_SQL),
     (q.metrics_delta, increments.METRICS_DELTA_SQL),

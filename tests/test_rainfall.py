@@ -70,3 +70,30 @@ def test_no_task_sorts_a_whole_station(spark, readings):
     assert "hashpartitioning(station_id#" in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("stretch#" in line for line in windows)
+
+
+def test_gaps_are_filled_from_the_hour(spark):
+    # Made-up hours, also before 1970; a reading sent again replaces the earlier one.
+    rng, rows = random.Random(3), []
+    for _ in range(200):
+        kind = rng.choice(["PR15", "PR15", "PRGAGE"])
+        t = rng.randint(-30, 30) * QUARTER + rng.choice([0, 0, 0, 0, 1])
+        value = rng.choice([0, 3, 5, 9, 40, -1, MISSING_SENTINEL, None])
+        rows.append((rng.choice(["A", "a", None]), kind, value, rng.choice([t] * 9 + [None]), [], rng.choice([1, 2, None])))
+    fine = latest(rows)
+    gauges = latest([(s, "PR15" if k == "PRGAGE" else None, *rest) for s, k, *rest in rows])
+    expected = []
+    for station in ("A", "a"):
+        hours = {t // (4 * QUARTER) for t in fine[station] if t % QUARTER == 0}
+        hours |= {t // (4 * QUARTER) for t in gauges[station] if t % (4 * QUARTER) == 0}
+        for hour in (h * 4 * QUARTER for h in hours):
+            quarters = [fine[station].get(hour + i * QUARTER) for i in range(4)]
+            known = [v for v in quarters if v is not None]
+            gauge = gauges[station].get(hour, -1)
+            for i, value in enumerate(quarters):
+                rain, origin = (value, "measured") if value is not None else (None, "unknown")
+                if value is None and gauge >= sum(known):
+                    rain, origin = (gauge - sum(known)) / (4 - len(known)), "filled"
+                expected.append((station, hour + i * QUARTER, rain if rain is None else float(rain), origin))
+    found = rainfall.fill_missing_rain(spark.createDataFrame(rows, LIVE_READINGS).repartition(4))
+    assert {r[3] for r in expected} == {"measured", "filled", "unknown"} and as_rows(found.collect()) == as_rows(expected)
