@@ -18,6 +18,9 @@ FOUND = pa.schema([("query", pa.int64()), ("node", pa.int64()), ("score", pa.flo
 #: Vectors in a block that is compared at once with a block of queries.
 BLOCK = 1024
 
+#: Candidates that a task holds while it compares blocks (24 bytes each).
+HELD = 1_000_000
+
 
 class Hashing:
     """Tables of p-stable hashes: projections on Gaussian directions, cut into cells of one width.
@@ -73,7 +76,7 @@ def nearest(
     queries: DataFrame,
     neighbours: int = 20,
     tables: int = 2,
-    functions: int = 3,
+    functions: int | None = None,
     width: float = 1.5,
     success: float = 0.75,
     cosine: float = 0.4,
@@ -91,16 +94,18 @@ def nearest(
     buckets, likeliest first, until one more neighbour at ``cosine`` is found
     with chance ``success``; candidates of all tables are ranked by their exact
     product.  Queries that find too few visit every bucket.  More ``functions``
-    make smaller buckets, for larger tables.
+    make more and smaller buckets; by default their number grows with the table, from 3 to 5.
     """
     share_package_with_workers(vectors.sparkSession)
     rows, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
     sizes = rows.groupBy("size").agg(F.count("*").alias("n"), F.max("norm").alias("largest"))
     most = sizes.orderBy(F.desc("n"), "size").first()
     if most is None:
-        most = {"size": 1, "largest": 1.0}
+        most = {"size": 1, "largest": 1.0, "n": 0}
     rows, asked = rows.where(F.col("size") == most["size"]), asked.where(F.col("size") == most["size"])
+    functions = functions or 3 + sum(most["n"] > BLOCK * 7**more for more in (3, 4))
     hashing = Hashing(most["size"], most["largest"], tables, functions, width, cosine)
+    tasks = 2 * vectors.sparkSession.sparkContext.defaultParallelism
 
     first = Window.partitionBy("vector").orderBy("vec_id")
     nodes = keep(
@@ -118,9 +123,9 @@ def nearest(
         visits = _placed(
             some.select(F.col("query").alias("node"), "vector"), lambda v, t: hashing.probes(v, t, chance), among
         )
-        pairs = _blocks(visits).withColumnsRenamed({"nodes": "queries", "vectors": "asked"}).drop("slice").join(
-            index, "bucket"
-        )
+        # Buckets are dealt to as many tasks as run at once: a task hands on one list per query, not one per bucket.
+        asking = _blocks(visits).withColumnsRenamed({"nodes": "queries", "vectors": "asked"}).drop("slice")
+        pairs = asking.repartition(tasks, "bucket").join(index.repartition(tasks, "bucket"), "bucket")
         found = pairs.select("queries", "asked", "nodes", "vectors").mapInArrow(
             lambda batches: _best(batches, neighbours + 1), from_arrow_schema(FOUND)
         )
@@ -187,18 +192,40 @@ def _blocks(placed: DataFrame) -> DataFrame:
 
 
 def _best(batches, n: int):
-    """Each query's best vectors in every pair of blocks."""
+    """Each query's best vectors among all pairs of blocks of a task.
+
+    Candidates are cut down to the best whenever ``HELD`` have come together.  Where so
+    many queries meet in a task that this frees little, their lists are handed on early.
+    """
+    held, size = [], 0
     for batch in batches:
         for i in range(batch.num_rows):
             queries, asked, nodes, vectors = (batch[c][i].values for c in ("queries", "asked", "nodes", "vectors"))
             scores = _matrix(asked) @ _matrix(vectors).T
             take = min(n, scores.shape[1])
-            node = nodes.to_numpy()
-            if take < scores.shape[1]:
-                cut = np.partition(scores, -take, axis=1)[:, -take]
-                row, column = np.nonzero(scores >= cut[:, None])
-            else:
-                row, column = np.nonzero(np.ones_like(scores, bool))
-            yield pa.RecordBatch.from_arrays(
-                [queries.take(pa.array(row)), pa.array(node[column]), pa.array(scores[row, column])], schema=FOUND
-            )
+            cut = np.partition(scores, -take, axis=1)[:, -take]
+            row, column = np.nonzero(scores >= cut[:, None])
+            held.append((queries.to_numpy()[row], nodes.to_numpy()[column], scores[row, column]))
+            size += len(row)
+            if size > HELD:
+                held = [_first(held, n)]
+                size = len(held[0][0])
+                if size > HELD // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in held[0]], schema=FOUND)
+                    held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in _first(held, n)], schema=FOUND)
+
+
+def _first(parts: list[tuple], n: int) -> tuple[np.ndarray, ...]:
+    """The ``n`` best different nodes of every query, ties to the smaller node."""
+    query, node, score = (np.concatenate(column) for column in zip(*parts))
+    # A node met in several tables may differ in the last bits of its score.
+    order = np.lexsort((node, query))
+    new = np.diff(query[order], prepend=query[order[0]] - 1) != 0
+    order = order[new | (np.diff(node[order], prepend=node[order[0]] - 1) != 0)]
+    order = order[np.lexsort((node[order], -score[order], query[order]))]
+    starts = np.flatnonzero(np.diff(query[order], prepend=query[order[0]] - 1))
+    place = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    order = order[place < n]
+    return query[order], node[order], score[order]

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pluvio.llm import neighbours
 from pluvio.llm.neighbours import nearest
 from pluvio.llm.quality import quality_scores
 from pluvio.llm.substring_dedup import deduplicated_texts, drop_repeated_passages, tune_bands
@@ -106,10 +108,31 @@ def test_neighbours_reach_nine_tenths_of_the_exact_ones(spark):
     assert results.keys() == exact.keys() and all(len(v) == 20 for v in results.values())
     assert sum(len({*results[q]} & {*exact[q]}) for q in exact) >= 0.9 * 20 * len(exact)
     assert results[200] == exact[200] and results[220] == exact[220]
+    finer = {(r.query_id, r.vec_id) for r in nearest(table, table.where("vec_id % 20 = 0"), functions=4).collect()}
+    assert sum((q, i) in finer for q in exact for i in exact[q]) >= 0.9 * 20 * len(exact)
     few = table.where("vec_id < 5")
     assert nearest(few, few).count() == 20 and nearest(table.limit(0), few.limit(0)).count() == 0
 
 
+def test_a_task_keeps_the_best_of_each_query(monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-2, 3, size=(60, 3)).astype(float)
+    blocks = [rng.choice(60, size=size, replace=False) for size in (1, 2, 9, 30, 30, 30)]
+    schema = pa.schema([(c, pa.list_(t)) for c, t in (("queries", pa.int64()), ("asked", pa.list_(pa.float64())),
+                                                      ("nodes", pa.int64()), ("vectors", pa.list_(pa.float64())))])
+    pairs = [{"queries": q, "asked": vectors[q].tolist(), "nodes": b, "vectors": vectors[b].tolist()}
+             for b in blocks for q in ([3, 5, 7], [5, 8])]
+    batches = [pa.RecordBatch.from_pylist(pairs[i : i + 5], schema=schema) for i in range(0, len(pairs), 5)]
+    seen = sorted({int(i) for b in blocks for i in b})
+    exact = {q: sorted((-float(vectors[q] @ vectors[i]), i) for i in seen)[:4] for q in (3, 5, 7, 8)}
+    for held, rows in ((neighbours.HELD, 16), (40, 16), (10, None)):
+        monkeypatch.setattr(neighbours, "HELD", held)
+        found = [tuple(r.values()) for batch in neighbours._best(batches, 4) for r in batch.to_pylist()]
+        assert rows is None or len(found) == rows
+        for q, best in exact.items():
+            assert sorted({(-score, node) for query, node, score in found if query == q})[:4] == best
+
+
 def test_repeated_passages_are_cut_everywhere_but_once(spark):
     rng = random.Random(4)
     shared = [prose(rng, 60) for _ in range(4)]
