@@ -2,7 +2,7 @@
 
 from pluvio.functions.flags import split_flags, trim_unicode
 from pluvio.functions.isotime import iso8601_to_epoch_ms, with_epoch_ms
-from pluvio.functions.jsonvalues import is_json_object_text, json_integer, json_type
+from pluvio.functions.jsonvalues import is_json_object_text, json_integer, json_objects, json_type
 from pluvio.functions.times import epoch_ms_to_timestamp, utc_day, utc_month
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "with_epoch_ms",
     "is_json_object_text",
     "json_integer",
+    "json_objects",
     "json_type",
     "epoch_ms_to_timestamp",
     "utc_day",

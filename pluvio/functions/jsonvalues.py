@@ -10,16 +10,28 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _END = "end of text"
 
 
-def is_json_object_text(text: Column) -> Column:
-    """True when the whole ``text`` is one JSON object.
+def json_objects(text: Column) -> Column:
+    """An array of the JSON object that the whole ``text`` is, as a variant; empty for any other text, or NULL.
+
+    Explode it to parse each text once: Spark would repeat a parsing expression
+    for every filter and column that uses its result.
 
     The parser stops after the first value and ignores what follows.  The text
     is therefore parsed as the first of two array elements: anything behind the
     object breaks the array or adds elements to it.
     """
+    def is_whole(pair: Column) -> Column:
+        ends = F.try_variant_get(pair, "$[1]", "string") == _END
+        return F.coalesce(ends & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.lit(False))
+
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
-    last = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.coalesce(last, F.lit(False))
+    objects = F.transform(F.filter(F.array(pair), is_whole), lambda p: F.try_variant_get(p, "$[0]", "variant"))
+    return F.when(F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")), objects)
+
+
+def is_json_object_text(text: Column) -> Column:
+    """True when the whole ``text`` is one JSON object, false for any other text, NULL for NULL."""
+    return F.when(text.isNotNull(), F.coalesce(F.size(json_objects(text)) == 1, F.lit(False)))
 
 
 def json_type(v: Column) -> Column:

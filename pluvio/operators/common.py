@@ -20,16 +20,3 @@ def missing_percentage(missing: Column, total: Column) -> Column:
 def scalar(df: DataFrame) -> Column:
     """A one-row, one-column DataFrame as a scalar subquery Column (evaluated once, lazily)."""
     return df.scalar()
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer splits than cores.
-
-    For CPU-heavy per-row work (JSON parsing) on a small table stored as one
-    or two row groups.  Large inputs already arrive in many splits and are
-    returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvio.functions import is_json_object_text, json_integer, json_type
-from pluvio.operators.common import spread_small_input
+from pluvio.functions import is_json_object_text, json_integer, json_objects, json_type
 from pluvio.session import ensure_json_semantics, share_package_with_workers
 
 RAW_COLUMNS = [
@@ -54,18 +53,10 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _parsed_object(raw: DataFrame) -> DataFrame:
-    ensure_json_semantics(raw.sparkSession)
-    v = F.try_parse_json(F.col("source_record"))
-    return raw.withColumn("_v", v).withColumn(
-        "_is_object", F.coalesce(is_json_object_text(F.col("source_record")), F.lit(False))
-    )
-
-
 def source_key_drift(raw: DataFrame) -> DataFrame:
     """Every top-level key of the stored source records and how many rows carry it."""
     ensure_json_semantics(raw.sparkSession)
-    objs = spread_small_input(raw.select("source_record")).where(is_json_object_text(F.col("source_record")))
+    objs = raw.where(is_json_object_text(F.col("source_record")))
     keys = objs.select(F.explode(F.array_distinct(F.json_object_keys("source_record"))).alias("key"))
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -93,9 +84,10 @@ def _string_field_mismatch(v, field: str, column: str):
 
 def source_record_mismatch(raw: DataFrame) -> DataFrame:
     """Rows whose stored station, datatype or value disagree with the kept payload."""
-    df = _parsed_object(spread_small_input(raw.select("station_id", "datatype", "value", "source_record")))
-    ok = F.col("_is_object")
+    ensure_json_semantics(raw.sparkSession)
     v = F.col("_v")
+    ok = v.isNotNull()
+    df = raw.select("station_id", "datatype", "value", F.explode_outer(json_objects(F.col("source_record"))).alias("_v"))
     value_read = json_integer(F.try_variant_get(v, "$.value", "variant"))
     value_mismatch = ~value_read.eqNullSafe(F.col("value"))
     return df.agg(

@@ -1,12 +1,12 @@
 """Fetching a dataset's date range from the paged REST API, in parallel.
 
-The fetch is two Spark stages over small request DataFrames:
+The fetch runs in rounds, each a Spark stage over a small DataFrame of requests:
 
-1. one task per run fetches its first page (offset 1);
-2. the offsets are planned from each first page's reported count with
-   :func:`pluvio.sources.pages.offset_plan`, spread over tasks, and fetched.
-   The task holding a run's last planned offset keeps paging while pages
-   come back full, so a low or missing count still reaches the end.
+1. the first round asks for the first page (offset 1) of every run;
+2. later rounds ask for the pages that the reported count promises, and go on
+   while pages come back full, so a low or missing count still reaches the end.
+
+A task holds one response at a time.
 
 Every attempt becomes one row of the fetch log (the ``api_pages`` schema,
 with the response body), so landing, auditing and ingestion work on what
@@ -26,6 +26,7 @@ import urllib.request
 import zlib
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,10 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pluvio.schemas import API_PAGES
-from pluvio.session import share_package_with_workers
-from pluvio.sources.pages import offset_plan
+from pluvio.session import checkpoint_root, share_package_with_workers
+from pluvio.sources.pages import page_metadata
 
 RUN_SPEC = "run_id long, dataset_id string, start_date string, end_date string, req_limit int"
+RUN_COLUMNS = ["run_id", "dataset_id", "start_date", "end_date", "req_limit"]
 
 
 @dataclass(frozen=True)
@@ -85,17 +87,6 @@ def _is_full(body: str | None, limit: int) -> bool:
     return isinstance(results, list) and len(results) >= limit
 
 
-def _single_page_plan(body: str | None, limit: int) -> bool:
-    """True when the page's reported count plans no page after the first one."""
-    try:
-        doc = json.loads(body) if body else {}
-        count = ((doc.get("metadata") or {}).get("resultset") or {}).get("count") if isinstance(doc, dict) else None
-        count = int(count) if count is not None else 0
-    except (ValueError, TypeError, AttributeError):
-        count = 0
-    return count <= 0 or count < limit
-
-
 def _get_with_retries(transport, policy: RetryPolicy, run: dict, offset: int, sleep) -> list[tuple]:
     rows = []
     for attempt in range(1, policy.max_attempts + 1):
@@ -116,53 +107,58 @@ def _get_with_retries(transport, policy: RetryPolicy, run: dict, offset: int, sl
     return rows
 
 
-def _fetcher(transport, policy: RetryPolicy, follow: bool, sleep):
+def _fetcher(transport, policy: RetryPolicy, sleep):
     columns = [f.name for f in API_PAGES.fields]
 
     def fetch(batches):
         for pdf in batches:
-            out = []
             for req in pdf.to_dict("records"):
-                run = {k: req[k] for k in ("run_id", "dataset_id", "start_date", "end_date", "req_limit")}
-                offset = int(req["req_offset"])
-                limit = int(run["req_limit"])
-                # Later stages follow on from their last planned offset; the first
-                # stage follows only when the first page's count planned no more pages.
-                following = bool(follow and req.get("is_last"))
-                while True:
-                    rows = _get_with_retries(transport, policy, run, offset, sleep)
-                    out.extend(rows)
-                    last_status, last_body = rows[-1][8], rows[-1][10]
-                    full = last_status == 200 and _is_full(last_body, limit)
-                    if not follow and offset == 1 and full:
-                        following = _single_page_plan(last_body, limit)
-                    if not (following and full):
-                        break
-                    offset += limit
-            yield pd.DataFrame(out, columns=columns)
+                rows = _get_with_retries(transport, policy, req, int(req["req_offset"]), sleep)
+                yield pd.DataFrame(rows, columns=columns)
 
     return fetch
 
 
+def next_requests(log: DataFrame) -> DataFrame:
+    """The pages to ask for after a round of requests: run columns and ``req_offset``.
+
+    A run goes on while every page of the round came back full.  The next round
+    holds the pages that its reported count still promises; without such a
+    promise, a quarter as many pages as the run has so far, at least one.  So a
+    run of unknown length is spread over more and more tasks, and at most a
+    fifth of its requests lie behind its end.
+    """
+    asked = log.groupBy(*RUN_COLUMNS).agg(
+        F.max("req_offset").alias("last"), F.count_distinct("req_offset").alias("asked")
+    )
+    full = page_metadata(log).where("n_records >= req_limit AND req_limit > 0").groupBy("run_id").agg(
+        F.count("*").alias("full"), F.max("reported_count").alias("count")
+    )
+    going_on = asked.join(full, "run_id").where("full = asked").withColumn("pages", F.expr("(last - 1) div req_limit + 1"))
+    more = F.expr("greatest(1, pages div 4, coalesce(count, 0) div req_limit + 1 - pages)")
+    offsets = F.expr("explode(transform(sequence(1, more), k -> cast(last + k * req_limit as long)))")
+    return going_on.withColumn("more", more).select(*RUN_COLUMNS, offsets.alias("req_offset"))
+
+
 def fetch_pages(runs: DataFrame, transport, policy: RetryPolicy | None = None, sleep=time.sleep,
                 tasks: int | None = None) -> DataFrame:
-    """The fetch log of every run in ``runs`` (``RUN_SPEC`` columns), fetched on executors."""
+    """The fetch log of every run in ``runs`` (``RUN_SPEC`` columns), fetched on executors.
+
+    Each round's log is checkpointed: planning the next round or reading the
+    result sends no request again.
+    """
     policy = policy or RetryPolicy()
     spark = runs.sparkSession
     share_package_with_workers(spark)
+    checkpoint_root(spark)
     tasks = tasks or spark.sparkContext.defaultParallelism
-    first_req = runs.select("*", F.lit(1).cast("long").alias("req_offset"), F.lit(False).alias("is_last"))
-    first = first_req.repartition(tasks).mapInPandas(_fetcher(transport, policy, False, sleep), API_PAGES)
-    first = first.checkpoint(eager=True)
-    planned = offset_plan(first).where(F.col("req_offset") > 1)
-    last = planned.groupBy("run_id").agg(F.max("req_offset").alias("last_offset"))
-    rest = (
-        planned.join(runs, "run_id")
-        .join(last, "run_id")
-        .select(*[c for c in runs.columns], "req_offset", (F.col("req_offset") == F.col("last_offset")).alias("is_last"))
-    )
-    later = rest.repartition(tasks).mapInPandas(_fetcher(transport, policy, True, sleep), API_PAGES)
-    return first.unionByName(later)
+    requests = runs.select(*RUN_COLUMNS, F.lit(1).cast("long").alias("req_offset"))
+    logs = []
+    while not logs or not requests.isEmpty():
+        log = requests.repartition(tasks).mapInPandas(_fetcher(transport, policy, sleep), API_PAGES)
+        logs.append(log.checkpoint(eager=True))
+        requests = next_requests(logs[-1]).checkpoint(eager=True)
+    return reduce(DataFrame.unionByName, logs)
 
 
 # -- Python data source: spark.read.format("pluvio_api") ------------------------

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions import is_json_object_text
+from pluvio.functions import is_json_object_text, json_objects
 from pluvio.session import ensure_json_semantics
 
 _RESULTS = "array<variant>"
@@ -32,9 +32,8 @@ _RESULTS = "array<variant>"
 def _parsed(pages: DataFrame) -> DataFrame:
     """Pages with a usable response, with their results array as variants."""
     ensure_json_semantics(pages.sparkSession)
-    usable = pages.where((F.col("http_status") == 200) & is_json_object_text(F.col("body")))
-    v = F.try_parse_json(F.col("body"))
-    return usable.withColumn("_v", v).withColumn("_results", F.try_variant_get(F.col("_v"), "$.results", _RESULTS))
+    usable = pages.where("http_status = 200").withColumn("_v", F.explode(json_objects(F.col("body"))))
+    return usable.withColumn("_results", F.try_variant_get(F.col("_v"), "$.results", _RESULTS))
 
 
 def _row_key(pages: DataFrame):

@@ -4,11 +4,12 @@ import json
 import sys
 from dataclasses import dataclass, field
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from pluvio.sources.api import RUN_SPEC, PagedApiDataSource, RetryPolicy, fetch_pages
+from pluvio.sources.api import RUN_COLUMNS, RUN_SPEC, PagedApiDataSource, RetryPolicy, _fetcher, fetch_pages
 from pluvio.sources.pages import land_records, run_walks
 
 
@@ -67,6 +68,30 @@ def test_stale_count_still_reaches_the_end(spark):
     assert offsets(log) == {(7, 1), (7, 1001), (7, 2001)}
 
 
+@pytest.mark.parametrize("stale", [None, 150])
+def test_long_runs_without_a_right_count(spark, stale):
+    totals = {1: 245, 2: 240, 3: 9}
+    api = FakeApi(totals, with_count=stale is not None, stale_count=stale)
+    log = fetch_pages(runs_df(spark, totals, limit=10), api, NO_WAIT, sleep=lambda s: None)
+    assert {r.run_id: r[1] for r in land_records(log).groupBy("run_id").count().collect()} == totals
+    asked = [r.req_offset for r in log.where("run_id = 1").collect()]
+    assert len(asked) == len(set(asked)) and 25 <= len(asked) <= 25 * 1.25
+
+
+def test_a_task_holds_one_response(spark):
+    """Each response is handed on before the next request is sent."""
+    sent = []
+
+    def transport(run, offset, attempt):
+        sent.append(offset)
+        return 200, "{}"
+
+    requests = pd.DataFrame([(1, "PRCP_15MIN", "2011-01-01", "2011-01-31", 10, o) for o in (1, 11, 21)],
+                            columns=[*RUN_COLUMNS, "req_offset"])
+    for n, rows in enumerate(_fetcher(transport, NO_WAIT, lambda s: None)([requests]), 1):
+        assert len(rows) == 1 and len(sent) == n
+
+
 def test_retries(spark):
     totals = {1: 1500, 2: 1500}
     api = FakeApi(totals, failures={(1, 1001): 4, (2, 1001): 5})

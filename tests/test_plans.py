@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pluvio import queries as q
 from pluvio.operators.increments import increment_counts
+from pluvio.sources.pages import page_metadata
 from pluvio.sources.tables import read_table
 
 
@@ -53,3 +54,9 @@ LAZY = [q.check_row_count, q.reconcile_station_counts, q.metrics_drift, q.busies
 def test_no_pair_explosion(spark, data_root, fn):
     p = plan(fn(spark, os.path.join(data_root, "sf0.001")))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_json_texts_are_parsed_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for df in (q.source_record_mismatch(spark, folder), page_metadata(read_table(spark, folder, "api_pages"))):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
