@@ -26,7 +26,7 @@ class WordEncoder:
     no token spans it: with ``keeps_space`` a word takes the space before it
     along, and words at runs of white space are encoded together; without it,
     white space never reaches a token.  The result is that of the whole text.
-    When the memory is full, it starts anew.
+    When the memory is full, it keeps only the words that were met again.
     """
 
     def __init__(
@@ -34,13 +34,16 @@ class WordEncoder:
     ):
         self.encode, self.space, self.remembered = encode, " " if keeps_space else "", remembered
         self.known: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
-        new = set().union(*split) - self.known.keys()
+        distinct = set().union(*split)
+        new = distinct - self.known.keys()
+        self.met_again |= distinct - new
         if len(self.known) + len(new) > self.remembered:
-            self.known.clear()
-            new = set().union(*split)
+            kept = self.met_again if len(self.met_again) + len(new) <= self.remembered else distinct - new
+            self.known, self.met_again = {w: self.known[w] for w in kept}, set()
         # Words at runs of white space, which tokens may span.
         uneven = {w for w in new if not w or len(w.strip()) < len(w)} if self.space else set()
         words = list(new - uneven)
