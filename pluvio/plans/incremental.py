@@ -28,6 +28,8 @@ class IncrementalReport:
     stations: int
     published: bool
     rows: int = 0
+    #: Rows of the metrics table afterwards, if it was published.
+    table_rows: int | None = None
 
 
 def _scalar(df: DataFrame) -> int:
@@ -57,7 +59,7 @@ def write_cursor(lake: Lake, cursor: int, metrics_version: int | None = None, jo
         metrics_version = metrics.number
     rows = advanced_cursor_rows(lake.read("job_watermarks"), F.lit(cursor), run_ms, job_name)
     props = {"metrics_version": metrics_version} if metrics_version else {}
-    lake.replace("job_watermarks", rows, props)
+    lake.replace("job_watermarks", rows.coalesce(1), props)
 
 
 def read_cursor(lake: Lake, job_name: str = METRICS_JOB) -> int:
@@ -87,7 +89,8 @@ def run_incremental(lake: Lake, run_ms: int | None = None, job_name: str = METRI
     inc = increment_counts(raw, F.lit(lo), F.lit(hi)).observe(
         obs, F.count(F.lit(1)).alias("stations"), F.sum("total_new").alias("rows")
     )
-    new = apply_increment(lake.read("station_missing_metrics"), inc, run_ms)
+    size = Observation("metrics")
+    new = apply_increment(lake.read("station_missing_metrics"), inc, run_ms).observe(size, F.count(F.lit(1)).alias("rows"))
     # One pass: the increment is aggregated while the new metrics are written.
     path = lake.write_data("station_missing_metrics", new)
     stations = int(obs.get.get("stations", 0) or 0)
@@ -98,4 +101,4 @@ def run_incremental(lake: Lake, run_ms: int | None = None, job_name: str = METRI
     version = lake.commit("station_missing_metrics", [path], {"cursor": hi, "lo": lo}, record(rows))
     if not stop_after_metrics:
         write_cursor(lake, hi, version.number, job_name, run_ms)
-    return IncrementalReport(lo, hi, stations, True, rows)
+    return IncrementalReport(lo, hi, stations, True, rows, int(size.get["rows"]))

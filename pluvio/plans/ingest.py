@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pluvio.operators.records import checked
@@ -35,6 +36,20 @@ def next_ingestion_stamp(raw: DataFrame | int, now_ms: int | None = None) -> int
     return max(now_ms, (stored or 0) + 1)
 
 
+def _staged(records: DataFrame, stamp: Column, *kept: str) -> DataFrame:
+    """Checked records in the raw table's columns if valid, else in those of the quarantine."""
+    valid = F.size("reasons") == 0
+    return checked(records).select(
+        *[F.when(valid, F.col(c)).alias(c) for c in ("station_id", "datatype", "value", "event_time_ms", "attributes")],
+        F.when(valid, F.col("source_record")).alias("source_record"),
+        F.when(valid, stamp).cast("bigint").alias("ingestion_ts"),
+        "run_id",
+        *[F.when(~valid, F.col(c)).alias(c) for c in ("req_offset", "position", "record", "reasons")],
+        valid.alias("is_valid"),
+        *kept,
+    )
+
+
 def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> IngestReport:
     """Land, validate and normalise the records of completed runs; append the valid ones.
 
@@ -53,16 +68,7 @@ def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> Ing
     if lake.current("ingested_runs"):
         walks = walks.join(lake.read("ingested_runs"), "run_id", "left_anti")
     walks = walks.checkpoint(eager=True)
-    records = checked(land_records(pages, walks, index))
-    valid = F.size("reasons") == 0
-    staged = records.select(
-        *[F.when(valid, F.col(c)).alias(c) for c in ("station_id", "datatype", "value", "event_time_ms", "attributes")],
-        F.when(valid, F.col("source_record")).alias("source_record"),
-        F.when(valid, F.lit(stamp)).cast("bigint").alias("ingestion_ts"),
-        "run_id",
-        *[F.when(~valid, F.col(c)).alias(c) for c in ("req_offset", "position", "record", "reasons")],
-        valid.alias("is_valid"),
-    )
+    staged = _staged(land_records(pages, walks, index), F.lit(stamp))
     obs = Observation("ingest")
     staged = staged.observe(obs, F.count(F.lit(1)).alias("fetched"), F.count_if("is_valid").alias("ingested"))
     target = lake.write_data("ingest_batches", staged, partition_by=["is_valid"])
@@ -89,6 +95,60 @@ def ingest_pages(lake: Lake, pages: DataFrame, now_ms: int | None = None) -> Ing
                         walks.where("NOT completed").select("run_id", "run_day"))
 
 
+@dataclass
+class DayLoad:
+    """The checked records of one day's new fetch runs, written but not yet part of any table."""
+
+    completed: int = 0
+    failed: int = 0
+    ingested: int = 0
+    invalid: int = 0
+    ingestion_ts: int = 0
+    records: str = ""
+    runs: str = ""
+
+
+def stage_days(lake: Lake, pages: DataFrame, first_stamp: int) -> dict[date, DayLoad]:
+    """Check the records of all runs in ``pages`` in one pass and lay them out by ``run_day``.
+
+    Each day's load then only has to be added (see ``add_load``).  Later days have
+    higher ingestion times, beginning with ``first_stamp``.
+    """
+    first_day = pages.agg(F.min("run_day")).first()[0]
+    if first_day is None:
+        return {}
+    stamp = (F.lit(first_stamp) + F.date_diff("run_day", F.lit(first_day))).cast("bigint")
+    index = page_index(pages)
+    walks = run_walks(pages, index).join(pages.select("run_id", "run_day").distinct(), "run_id").checkpoint(eager=True)
+    staged = _staged(land_records(pages, walks, index, ["run_day"]), stamp, "run_day")
+    layout = ["run_day", "is_valid"]
+    target = lake.write_data("ingest_batches", staged.hint("rebalance", *layout), partition_by=layout)
+    counts = lake.spark.read.schema("run_id long, run_day date, is_valid boolean").parquet(target).groupBy("run_id").agg(
+        F.count_if("is_valid").alias("ingested"), F.count_if(~F.col("is_valid")).alias("invalid")
+    )
+    runs = walks.join(counts, "run_id", "left").fillna(0, ["ingested", "invalid"]).select(
+        "run_id", "run_day", stamp.alias("ingestion_ts"), "ingested", "invalid", "completed", F.col("run_day").alias("day")
+    ).checkpoint(eager=True)
+    listed = lake.write_data("ingested_runs", runs.where("completed").drop("completed").coalesce(1), partition_by=["day"])
+    days = runs.groupBy("run_day").agg(
+        F.count_if("completed"), F.count_if(~F.col("completed")), F.sum("ingested"), F.sum("invalid"), F.max("ingestion_ts")
+    )
+    return {day: DayLoad(*sums, f"{target}/run_day={day}", f"{listed}/day={day}") for day, *sums in days.collect()}
+
+
+def add_load(lake: Lake, load: DayLoad) -> None:
+    """Add a day's valid records to the raw table, its runs to ``ingested_runs`` and the rest to the quarantine."""
+    if not load.completed:
+        return
+    step = {"runs": load.runs}
+    if load.ingested:
+        props = {"ingestion_ts": load.ingestion_ts, "high_mark": load.ingestion_ts}
+        lake.append_folder("precip_raw", f"{load.records}/is_valid=true", props, {"ingest": step})
+    acknowledge_runs(lake, step)
+    if load.invalid:
+        lake.append_folder("quarantined_records", f"{load.records}/is_valid=false")
+
+
 def acknowledge_runs(lake: Lake, step: dict | None = None) -> None:
     """Add a load's runs to ``ingested_runs``; by default those of the raw table's last load.
 

@@ -13,6 +13,7 @@ import math
 import time
 import zlib
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pluvio.operators.storage import SMALL_FILE_BYTES, TARGET_FILE_BYTES, expired_versions, orphan_files
 from pluvio.schemas import DAY_MS, SNAPSHOT_FILES, STORAGE_FILES, TABLE_SNAPSHOTS
 from pluvio.sources.lake import Lake, Version
+from pluvio.sources.tables import local_rows
 
 
 @dataclass
@@ -66,7 +68,7 @@ def remove_orphan_files(lake: Lake, as_of_ms: int, retention_ms: int = DAY_MS,
 
 
 def compact_table(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
-                  small_bytes: int = SMALL_FILE_BYTES) -> int:
+                  small_bytes: int = SMALL_FILE_BYTES, gradual: bool = False) -> int:
     """Rewrite the table's small data files into ceil(bytes / target) files, in each of its partitions.
 
     Large files stay as they are, and so does a partition's only small one.  In a
@@ -74,6 +76,10 @@ def compact_table(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
     number of tasks without a shuffle, so rows, their values and their order
     within each input file are unchanged.  Returns the number of files rewritten.
     The new version keeps the properties of the one before.
+
+    A table that is compacted after every load would be rewritten whole each time.
+    With ``gradual`` a file waits until the smaller ones together have grown to its size,
+    so a row is rewritten only as often as the table doubles.
     """
     current = lake.current(name) or Version(0, lake.base_paths(name))
     files, groups = lake.data_files(name), defaultdict(dict)
@@ -83,6 +89,8 @@ def compact_table(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
             groups[partition][path] = size
     planned, chosen = 0, set()
     for group in groups.values():
+        if gradual:
+            group = _grown_together(group)
         fewer = max(1, math.ceil(sum(group.values()) / target_bytes))
         if fewer < len(group):
             planned += fewer
@@ -95,6 +103,14 @@ def compact_table(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
     return len(chosen)
 
 
+def _grown_together(sizes: dict[str, int]) -> dict[str, int]:
+    """The smallest files, up to the largest one that the others among them outweigh."""
+    ordered = sorted(sizes.items(), key=lambda item: item[1])
+    while ordered and ordered[-1][1] > sum(size for _, size in ordered[:-1]):
+        ordered.pop()
+    return dict(ordered)
+
+
 def run_steps(steps) -> list[StepResult]:
     """Run (name, callable) steps in order; a failing step does not stop the others."""
     out = []
@@ -107,7 +123,7 @@ def run_steps(steps) -> list[StepResult]:
 
 
 def maintain(lake: Lake, table_name: str, lake_table: str, as_of_ms: int,
-             retention_ms: int = DAY_MS) -> list[StepResult]:
+             retention_ms: int = DAY_MS, gradual: bool = False) -> list[StepResult]:
     """Expire versions, remove orphan files and compact one table, reporting each step.
 
     Orphans are judged by the references at the start: files that only a version
@@ -119,33 +135,34 @@ def maintain(lake: Lake, table_name: str, lake_table: str, as_of_ms: int,
             ("expire_versions", lambda: expire_versions(lake, as_of_ms, retention_ms, table_name).count()),
             ("remove_orphan_files",
              lambda: remove_orphan_files(lake, as_of_ms, retention_ms, table_name, references).count()),
-            ("compact_files", lambda: compact_table(lake, lake_table)),
+            ("compact_files", lambda: compact_table(lake, lake_table, gradual=gradual)),
         ]
     )
 
 
-def record_storage(lake: Lake, names: list[str]) -> None:
+def record_storage(lake: Lake, names: list[str], committed: Callable[[str], list] | None = None) -> None:
     """Bring the storage metadata up to the lake's own tables ``names``.
 
     Versions committed since the last call are added to ``table_snapshots`` and
     ``snapshot_files``; ``storage_files`` becomes the present listing, without
-    files that upkeep has already given up.
+    files that upkeep has already given up.  ``committed`` lists the files of a version's
+    folder; these never change, so a caller may remember them from call to call.
     """
-    create, listed = lake.spark.createDataFrame, cache(lake.list_files)
+    committed = committed or cache(lake.list_files)
     recorded = lake.last_step("table_snapshots", "record")
     snapshots, references, stored = [], [], []
     for name in names:
-        stored += [(path, name, size, changed) for path, size, changed in listed(f"{lake.root}/{name}/data")]
+        stored += [(path, name, size, changed) for path, size, changed in lake.list_files(f"{lake.root}/{name}/data")]
         first = zlib.crc32(name.encode()) << 31
         for version in lake.versions(name, after=recorded.get(name, 0)):
             number, parent = first + version.number, first + version.number - 1 if version.number > 1 else None
             operation = version.props.get("operation", "append")
             snapshots.append((number, name, parent, version.committed_ms, operation))
-            references += [(number, path) for place in version.paths for path, _, _ in listed(place)]
+            references += [(number, path) for place in version.paths for path, _, _ in committed(place)]
             recorded = {**recorded, name: version.number}
-    lake.append("snapshot_files", create(references, SNAPSHOT_FILES))
-    lake.append("table_snapshots", create(snapshots, TABLE_SNAPSHOTS), writers={"record": recorded})
-    listing = create(stored, STORAGE_FILES)
+    lake.append("snapshot_files", local_rows(lake.spark, references, SNAPSHOT_FILES))
+    lake.append("table_snapshots", local_rows(lake.spark, snapshots, TABLE_SNAPSHOTS), writers={"record": recorded})
+    listing = local_rows(lake.spark, stored, STORAGE_FILES)
     if lake.current("removed_files"):
         listing = listing.join(lake.read("removed_files").select("file_path"), "file_path", "left_anti")
     lake.replace("storage_files", listing)

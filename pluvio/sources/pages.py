@@ -20,6 +20,8 @@ selected pages only, joined by physical row so logged copies count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,8 +120,9 @@ def selected_pages(pages: DataFrame, walks: DataFrame | None = None, index: Data
     )
 
 
-def land_records(pages: DataFrame, walks: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
-    """One row per source record of every completed run: run, offset, position, JSON text.
+def land_records(pages: DataFrame, walks: DataFrame | None = None, index: DataFrame | None = None,
+                 kept: Sequence[str] = ()) -> DataFrame:
+    """One row per source record of every completed run: run, offset, position, JSON text and columns ``kept`` of its page.
 
     Each record keeps its JSON text as parsed, so strings stay quoted and
     objects keep all their keys.
@@ -132,8 +135,10 @@ def land_records(pages: DataFrame, walks: DataFrame | None = None, index: DataFr
         body_rows = body_rows.dropDuplicates(["fetch_id"])
     parsed = _parsed(body_rows)
     return parsed.select(
-        "run_id", "req_offset", F.posexplode("_results").alias("position", "_rec")
-    ).select("run_id", "req_offset", F.col("position").cast("int").alias("position"), F.to_json("_rec").alias("record"))
+        "run_id", "req_offset", *kept, F.posexplode("_results").alias("position", "_rec")
+    ).select(
+        "run_id", "req_offset", F.col("position").cast("int").alias("position"), F.to_json("_rec").alias("record"), *kept
+    )
 
 
 def offset_plan(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pluvio.schemas import TABLES
 
@@ -34,3 +36,9 @@ def with_page_row(pages: DataFrame) -> DataFrame:
     landing step keep exactly one copy without shuffling page bodies.
     """
     return pages.selectExpr("*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS page_row")
+
+
+def local_rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A few rows of the driver as a DataFrame; through Arrow, so no Python worker has to pass them on."""
+    columns = [pa.array([row[i] for row in rows]) for i in range(len(schema))]
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema).coalesce(1)

@@ -71,3 +71,13 @@ def test_orphans_are_judged_by_the_references_at_the_start(spark):
     ]
     following = maintenance.maintain(lake, "t", "no_such_table", NOW)
     assert [r.affected for r in following[:2]] == [0, 1]
+
+
+def test_a_large_file_waits_for_the_small_ones(spark):
+    lake = Lake(spark, new_run_dir(spark, "gradual"))
+    for rows in (200_000, 10, 10):
+        lake.append("numbers", spark.range(rows).coalesce(1))
+    large = max(lake.data_files("numbers"), key=lambda file: file[1])
+    assert maintenance.compact_table(lake, "numbers", gradual=True) == 2
+    assert large in lake.data_files("numbers") and len(lake.data_files("numbers")) == 2
+    assert lake.read("numbers").count() == 200_020
