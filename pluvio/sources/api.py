@@ -38,6 +38,8 @@ from pluvio.session import checkpoint_root, share_package_with_workers
 from pluvio.sources.pages import page_metadata
 
 RUN_SPEC = "run_id long, dataset_id string, start_date string, end_date string, req_limit int"
+#: Pages that one request follows a run of unknown length.
+FOLLOWED = 16
 RUN_COLUMNS = ["run_id", "dataset_id", "start_date", "end_date", "req_limit"]
 
 
@@ -113,20 +115,25 @@ def _fetcher(transport, policy: RetryPolicy, sleep):
     def fetch(batches):
         for pdf in batches:
             for req in pdf.to_dict("records"):
-                rows = _get_with_retries(transport, policy, req, int(req["req_offset"]), sleep)
-                yield pd.DataFrame(rows, columns=columns)
+                for page in range(int(req["pages"])):
+                    offset = int(req["req_offset"]) + page * int(req["req_limit"])
+                    rows = _get_with_retries(transport, policy, req, offset, sleep)
+                    yield pd.DataFrame(rows, columns=columns)
+                    if not _is_full(rows[-1][10], req["req_limit"]):
+                        break
 
     return fetch
 
 
 def next_requests(log: DataFrame) -> DataFrame:
-    """The pages to ask for after a round of requests: run columns and ``req_offset``.
+    """The pages to ask for after a round of requests: run columns, ``req_offset`` and ``pages``.
 
     A run goes on while every page of the round came back full.  The next round
-    holds the pages that its reported count still promises; without such a
-    promise, a quarter as many pages as the run has so far, at least one.  So a
-    run of unknown length is spread over more and more tasks, and at most a
-    fifth of its requests lie behind its end.
+    holds the pages that its reported count still promises, each a request.
+    Without such a promise a request follows the run for up to ``FOLLOWED`` pages,
+    as long as they are full, and the round holds a quarter as many pages as the
+    run has so far, at least one such request.  So a run of unknown length takes few rounds, a
+    long one is spread over more and more tasks, and few requests lie behind its end.
     """
     asked = log.groupBy(*RUN_COLUMNS).agg(
         F.max("req_offset").alias("last"), F.count_distinct("req_offset").alias("asked")
@@ -134,10 +141,13 @@ def next_requests(log: DataFrame) -> DataFrame:
     full = page_metadata(log).where("n_records >= req_limit AND req_limit > 0").groupBy("run_id").agg(
         F.count("*").alias("full"), F.max("reported_count").alias("count")
     )
-    going_on = asked.join(full, "run_id").where("full = asked").withColumn("pages", F.expr("(last - 1) div req_limit + 1"))
-    more = F.expr("greatest(1, pages div 4, coalesce(count, 0) div req_limit + 1 - pages)")
-    offsets = F.expr("explode(transform(sequence(1, more), k -> cast(last + k * req_limit as long)))")
-    return going_on.withColumn("more", more).select(*RUN_COLUMNS, offsets.alias("req_offset"))
+    going_on = asked.join(full, "run_id").where("full = asked").withColumn("got", F.expr("(last - 1) div req_limit + 1"))
+    promised = going_on.withColumn("promised", F.expr("coalesce(count, 0) div req_limit + 1 - got"))
+    sized = promised.withColumn("pages", F.when(F.col("promised") > 0, 1).otherwise(FOLLOWED)).withColumn(
+        "more", F.greatest("promised", F.expr(f"greatest(1, got div {4 * FOLLOWED})"))
+    )
+    offsets = F.expr("explode(transform(sequence(1, more), k -> cast(last + ((k - 1) * pages + 1) * req_limit as long)))")
+    return sized.select(*RUN_COLUMNS, offsets.alias("req_offset"), "pages")
 
 
 def fetch_pages(runs: DataFrame, transport, policy: RetryPolicy | None = None, sleep=time.sleep,
@@ -152,7 +162,7 @@ def fetch_pages(runs: DataFrame, transport, policy: RetryPolicy | None = None, s
     share_package_with_workers(spark)
     checkpoint_root(spark)
     tasks = tasks or spark.sparkContext.defaultParallelism
-    requests = runs.select(*RUN_COLUMNS, F.lit(1).cast("long").alias("req_offset"))
+    requests = runs.select(*RUN_COLUMNS, F.lit(1).cast("long").alias("req_offset"), F.lit(1).alias("pages"))
     logs = []
     while not logs or not requests.isEmpty():
         log = requests.repartition(tasks).mapInPandas(_fetcher(transport, policy, sleep), API_PAGES)

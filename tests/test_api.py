@@ -9,7 +9,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from pluvio.sources.api import RUN_COLUMNS, RUN_SPEC, PagedApiDataSource, RetryPolicy, _fetcher, fetch_pages
+from pluvio.sources.api import FOLLOWED, RUN_COLUMNS, RUN_SPEC, PagedApiDataSource, RetryPolicy, _fetcher, fetch_pages, next_requests
 from pluvio.sources.pages import land_records, run_walks
 
 
@@ -128,3 +128,13 @@ def test_data_source(spark, total, with_count, expected):
            .option("pages_per_partition", "1").load())
     assert sorted(r.req_offset for r in log.collect()) == expected
     assert land_records(log).count() == total
+
+
+def test_a_run_of_unknown_length_takes_few_rounds(spark):
+    totals = {1: 160}
+    api = FakeApi(totals, with_count=False)
+    first = fetch_pages(runs_df(spark, {1: 10}, limit=10), FakeApi({1: 10}, with_count=False), NO_WAIT, sleep=lambda s: None)
+    asked = next_requests(first.where("req_offset = 1")).collect()
+    assert [(r.req_offset, r.pages) for r in asked] == [(11, FOLLOWED)]
+    log = fetch_pages(runs_df(spark, totals, limit=10), api, NO_WAIT, sleep=lambda s: None)
+    assert len(offsets(log)) == log.count() == 17
