@@ -20,3 +20,17 @@ def missing_percentage(missing: Column, total: Column) -> Column:
 def scalar(df: DataFrame) -> Column:
     """A one-row, one-column DataFrame as a scalar subquery Column (evaluated once, lazily)."""
     return df.scalar()
+
+
+#: Rows that one task sorts or groups at once.
+ROWS_PER_TASK = 1_000_000
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` to a number of tasks that grows with the table.
+
+    Grouping and windows over these keys then need no further shuffle, and the memory of a
+    task does not depend on the table's size.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK)
+    return rows.repartition(tasks, *keys)

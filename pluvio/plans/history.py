@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvio.operators.common import dealt_out
 from pluvio.schemas import MISSING_SENTINEL
 from pluvio.sources.lake import Lake
 
@@ -27,7 +28,7 @@ def delivered_values(readings: DataFrame) -> DataFrame:
     """
     columns = [*READING, "value", "ingestion_ts"]
     present = F.when(F.col("value") != MISSING_SENTINEL, F.col("value"))
-    return readings.select(columns).dropna().groupBy(*READING, F.col("ingestion_ts").alias("known_from")).agg(
+    return dealt_out(readings.select(columns).dropna(), *READING).groupBy(*READING, F.col("ingestion_ts").alias("known_from")).agg(
         F.coalesce(F.max(present), F.lit(MISSING_SENTINEL).cast("bigint")).alias("value")
     )
 
@@ -59,7 +60,7 @@ def update_history(lake: Lake, readings: DataFrame, name: str = "reading_history
         if apart:
             ended = [path for path in stored.paths if path != stored.props["valid"]]
         table = lake.read_files(name, stored, [stored.props["valid"]] if apart else None)
-        values = values.unionByName(table.where("known_to IS NULL").drop("known_to"))
+        values = dealt_out(values.unionByName(table.where("known_to IS NULL").drop("known_to")), *READING)
     rows = versions(values)
     if stored and not apart:
         rows = rows.unionByName(table.where("known_to IS NOT NULL"))
