@@ -11,7 +11,7 @@ summaries, which are bounded by the calendar span rather than by row counts.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.operators.common import is_missing
+from pluvio.operators.common import dealt_out, is_missing
 from pluvio.schemas import DAY_MS
 
 SERIES = ["station_id", "datatype"]
@@ -25,14 +25,8 @@ def _series_rows(raw: DataFrame) -> DataFrame:
 
 def _points(raw: DataFrame) -> DataFrame:
     """Distinct reading times per series; a point is missing when all its rows are."""
-    rows = raw.where(
-        F.col("station_id").isNotNull() & F.col("datatype").isNotNull() & F.col("event_time_ms").isNotNull()
-    )
-    return (
-        rows.groupBy(*SERIES, F.col("event_time_ms").alias("t"))
-        .agg(F.bool_and(is_missing()).alias("missing"))
-        .withColumn("day", F.floor(F.col("t") / F.lit(DAY_MS)))
-    )
+    rows = dealt_out(_series_rows(raw).select(*SERIES, "day", F.col("event_time_ms").alias("t"), "value"), *SERIES, "day")
+    return rows.groupBy(*SERIES, "day", "t").agg(F.bool_and(is_missing()).alias("missing"))
 
 
 def _previous_point(points: DataFrame, raw: DataFrame) -> DataFrame:
@@ -118,20 +112,21 @@ FROM g WHERE gap IS NOT NULL GROUP BY station_id, datatype
 def rolling_day_missing_share(raw: DataFrame, window_ms: int = DAY_MS) -> DataFrame:
     """Per station and reading time t: rows and missing rows in (t - window, t].
 
-    Points are pre-aggregated per (station, time).  Each point is placed in its
-    own day bucket and copied into the next bucket as context, so a range
-    window partitioned by (station, bucket) sees the full preceding 24 hours
-    while no partition holds more than two days of one station.
+    Each reading is placed in its own day bucket and copied into the next bucket as
+    context, so a range window partitioned by (station, bucket) sees the full
+    preceding 24 hours while no partition holds more than two days of one station.
     """
     rows = raw.where(F.col("station_id").isNotNull() & F.col("event_time_ms").isNotNull())
-    pts = rows.groupBy("station_id", F.col("event_time_ms").alias("t")).agg(
+    own = F.floor(F.col("event_time_ms") / F.lit(window_ms))
+    rows = rows.select("station_id", F.col("event_time_ms").alias("t"), "value", own.alias("bucket"))
+    placed = rows.withColumn("own", F.lit(True)).unionByName(
+        rows.withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
+    )
+    pts = dealt_out(placed, "station_id", "bucket").groupBy("station_id", "bucket", "t", "own").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(is_missing()).cast("bigint").alias("m")
     )
-    bucket = F.floor(F.col("t") / F.lit(window_ms))
-    own = pts.withColumn("bucket", bucket).withColumn("own", F.lit(True))
-    ctx = pts.withColumn("bucket", bucket + 1).withColumn("own", F.lit(False))
     w = Window.partitionBy("station_id", "bucket").orderBy("t").rangeBetween(-(window_ms - 1), 0)
-    out = own.unionByName(ctx).select(
+    out = pts.select(
         "station_id", "t", "own", F.sum("n").over(w).alias("window_rows"), F.sum("m").over(w).alias("window_missing")
     )
     return out.where("own").select(
