@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.operators.common import is_missing
+from pluvio.operators.common import dealt_out, is_missing
 from pluvio.operators.timeseries import SERIES, outage_runs
 from pluvio.schemas import MISSING_SENTINEL
 from pluvio.sources.lake import Lake
@@ -70,9 +70,11 @@ def stream_outage_alerts(lake: Lake, raw: DataFrame, threshold: int = 4) -> Data
     """
 
     def points(batch: DataFrame, _: int) -> DataFrame:
+        rows = batch.where("station_id IS NOT NULL AND datatype IS NOT NULL AND event_time_ms IS NOT NULL")
+        reading = [*SERIES, "event_time_ms"]
         return (
-            batch.where("station_id IS NOT NULL AND datatype IS NOT NULL AND event_time_ms IS NOT NULL")
-            .groupBy("station_id", "datatype", "event_time_ms")
+            dealt_out(rows.select(*reading, "value"), *reading)
+            .groupBy(*reading)
             .agg(F.when(F.bool_and(is_missing()), F.lit(MISSING_SENTINEL)).otherwise(0).cast("long").alias("value"))
         )
 
