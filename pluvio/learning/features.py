@@ -8,19 +8,23 @@ and day, bounded by the calendar), then joined back by (station, day).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.operators.common import is_missing
+from pluvio.operators.common import dealt_out, is_missing
 from pluvio.schemas import DAY_MS, HOUR_MS
 
 #: Reading types with their own category; all others are pooled as "other".
 READING_TYPES = ["PR15", "PRACC", "PRGAGE"]
 
 
-def labelled_readings(raw: DataFrame) -> DataFrame:
-    """Readings usable for learning, with the label (1.0 when missing) and time parts."""
+def labelled_readings(raw: DataFrame, with_value: bool = True) -> DataFrame:
+    """Readings usable for learning, with the label (1.0 when missing) and time parts.
+
+    ``with_value=False`` adds the rows without a value.
+    """
     rows = raw.where(
         F.col("station_id").isNotNull() & F.col("datatype").isNotNull() & F.col("event_time_ms").isNotNull()
-        & F.col("value").isNotNull()
     )
+    if with_value:
+        rows = rows.where("value IS NOT NULL")
     known = F.col("datatype").isin(*READING_TYPES)
     return rows.select(
         "station_id",
@@ -29,6 +33,7 @@ def labelled_readings(raw: DataFrame) -> DataFrame:
         "event_time_ms",
         F.coalesce("attributes", F.array().cast("array<string>")).alias("attributes"),
         is_missing().cast("double").alias("label"),
+        F.col("value").isNotNull().alias("has_value"),
         F.floor(F.col("event_time_ms") / F.lit(DAY_MS)).alias("day"),
         F.pmod(F.floor(F.col("event_time_ms") / F.lit(HOUR_MS)), F.lit(24)).cast("double").alias("hour"),
         F.dayofweek(F.timestamp_millis("event_time_ms")).cast("double").alias("weekday"),
@@ -49,21 +54,22 @@ def station_history(readings: DataFrame) -> DataFrame:
     )
 
 
-def previous_point_missing(raw: DataFrame) -> DataFrame:
-    """Per (station, datatype, reading time): whether the series' previous reading time was missing.
+def reading_features(raw: DataFrame) -> DataFrame:
+    """The labelled readings with their station's history and ``prev_missing``.
 
-    Uses the day-bucketed previous-point lookup of the time-series operators,
-    then one equi-join to fetch that point's flag, so no task orders a whole
-    series.
+    ``prev_missing`` tells whether the series' previous reading time was missing (-1.0
+    without one); rows that have no value count there too.  Whole rows are shuffled once,
+    by series and day; what comes from earlier days is joined as one row per series and day.
     """
-    from pluvio.operators.timeseries import _points, _previous_point
-
-    points = _points(raw)
-    prev = _previous_point(points, raw).select("station_id", "datatype", "t", "prev_t")
-    flags = points.select("station_id", "datatype", F.col("t").alias("prev_t"), F.col("missing").alias("prev_missing"))
-    return prev.join(flags, ["station_id", "datatype", "prev_t"], "left").select(
-        "station_id",
-        "datatype",
-        F.col("t").alias("event_time_ms"),
-        F.coalesce(F.col("prev_missing").cast("double"), F.lit(-1.0)).alias("prev_missing"),
-    )
+    series_day = ["station_id", "raw_datatype", "day"]
+    rows = dealt_out(labelled_readings(raw, with_value=False), *series_day)
+    # The largest of these is the latest time, not missing if any of its rows is not.
+    point = F.struct("event_time_ms", (F.col("label") == 0).alias("present"))
+    earlier = Window.partitionBy(*series_day).orderBy("event_time_ms").rangeBetween(Window.unboundedPreceding, -1)
+    days = labelled_readings(raw, with_value=False).groupBy(*series_day).agg(F.max(point).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("station_id", "raw_datatype").orderBy("day")).alias("carried")
+    days = days.select(*series_day, before).join(station_history(labelled_readings(raw)), ["station_id", "day"])
+    previous = F.coalesce("in_day", "carried")
+    return rows.withColumn("in_day", F.max(point).over(earlier)).where("has_value").join(days, series_day).withColumn(
+        "prev_missing", F.coalesce((~previous["present"]).cast("double"), F.lit(-1.0))
+    ).drop("in_day", "carried", "has_value")

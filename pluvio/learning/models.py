@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF, OneHotEncoder, StandardScaler, StringI
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.learning.features import labelled_readings, previous_point_missing, station_history
+from pluvio.learning.features import reading_features
 from pluvio.operators.common import is_missing
 from pluvio.schemas import DAY_MS, HOUR_MS
 from pluvio.session import new_run_dir
@@ -29,15 +29,10 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
     split is by row hash with a fixed seed, so the held-out rows are
     reproducible; station history never looks at the reading's own day.
     """
-    readings = labelled_readings(raw)
-    prev = previous_point_missing(raw).withColumnRenamed("datatype", "raw_datatype")
-    data = (
-        readings.join(station_history(readings), ["station_id", "day"], "left")
-        .join(prev, (readings["station_id"] == prev["station_id"]) & (readings["raw_datatype"] == prev["raw_datatype"])
-              & (readings["event_time_ms"] == prev["event_time_ms"]), "left")
-        .select(readings["*"], "hist_share", "hist_n", F.coalesce("prev_missing", F.lit(-1.0)).alias("prev_missing"))
-        .withColumn("n_flags", F.size("attributes").cast("double"))
-    )
+    folder = new_run_dir(raw.sparkSession, "missing-classifier")
+    # Every stage of the pipeline passes over the features, so they are worked out once and stored.
+    reading_features(raw).write.parquet(f"{folder}/features")
+    data = raw.sparkSession.read.parquet(f"{folder}/features").withColumn("n_flags", F.size("attributes").cast("double"))
     # Deterministic split by a hash of the reading, so recomputation never moves a row.
     bucket = F.pmod(F.xxhash64("station_id", "raw_datatype", "event_time_ms", F.lit(seed)), F.lit(1000))
     data = data.withColumn("split", F.when(bucket < F.lit(int(test_fraction * 1000)), "test").otherwise("train"))
@@ -57,9 +52,8 @@ def missing_classifier(raw: DataFrame, test_fraction: float = 0.2, seed: int = 7
     # Keep the trained model in shared storage and score with the reloaded copy:
     # it carries no training summary, which holds the session and cannot be
     # shipped to executors once the session has used observations.
-    path = new_run_dir(raw.sparkSession, "missing-classifier")
-    fitted.write().save(path)
-    model = PipelineModel.load(path)
+    fitted.write().save(f"{folder}/model")
+    model = PipelineModel.load(f"{folder}/model")
     scored = model.transform(data)
     out = scored.select(
         "station_id",
