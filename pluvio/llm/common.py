@@ -14,9 +14,16 @@ from pluvio.session import new_run_dir, share_package_with_workers
 #: An id list of up to this many rows and bytes on disk (about 100 MB as a hash table) may be broadcast.
 BROADCAST_ROWS, BROADCAST_BYTES = 2_000_000, 32_000_000
 
-#: Texts handed to one call of a mapping function, and to Python at once: texts can be long.
+#: Texts handed to one call of a mapping function, and to Python at once.
 TEXTS_PER_CALL, TEXTS_PER_BATCH = 256, 1000
 
+#: Texts can be long, so memory is bounded in bytes where rows reach Python, and few rows are read at once.
+TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(TEXTS_PER_BATCH),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def keep(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
@@ -49,7 +56,8 @@ def map_texts(
     It returns the columns of ``schema``, with any number of rows.
     """
     share_package_with_workers(texts.sparkSession)
-    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    for setting, value in TEXT_SETTINGS.items():
+        texts.sparkSession.conf.set(setting, value)
 
     def run(batches):
         for batch in batches:

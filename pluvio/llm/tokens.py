@@ -27,6 +27,9 @@ class WordEncoder:
     along, and words at runs of white space are encoded together; without it,
     white space never reaches a token.  The result is that of the whole text.
     When the memory is full, it keeps only the words that were met again.
+
+    Texts are split one at a time, and again to put their tokens together: all
+    words of a batch at once would take more memory than those remembered.
     """
 
     def __init__(
@@ -37,8 +40,9 @@ class WordEncoder:
         self.met_again: set[str] = set()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
-        distinct = set().union(*split)
+        distinct: set[str] = set()
+        for text in texts:
+            distinct.update(text.split(" "))
         new = distinct - self.known.keys()
         self.met_again |= distinct - new
         if len(self.known) + len(new) > self.remembered:
@@ -49,10 +53,10 @@ class WordEncoder:
         words = list(new - uneven)
         self.known.update(zip(words, self.encode([self.space + w for w in words])))
         if not self.space:
-            return [b"".join(map(self.known.__getitem__, words)) for words in split]
-        heads = self.encode([words[0] for words in split])
+            return [b"".join(map(self.known.__getitem__, text.split(" "))) for text in texts]
+        heads = self.encode([text.split(" ", 1)[0] for text in texts])
         out = []
-        for head, words in zip(heads, split):
+        for head, words in zip(heads, (text.split(" ") for text in texts)):
             if uneven and not uneven.isdisjoint(words):
                 out.append(b"".join(self.encode(self._joined(words))))
             else:
@@ -115,7 +119,10 @@ class FileTokenizer:
         ]
 
     def _alone(self, words: list[str]) -> list[bytes]:
-        return [pack_ids(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = (words[at : at + self.together] for at in range(0, len(words), self.together))
+        return [
+            pack_ids(e.ids) for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        ]
 
     def _joined(self, words: list[str]) -> list[bytes]:
         text = ("" if self.keeps_space else " ").join(words)

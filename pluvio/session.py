@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+#: Lets Python workers, which live as long as their executor, give large blocks back as soon as these are free.
+WORKER_MEMORY = {"MALLOC_MMAP_THRESHOLD_": "1000000", "MALLOC_TRIM_THRESHOLD_": "1000000", "ARROW_DEFAULT_MEMORY_POOL": "system"}
+
 
 def build_session(master: str | None = None, app_name: str = "pluvio", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
@@ -48,12 +51,15 @@ def share_package_with_workers(spark: SparkSession) -> None:
     from this package are shipped by reference and imported in the workers.
     This covers local mode and clusters where the code sits on a shared
     path; elsewhere ship it with ``--py-files`` or install it on the nodes.
+    The workers also get ``WORKER_MEMORY``, where the session sets nothing else.
     """
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = spark.sparkContext.environment
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:
         env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+    for name, value in WORKER_MEMORY.items():
+        env.setdefault(name, value)
 
 
 def ensure_utc(spark: SparkSession) -> None:

@@ -4,13 +4,16 @@ import base64
 import bisect
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from pluvio.llm.common import map_texts
 from pluvio.llm.packing import best_two_fit, pack_documents
 from pluvio.llm.prefix_bpe import SPLIT_PATTERN, Piece, decode_ids, encode_texts, load_vocabulary, rank_file
 from pluvio.llm.token_files import TokenFile, read_documents, read_token_file, write_token_files
@@ -53,6 +56,25 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(texts, path, keeps_spa
     assert [b for i in range(0, len(texts), 20) for b in forgetful(texts[i : i + 20])] == expected
 
 
+@pytest.mark.parametrize("keeps_space", [True, False])
+def test_a_batch_takes_no_more_memory_than_its_texts(keeps_space):
+    encoder = WordEncoder(lambda words: [b"1234"] * len(words), keeps_space)
+    texts = ["some words that repeat " * 1000] * 200
+    tracemalloc.start()
+    assert len(encoder(texts)) == 200
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * sum(map(len, texts))
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    texts = spark.range(600, numPartitions=1).selectExpr("id AS doc_id", "repeat('long text ', 3000) AS text")
+    sizes = map_texts(
+        texts, lambda ids, batch: {"size": [sum(map(len, batch))]}, pa.schema([("size", pa.int64())]), at_once=600
+    ).collect()
+    assert sum(r.size for r in sizes) == 600 * 30_000 and max(r.size for r in sizes) < 3_000_000
+
+
 def test_prefix_encoding_equals_tiktoken_and_decodes_to_the_text(docs, encoding):
     rows = decode_ids(encode_texts(docs)).collect()
     assert sorted(r.doc_id for r in rows) == sorted([*range(len(ODD)), 100, 3])
