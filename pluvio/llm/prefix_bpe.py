@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pluvio.llm.common import map_texts, texts_of
-from pluvio.llm.tokens import WordEncoder, pack_ids
+from pluvio.llm.tokens import WordEncoder, encodes_pieces, pack_ids
 
 #: How byte-level text is split before encoding; no token crosses a split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -152,7 +152,7 @@ def text_encoder(path: str, pattern: str) -> WordEncoder:
         ids = vocabulary.encode([p for ps in pieces for p in ps])
         return [pack_ids([i for p in ps for i in ids[p]]) for ps in pieces]
 
-    return WordEncoder(encode, keeps_space=True)
+    return WordEncoder(encode, keeps_space=True, in_pieces=encodes_pieces(encode))
 
 
 def rank_file() -> str:

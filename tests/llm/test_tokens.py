@@ -3,6 +3,7 @@
 import base64
 import bisect
 import random
+import re
 import struct
 import tracemalloc
 import zlib
@@ -17,7 +18,7 @@ from pluvio.llm.common import map_texts
 from pluvio.llm.packing import best_two_fit, pack_documents
 from pluvio.llm.prefix_bpe import SPLIT_PATTERN, Piece, decode_ids, encode_texts, load_vocabulary, rank_file
 from pluvio.llm.token_files import TokenFile, read_documents, read_token_file, write_token_files
-from pluvio.llm.tokens import WordEncoder, byte_level_file, file_encoder, pack_ids, word_level_file
+from pluvio.llm.tokens import WordEncoder, byte_level_file, encodes_pieces, file_encoder, pack_ids, word_level_file
 
 #: Odd texts, made up for the test.
 ODD = [
@@ -56,6 +57,23 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(texts, path, keeps_spa
     assert [b for i in range(0, len(texts), 20) for b in forgetful(texts[i : i + 20])] == expected
 
 
+@pytest.mark.parametrize("path, keeps_space", [(byte_level_file(), True), (word_level_file(), False)])
+def test_a_word_is_encoded_once_whatever_marks_stand_beside_it(path, keeps_space):
+    encode, seen = file_encoder(path, keeps_space).encode, []
+    encoder = WordEncoder(lambda words: [seen.append(w) or ids for w, ids in zip(words, encode(words))], keeps_space)
+    for text in ("word word, word.\nword", "word: word; (word) word-word", "word! word?\nword"):
+        assert encoder([text]) == encode([text])
+    assert sorted(w for w in seen if "word" in w) == [" word", "word"]
+
+
+def test_tokenizers_that_join_words_and_marks_get_whole_texts():
+    def joining(texts):
+        return [pack_ids([zlib.crc32(t.encode()) for t in re.findall(r"\W?\w+|\W", text)]) for text in texts]
+
+    assert not encodes_pieces(joining)
+    assert all(file_encoder(p, k).in_pieces for p, k in ((byte_level_file(), True), (word_level_file(), False)))
+
+
 @pytest.mark.parametrize("keeps_space", [True, False])
 def test_a_batch_takes_no_more_memory_than_its_texts(keeps_space):
     encoder = WordEncoder(lambda words: [b"1234"] * len(words), keeps_space)
