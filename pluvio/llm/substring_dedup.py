@@ -55,14 +55,20 @@ def band_factors(count: int) -> np.ndarray:
 
 def shingle_hashes(text: str, width: int) -> np.ndarray:
     """Distinct hashes of a paragraph's word shingles; words are lower-cased and split at white space."""
-    words = word_hashes(text)
+    return hashed_shingles(word_hashes(text), width)
+
+
+def hashed_shingles(words: np.ndarray, width: int) -> np.ndarray:
+    """Distinct hashes of the shingles of a paragraph, given its words' hashes."""
     count = max(1, len(words) - width + 1)
     mixed = np.zeros(count, np.uint64)
     for i, factor in enumerate(band_factors(width)[: len(words)]):
         mixed += words[i : i + count] * factor
     mixed ^= mixed >> np.uint64(29)
     mixed.sort()
-    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
+    first = np.ones(count, bool)
+    np.not_equal(mixed[1:], mixed[:-1], out=first[1:])
+    return mixed[first]
 
 
 def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -79,8 +85,16 @@ def paragraph_key(text: str) -> bytes:
 
 
 def long_paragraphs(text: str, least: int):
-    """``(line, paragraph)`` of the lines that have at least ``least`` words."""
-    return ((i, p) for i, p in enumerate(text.split("\n")) if len(p) >= 2 * least - 1 and len(p.split()) >= least)
+    """``(line, paragraph, hashes of its words)`` of the lines that have at least ``least`` words."""
+    lines = text.split("\n")
+    if max(map(len, lines)) < 2 * least - 1:
+        return
+    words, at = word_hashes(text), 0
+    for i, line in enumerate(lines):
+        count = len(line.split())
+        if count >= least:
+            yield i, line, words[at : at + count]
+        at += count
 
 
 def repeated_passages(
@@ -102,9 +116,9 @@ def repeated_passages(
 
     def signed(ids: list[int], batch: list[str]) -> dict:
         out = [
-            (doc, xxhash.xxh64_intdigest(text, 42), line, paragraph_key(p), band_keys(shingle_hashes(p, width), bands, rows))
+            (doc, xxhash.xxh64_intdigest(text, 42), line, paragraph_key(p), band_keys(hashed_shingles(words, width), bands, rows))
             for doc, text in zip(ids, batch)
-            for line, p in long_paragraphs(text, least_words)
+            for line, p, words in long_paragraphs(text, least_words)
         ]
         columns = dict(zip(PARAGRAPHS.names, zip(*out) if out else [()] * 5))
         return {**columns, TEXT: np.array(columns[TEXT], np.uint64).view(np.int64)}
@@ -149,9 +163,9 @@ def _clusters(texts: DataFrame, nodes: DataFrame, least_words: int, width: int,
             for at in range(0, batch.num_rows, 1024):
                 part, out = batch.slice(at, 1024), {}
                 for text, digests in zip(part["text"].to_pylist(), part["digests"].to_pylist()):
-                    for _, p in long_paragraphs(text, least_words):
+                    for _, p, words in long_paragraphs(text, least_words):
                         if (key := paragraph_key(p)) in digests:
-                            out[key] = shingle_hashes(p, width).view(np.int64)
+                            out[key] = hashed_shingles(words, width).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out.keys(), pa.binary()), pa.array(out.values(), pa.list_(pa.int64()))], schema=SHINGLES
                 )

@@ -15,7 +15,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,22 +30,58 @@ WINDOWS = pa.schema([(c, pa.int64()) for c in ("doc_id", TEXT, "at", "x", "y")])
 #: Odd factors of the two hashes that together stand for a window's words.
 FACTORS = (0x9E3779B97F4A7C13, 0xD6E8FEB86659FD93)
 
-#: Words whose hashes each process remembers.
-word_hash = lru_cache(100_000)(xxhash.xxh64_intdigest)
+#: Odd factor of the hash that stands for a word's letters.
+LETTERS = 0xBF58476D1CE4E5B9
+
+#: Powers of a factor that each process remembers.
+REMEMBERED_POWERS = 1 << 16
+
+
+@lru_cache
+def _first_powers(factor: int) -> np.ndarray:
+    return _raised(factor, REMEMBERED_POWERS)
+
+
+def _raised(factor: int, count: int) -> np.ndarray:
+    raised = np.full(count, factor, np.uint64)
+    raised[:1] = 1
+    return np.cumprod(raised, dtype=np.uint64)
+
+
+def powers(factor: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of a factor, from 1; they wrap around at 64 bits."""
+    return _first_powers(factor)[:count] if count <= REMEMBERED_POWERS else _raised(factor, count)
+
+
+@lru_cache
+def inverse(factor: int) -> int:
+    """What undoes a multiplication by an odd factor in 64 bits."""
+    return pow(factor, -1, 1 << 64)
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """A hash for each word; words are lower-cased and split at white space."""
-    return np.fromiter(map(word_hash, text.lower().split()), np.uint64)
+    """A hash for each word; words are lower-cased and split at white space.
+
+    All words are hashed at once, from sums over the bytes before their ends.
+    """
+    words = text.lower().split()
+    if not words:
+        return np.zeros(0, np.uint64)
+    data = np.frombuffer(f"{' '.join(words)} ".encode(), np.uint8)
+    ends = np.flatnonzero(data == ord(" "))
+    sums = np.cumsum((data + np.uint8(1)) * powers(LETTERS, len(data)), dtype=np.uint64)[ends]
+    hashes = sums.copy()
+    hashes[1:] -= sums[:-1]
+    hashes[1:] *= powers(inverse(LETTERS), len(data))[ends[:-1] + 1]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(FACTORS[1])
+    return hashes ^ (hashes >> np.uint64(29))
 
 
 def run_hashes(words: np.ndarray, length: int, factor: int) -> np.ndarray:
     """The hash of every run of ``length`` words, from sums over the words before it."""
-    inverse = pow(factor, -1, 1 << 64)
-    up, down = (np.full(len(words), f, np.uint64) for f in (factor, inverse))
-    up[:1] = down[:1] = 1
-    sums = np.append(np.uint64(0), np.cumsum(words * np.cumprod(up), dtype=np.uint64))
-    mixed = (sums[length:] - sums[:-length]) * np.cumprod(down)[: len(words) - length + 1]
+    sums = np.append(np.uint64(0), np.cumsum(words * powers(factor, len(words)), dtype=np.uint64))
+    mixed = (sums[length:] - sums[:-length]) * powers(inverse(factor), len(words))[: len(words) - length + 1]
     return mixed ^ (mixed >> np.uint64(32))
 
 

@@ -5,8 +5,8 @@ import random
 import pytest
 
 from pluvio.llm import substring_dedup
-from pluvio.llm.substring_dedup import deduplicated_texts, repeated_passages, shingle_hashes
-from pluvio.llm.word_runs import repeated_runs
+from pluvio.llm.substring_dedup import deduplicated_texts, long_paragraphs, repeated_passages, shingle_hashes
+from pluvio.llm.word_runs import repeated_runs, word_hashes
 
 
 def shingles(text):
@@ -96,3 +96,13 @@ def test_texts_of_a_repeated_id_are_cut_each_for_itself(spark):
     cut = [r.text for r in found if r.passages_cut]
     assert cut == [long.replace(line + "\n", "").replace(inner + " ", "")]
     assert sorted(r.text for r in found if not r.passages_cut) == sorted(t or "" for i, t in rows if i and t != long)
+
+
+def test_words_of_a_text_are_hashed_together_and_shared_by_its_paragraphs():
+    text = "one two\n\nOne \u00c9t\u00e9\u00a0two  one\n\x00 \x00\x00 a aa\n"
+    hashes = word_hashes(text).tolist()
+    words = text.lower().split()
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    found = [(line, p, h.tolist()) for line, p, h in long_paragraphs(text, 4)]
+    assert found == [(2, text.split("\n")[2], hashes[2:6]), (3, text.split("\n")[3], hashes[6:])]
+    assert word_hashes(" ").size == 0
