@@ -66,6 +66,14 @@ def test_a_word_is_encoded_once_whatever_marks_stand_beside_it(path, keeps_space
     assert sorted(w for w in seen if "word" in w) == [" word", "word"]
 
 
+@pytest.mark.parametrize("path, keeps_space", [(byte_level_file(), True), (word_level_file(), False)])
+def test_words_of_letters_skip_only_steps_that_leave_them_alone(path, keeps_space):
+    tokenizer = file_encoder(path, keeps_space).encode
+    words = ["Word", " Été", "ΣΑΣ", " İx", "ß", "ǰ", "J̌", "e\u0301", " 日本", "naïve,", " x1", "don't"]
+    assert tokenizer.direct
+    assert tokenizer(words) == [pack_ids(tokenizer.tokenizer.encode(w, add_special_tokens=False).ids) for w in words]
+
+
 def test_tokenizers_that_join_words_and_marks_get_whole_texts():
     def joining(texts):
         return [pack_ids([zlib.crc32(t.encode()) for t in re.findall(r"\W?\w+|\W", text)]) for text in texts]
